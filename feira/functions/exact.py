@@ -34,7 +34,9 @@ def ratio(num: Column | str, den: Column | str, places: int,
 
     Both operands must be exact (integral or decimal). With ``A = 2·|num|·10^places + den``
     and ``B = 2·den`` the rounded magnitude is ``floor(A / B)``; it is taken as
-    ``(A - A % B) / B`` so that the only division left is an exact one.
+    ``(A - A % B) / B`` so that the only division left is an exact one. Keep the
+    operand types narrow: a numerator with more than six decimals must leave room
+    for ``places + 1`` more digits below precision 38, or Spark would drop scale.
     """
     num, den = _col(num), _col(den)
     den = F.when(den != 0, den)

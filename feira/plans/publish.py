@@ -70,9 +70,13 @@ def _mark_published(spark: SparkSession, store: str, version: str) -> None:
 def publish(spark: SparkSession, wh: Warehouse | None, raw_order_lines: DataFrame | None,
             store: str,
             version: str, max_loss: float = MAX_LOSS,
-            on_table_written: Callable[[str], None] | None = None) -> PublishResult:
+            on_table_written: Callable[[str], None] | None = None,
+            raw_line_count: int | None = None) -> PublishResult:
     """Write ``wh`` as ``version``, audit it, and publish it only if it is sound.
 
+    The staged-line count comes from ``raw_order_lines`` (every raw row, repeats
+    included) or, for a store fed in batches, from ``raw_line_count``.
+
     The fact's money rules are checked before anything is written: a violation
     fails the load (``LoadError``) and publishes nothing. Then every table is
     written, the written tables are validated (keys, ranges, required columns,
@@ -103,8 +107,11 @@ def publish(spark: SparkSession, wh: Warehouse | None, raw_order_lines: DataFram
     write_warehouse(wh, root, on_table_written=written, skip=done)
     stored = read_warehouse(spark, root)
     violations = [r.asDict() for r in warehouse_violations(stored).collect()]
-    rec = load_reconciliation(raw_order_lines, stored.fact).first()
-    total_csv, total_ventas = int(rec["total_csv"]), int(rec["total_ventas"])
+    if raw_line_count is None:
+        rec = load_reconciliation(raw_order_lines, stored.fact).first()
+        total_csv, total_ventas = int(rec["total_csv"]), int(rec["total_ventas"])
+    else:
+        total_csv, total_ventas = raw_line_count, stored.fact.count()
     loss_ok = total_csv > 0 and 1 - total_ventas / total_csv <= max_loss
     sound = total_ventas > 0 and loss_ok and not violations
     fs.write_json(spark, manifest, {"total_csv": total_csv, "total_ventas": total_ventas,
