@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.exact import weight_class as weight_class_expr
-from feira.operators import quality, reports
+from feira.operators import analytics, approx, quality, reports
 from feira.operators import warehouse as wops
 from feira.operators.warehouse import Warehouse
 from feira.plans import fs
@@ -291,3 +291,22 @@ def report_suite(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- approximate reports
+
+approx_buyers_by_state = _report(approx.approx_buyers_by_state)
+approx_monthly_people = _report(approx.approx_monthly_people)
+approx_price_quantiles_by_category = _report(approx.approx_price_quantiles_by_category)
+
+
+# ---------------------------------------------------------------- analytics
+
+demand_sites_kmeans = _report(analytics.demand_sites_kmeans)
+monthly_revenue_forecast = _report(analytics.monthly_revenue_forecast)
+
+
+def freight_estimate_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and score the freight model; product sizes come from the staged products feed."""
+    products = _staged(spark, root, "raw_products")["raw_products"]
+    return analytics.freight_model(open_warehouse(spark, root), products)
