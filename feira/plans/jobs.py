@@ -32,7 +32,7 @@ from feira.sources.feeds import feed_path, first_wins, read_feed, read_feeds, st
 from feira.sources.schemas import FEED_KEYS, FEEDS, WAREHOUSE_TABLES
 
 @functools.lru_cache(maxsize=1)
-def _code_digest() -> str:
+def code_digest() -> str:
     """Hash of the modules that decide what a build writes, so new code never reuses old tables."""
     import feira
     base = Path(feira.__file__).parent
@@ -42,7 +42,7 @@ def _code_digest() -> str:
 
 
 def _inputs_digest(spark: SparkSession, root: str, feeds=WAREHOUSE_FEEDS) -> str:
-    return digest(_code_digest(), [fs.fingerprint(spark, feed_path(root, f)) for f in feeds])
+    return digest(code_digest(), [fs.fingerprint(spark, feed_path(root, f)) for f in feeds])
 
 
 def warehouse_store(spark: SparkSession, root: str) -> str:

@@ -5,12 +5,13 @@ generation per batch::
 
     <store>/generations/<n>/<feed>     first row per key over batches 1..n
     <store>/generations/<n>/geo_groups sample counts and coordinate sums per (zip, state)
-    <store>/generations/<n>/_DONE      JSON: order lines seen so far; written last
+    <store>/generations/<n>/_DONE      JSON: batch id, order lines seen so far; written last
 
 Merging batch n+1 anti-joins its first rows per key against generation n (an
 existing key keeps its first row), adds the geography partial sums (means cover
 all samples), writes generation n+1, rebuilds the dimensions and the fact from
-it and publishes a new warehouse version. Dimensions are rebuilt rather than
+it and publishes a new warehouse version. A batch id already merged is not merged
+again, so rerunning a load is harmless. Dimensions are rebuilt rather than
 patched because a new batch can change them in both directions: new samples can
 move a zip's kept state or make a zip valid, which adds or removes customers.
 """
@@ -51,10 +52,21 @@ def _write(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def merge_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame],
+def _version(store: str, n: int) -> str:
+    return f"gen{n:06d}-{digest(store, n)}"
+
+
+def merge_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame], batch_id: str,
                 max_loss: float = MAX_LOSS) -> PublishResult:
-    """Merge one batch of the seven warehouse feeds and publish the resulting warehouse."""
+    """Merge one batch of the seven warehouse feeds and publish the resulting warehouse.
+
+    ``batch_id`` names the batch; merging an id that is already merged only returns
+    the outcome of its earlier merge.
+    """
     prev = last_generation(spark, store)
+    for n in range(1, prev + 1):
+        if fs.read_json(spark, f"{_gen_root(store, n)}/_DONE").get("batch_id") == batch_id:
+            return publish(spark, None, None, f"{store.rstrip('/')}/warehouse", _version(store, n))
     root = _gen_root(store, prev + 1)
     acc: dict[str, DataFrame] = {}
     for feed in KEYED:
@@ -81,7 +93,7 @@ def merge_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame],
     lines_before = fs.read_json(spark, f"{_gen_root(store, prev)}/_DONE")["lines"] if prev else 0
     lines = lines_before + batch["raw_order_items"].count()
     if not fs.exists(spark, f"{root}/_DONE"):
-        fs.write_json(spark, f"{root}/_DONE", {"lines": lines})
+        fs.write_json(spark, f"{root}/_DONE", {"lines": lines, "batch_id": batch_id})
 
     geo = dim_geo_from_groups(groups)
     clean = dim_product_clean(acc["raw_products"])
@@ -90,8 +102,8 @@ def merge_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame],
     seller = dim_seller(acc["raw_sellers"], geo)
     fact = fact_sales(acc["raw_order_items"], acc["raw_orders"], customer, clean, seller)
     wh = Warehouse(geo=geo, customer=customer, product=product, seller=seller, fact=fact)
-    version = f"gen{prev + 1:06d}-{digest(store, prev + 1)}"
-    return publish(spark, wh, None, f"{store.rstrip('/')}/warehouse", version, max_loss,
+    return publish(spark, wh, None, f"{store.rstrip('/')}/warehouse", _version(store, prev + 1),
+                   max_loss,
                    raw_line_count=lines)
 
 

@@ -62,9 +62,11 @@ def test_two_batches_merge_like_one_insert_ignore_load(spark):
     first = {k: v.limit(3) if k != "raw_translation" else v for k, v in feeds.items()}
     second = {k: v.subtract(v.limit(3)) if k != "raw_translation" else v.limit(0)
               for k, v in feeds.items()}
-    merge_batch(spark, store, first, max_loss=1.0)
-    result = merge_batch(spark, store, second, max_loss=1.0)
+    merge_batch(spark, store, first, "b1", max_loss=1.0)
+    result = merge_batch(spark, store, second, "b2", max_loss=1.0)
     assert (result.total_csv, result.total_ventas) == (9, 5)
+    again = merge_batch(spark, store, second, "b2", max_loss=1.0)
+    assert (again.total_csv, again.total_ventas) == (9, 5)
     merged = open_published(spark, f"{store}/warehouse")
     fresh = build_warehouse(feeds, staged=False)
     for name, df in merged.tables().items():
