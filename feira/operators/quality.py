@@ -145,6 +145,10 @@ def load_reconciliation(raw_order_items: DataFrame, fact: DataFrame) -> DataFram
         total_csv.alias("total_csv"), "total_ventas")
 
 
+# Warehouse validation rules on the fact that fail the whole load rather than block publishing.
+FACT_MONEY_RULES = ("price_not_null", "price_range", "freight_range")
+
+
 class LoadError(RuntimeError):
     """A load broke a rule that fails the whole run."""
 
@@ -166,15 +170,13 @@ def assert_fact_sound(fact: DataFrame) -> None:
 def warehouse_violations(wh: Warehouse) -> DataFrame:
     """All rule breaks in built warehouse tables, one row per (table, rule) with a count.
 
-    Covers unique keys, ranges, required columns and the five references. An
-    empty result means the warehouse is sound.
+    Covers unique keys, ranges, required columns and the five references. Per
+    table, the key check and the row rules share one aggregation: rows are first
+    counted per key (map-side combined), carrying the number of rule breaks, and
+    a second, global aggregate adds up duplicates and breaks. An empty result
+    means the warehouse is sound.
     """
     t = wh.tables()
-    parts = []
-    for table, key in WAREHOUSE_KEYS.items():
-        dup = (t[table].groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-               .agg(F.count(F.lit(1)).alias("v")))
-        parts.append(dup.select(F.lit(table).alias("tabla"), F.lit("unique_key").alias("regla"), "v"))
     checks = {
         "dim_geo": [("zip_range", ~F.col("zip_code_prefix").between(ZIP_MIN, ZIP_MAX)),
                     ("state_not_null", F.col("state").isNull()),
@@ -188,11 +190,16 @@ def warehouse_violations(wh: Warehouse) -> DataFrame:
                        ("price_range", F.col("price") < 0),
                        ("freight_range", F.col("freight_value") < 0)],
     }
+    parts = []
     for table, rules in checks.items():
-        agg = t[table].agg(*[F.count_if(F.coalesce(r, F.lit(False))).alias(f"v{i}")
-                             for i, (_, r) in enumerate(rules)])
-        args = ", ".join(f"'{table}', '{name}', v{i}" for i, (name, _) in enumerate(rules))
-        parts.append(agg.selectExpr(f"stack({len(rules)}, {args}) AS (tabla, regla, v)"))
+        per_key = t[table].groupBy(*WAREHOUSE_KEYS[table]).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.coalesce(r, F.lit(False))).alias(f"v{i}") for i, (_, r) in enumerate(rules)])
+        agg = per_key.agg(F.count_if(F.col("_n") > 1).alias("vk"),
+                          *[F.sum(f"v{i}").alias(f"v{i}") for i in range(len(rules))])
+        args = ", ".join([f"'{table}', 'unique_key', vk"]
+                         + [f"'{table}', '{name}', v{i}" for i, (name, _) in enumerate(rules)])
+        parts.append(agg.selectExpr(f"stack({len(rules) + 1}, {args}) AS (tabla, regla, v)"))
     links = [("dim_customer", "customer_zip_code_prefix", "dim_geo", "zip_code_prefix"),
              ("dim_seller", "seller_zip_code_prefix", "dim_geo", "zip_code_prefix"),
              ("fact_sales", "customer_id", "dim_customer", "customer_id"),

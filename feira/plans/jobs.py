@@ -22,8 +22,8 @@ from feira.operators import warehouse as wops
 from feira.operators.warehouse import Warehouse
 from feira.plans import fs
 from feira.plans.publish import (
-    WAREHOUSE_FEEDS, PublishResult, build_and_publish, reconciliation_frame, version_root,
-    write_staging)
+    WAREHOUSE_FEEDS, PublishResult, build_and_publish, publish, reconciliation_frame,
+    version_root, write_staging)
 from feira.plans.storage import (
     CATEGORY_SUMMARY_VIEW, read_table, read_warehouse, register_report_views)
 from feira.plans.storage import sales_by_date_range as _sales_by_date_range
@@ -51,16 +51,32 @@ def warehouse_store(spark: SparkSession, root: str) -> str:
 
 def build(spark: SparkSession, root: str, store: str | None = None,
           max_loss: float = 0.2, on_table_written=None) -> PublishResult:
-    """Build, audit and publish the warehouse of a feeds folder (idempotent)."""
+    """Build, audit and publish the warehouse of a feeds folder (idempotent).
+
+    A version that already has a manifest is not rebuilt; its outcome is returned.
+    """
     store = store or warehouse_store(spark, root)
+    version = _inputs_digest(spark, root)
+    if fs.exists(spark, f"{version_root(store, version)}/_MANIFEST"):
+        return publish(spark, None, None, store, version, max_loss)
     return build_and_publish(spark, read_feeds(spark, root, WAREHOUSE_FEEDS), store,
-                             _inputs_digest(spark, root), max_loss, on_table_written)
+                             version, max_loss, on_table_written)
+
+
+_OPENED: dict[tuple[int, str], Warehouse] = {}
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The stored warehouse built from exactly these input files (built if missing)."""
+    """The stored warehouse built from exactly these input files (built if missing).
+
+    Stored versions never change, so the opened tables are reused within a session.
+    """
     result = build(spark, root)
-    return read_warehouse(spark, version_root(warehouse_store(spark, root), result.version))
+    vroot = version_root(warehouse_store(spark, root), result.version)
+    key = (id(spark), vroot)
+    if key not in _OPENED:
+        _OPENED[key] = read_warehouse(spark, vroot)
+    return _OPENED[key]
 
 
 def _staged(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:

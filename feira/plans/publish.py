@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators.quality import (
-    LoadError, assert_fact_sound, load_reconciliation, warehouse_violations)
+    FACT_MONEY_RULES, LoadError, load_reconciliation, warehouse_violations)
 from feira.operators.warehouse import Warehouse, build_warehouse
 from feira.plans import fs
+from feira.plans.parallel import run_all
 from feira.plans.storage import read_warehouse, write_warehouse
 from feira.sources.feeds import stage_feeds
+from feira.sources.schemas import FEED_KEYS
 
 MAX_LOSS = 0.2
 
@@ -77,25 +79,25 @@ def publish(spark: SparkSession, wh: Warehouse | None, raw_order_lines: DataFram
     The staged-line count comes from ``raw_order_lines`` (every raw row, repeats
     included) or, for a store fed in batches, from ``raw_line_count``.
 
-    The fact's money rules are checked before anything is written: a violation
-    fails the load (``LoadError``) and publishes nothing. Then every table is
-    written, the written tables are validated (keys, ranges, required columns,
-    references) and reconciled against the staged order lines. The version is
-    published when the fact is not empty, the line loss is at most ``max_loss``
-    and no rule is broken; otherwise readers keep the previous version.
+    Every table is written, then the written tables are validated (keys, ranges,
+    required columns, references) in one job and reconciled against the staged
+    order lines. A fact line with a NULL or negative price or a negative freight
+    fails the whole load: ``LoadError`` is raised and nothing is published. The
+    version is published when the fact is not empty, the line loss is at most
+    ``max_loss`` and no rule is broken; otherwise readers keep the previous version.
     """
     root = version_root(store, version)
     manifest = f"{root}/_MANIFEST"
     if fs.exists(spark, manifest):
         m = fs.read_json(spark, manifest)
+        if m.get("load_error"):
+            raise LoadError(m["load_error"])
         result = PublishResult(version, m["total_csv"], m["total_ventas"], m["published"],
                                m["violations"])
         if result.published and current_version(spark, store) != version:
             _mark_published(spark, store, version)
         return result
 
-    assert_fact_sound(wh.fact)
-
     def done(name: str) -> bool:
         return fs.exists(spark, f"{root}/_tables/{name}")
 
@@ -107,6 +109,11 @@ def publish(spark: SparkSession, wh: Warehouse | None, raw_order_lines: DataFram
     write_warehouse(wh, root, on_table_written=written, skip=done)
     stored = read_warehouse(spark, root)
     violations = [r.asDict() for r in warehouse_violations(stored).collect()]
+    money = [v for v in violations if v["tabla"] == "fact_sales" and v["regla"] in FACT_MONEY_RULES]
+    if money:
+        error = f"fact load refused: lines break the price/freight rules: {money}"
+        fs.write_json(spark, manifest, {"load_error": error, "published": False})
+        raise LoadError(error)
     if raw_line_count is None:
         rec = load_reconciliation(raw_order_lines, stored.fact).first()
         total_csv, total_ventas = int(rec["total_csv"]), int(rec["total_ventas"])
@@ -133,15 +140,18 @@ def write_staging(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str
     Writing staging once means the five table writes and the audit reuse one
     deduplicated copy instead of re-running the per-key shuffles; it also cuts
     the lineage, so a lost executor costs a stage, not the whole load. A feed
-    whose staging finished in an earlier, interrupted run is reused.
+    whose staging finished in an earlier, interrupted run is reused. Feeds
+    without a key need no deduplication and are used as they are.
     """
-    staged = stage_feeds({n: feeds[n] for n in names})
-    out = {}
-    for name, df in staged.items():
-        path = f"{root}/{name}"
-        if not fs.exists(spark, f"{path}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
+    staged = stage_feeds({n: feeds[n] for n in names if n in FEED_KEYS})
+
+    def task(df: DataFrame, path: str):
+        return lambda: df.write.mode("overwrite").parquet(path)
+    run_all({name: task(df, f"{root}/{name}") for name, df in staged.items()
+             if not fs.exists(spark, f"{root}/{name}/_SUCCESS")})
+    out = {name: spark.read.parquet(f"{root}/{name}") for name in staged}
+    # Unkeyed feeds are staged whole: the input files themselves, which are never modified.
+    out.update({n: feeds[n] for n in names if n not in FEED_KEYS})
     return out
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from feira.operators.reports import category_summary, state_logistics
 from feira.operators.warehouse import Warehouse, typed
+from feira.plans.parallel import run_all
 from feira.sources.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 MONTH = "purchase_month"
@@ -55,13 +56,19 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 def write_warehouse(wh: Warehouse, root: str,
                     on_table_written: Callable[[str], None] | None = None,
                     skip: Callable[[str], bool] | None = None) -> None:
-    """Write the five tables under ``root``; ``skip`` lets a resumed run keep finished ones."""
-    for name, df in wh.tables().items():
-        if skip is not None and skip(name):
-            continue
-        write_table(df, root, name)
-        if on_table_written is not None:
-            on_table_written(name)
+    """Write the five tables under ``root`` as concurrent jobs.
+
+    ``skip`` lets a resumed run keep tables that an earlier run finished;
+    ``on_table_written`` is called after each table is complete.
+    """
+    def task(name: str, df: DataFrame) -> Callable[[], None]:
+        def run() -> None:
+            write_table(df, root, name)
+            if on_table_written is not None:
+                on_table_written(name)
+        return run
+    run_all({name: task(name, df) for name, df in wh.tables().items()
+             if skip is None or not skip(name)})
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:

@@ -40,8 +40,14 @@ def test_date_range_reads_only_overlapping_months(spark, root):
     text = plan(df)
     assert "PartitionFilters: [isnotnull(purchase_month" in text
     assert "PushedFilters: [IsNotNull(purchase_date), GreaterThanOrEqual(purchase_date" in text
-    partition_filters = text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    assert ">= 2018-01-01" in partition_filters and "<= 2018-0" in partition_filters
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves().iterator()
+    scans = []
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+            scans.append(leaf.partitionFilters().toString())
+    assert len(scans) == 1
+    assert ">= 2018-01-01" in scans[0] and "<= 2018-07-01" in scans[0]
 
 
 def test_report_scans_read_only_needed_columns(wh):
