@@ -208,6 +208,11 @@ def warehouse_violations(wh: Warehouse) -> DataFrame:
     for child, col, parent, pcol in links:
         n = orphans(t[child], col, t[parent], pcol).agg(F.count(F.lit(1)).alias("v"))
         parts.append(n.select(F.lit(child).alias("tabla"), F.lit(f"ref_{col}").alias("regla"), "v"))
+    if wh.lines is not None:
+        lost = wh.fact.select(F.count(F.lit(1))).scalar() - wh.lines.select(F.count(F.lit(1))).scalar()
+        parts.append(wh.lines.sparkSession.range(1).select(
+            F.lit("sales_lines").alias("tabla"), F.lit("lines_match_fact").alias("regla"),
+            F.abs(lost).alias("v")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -44,12 +44,16 @@ def buyer_places(wh: Warehouse) -> DataFrame:
 
 
 def lines_with_state(wh: Warehouse) -> DataFrame:
-    """Fact lines with the buyer's state and zip position."""
+    """Fact lines with the buyer's state and zip position (stored sales lines if present)."""
+    if wh.lines is not None:
+        return wh.lines
     return wh.fact.join(buyer_places(wh), "customer_id", "inner")
 
 
 def lines_with_person(wh: Warehouse) -> DataFrame:
-    """Fact lines with the buying person's id."""
+    """Fact lines with the buying person's id (stored sales lines if present)."""
+    if wh.lines is not None:
+        return wh.lines
     return wh.fact.join(wh.customer.select("customer_id", "customer_unique_id"),
                         "customer_id", "inner")
 

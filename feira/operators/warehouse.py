@@ -25,13 +25,20 @@ LAT_LIMIT, LNG_LIMIT = 90, 180
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The five warehouse tables. ``product`` is the final, translated product dimension."""
+    """The five warehouse tables. ``product`` is the final, translated product dimension.
+
+    ``lines``, when present, is the stored sales lines table (``sales_lines``):
+    the fact with each line's person, buyer state and buyer position already
+    joined, so reports by state or by person need no join of the fact with the
+    customer dimension.
+    """
 
     geo: DataFrame
     customer: DataFrame
     product: DataFrame
     seller: DataFrame
     fact: DataFrame
+    lines: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_geo": self.geo, "dim_customer": self.customer,
@@ -178,6 +185,21 @@ def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame,
     return typed(kept, "fact_sales")
 
 
+def sales_lines(wh: Warehouse) -> DataFrame:
+    """Fact lines with the buyer's person id, state and zip position.
+
+    Every fact line has a customer of the dimension and every customer's zip is in
+    the geography, so the inner joins keep every line. The geography holds at
+    most one row per zip prefix (0..99999), so it is broadcast.
+    """
+    geo = F.broadcast(wh.geo.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
+                                    "state", "lat", "lng"))
+    buyers = wh.customer.select("customer_id", "customer_unique_id", "customer_zip_code_prefix")
+    return (wh.fact.join(buyers, "customer_id", "inner").join(geo, "customer_zip_code_prefix", "inner")
+            .select(*WAREHOUSE_SCHEMAS["fact_sales"].fieldNames(), "customer_unique_id",
+                    "state", "lat", "lng"))
+
+
 def build_warehouse(feeds: dict[str, DataFrame], staged: bool = True) -> Warehouse:
     """Lazy plan of the whole warehouse from staged feeds (``staged=False`` stages them).
 
@@ -200,5 +222,5 @@ __all__ = [
     "Warehouse", "typed", "geo_groups", "dim_geo_from_groups", "dim_geo",
     "dim_product_clean", "translation_lookup", "translate_categories",
     "fallback_categories", "dim_product", "dim_customer", "dim_seller", "order_lines",
-    "fact_sales", "build_warehouse", "POSITION", "with_table_order",
+    "fact_sales", "sales_lines", "build_warehouse", "POSITION", "with_table_order",
 ]

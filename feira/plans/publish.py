@@ -28,7 +28,7 @@ from feira.operators.quality import (
 from feira.operators.warehouse import Warehouse, build_warehouse
 from feira.plans import fs
 from feira.plans.parallel import run_all
-from feira.plans.storage import read_warehouse, write_warehouse
+from feira.plans.storage import SALES_LINES, read_warehouse, write_sales_lines, write_warehouse
 from feira.sources.feeds import stage_feeds
 from feira.sources.schemas import FEED_KEYS
 
@@ -108,6 +108,10 @@ def publish(spark: SparkSession, wh: Warehouse | None, raw_order_lines: DataFram
 
     write_warehouse(wh, root, on_table_written=written, skip=done)
     stored = read_warehouse(spark, root)
+    if not done(SALES_LINES):
+        write_sales_lines(stored, root)
+        fs.write_text(spark, f"{root}/_tables/{SALES_LINES}", "", overwrite=True)
+        stored = read_warehouse(spark, root)
     violations = [r.asDict() for r in warehouse_violations(stored).collect()]
     money = [v for v in violations if v["tabla"] == "fact_sales" and v["regla"] in FACT_MONEY_RULES]
     if money:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feira.operators.reports import category_summary, state_logistics
-from feira.operators.warehouse import Warehouse, typed
+from feira.operators.warehouse import Warehouse, sales_lines, typed
+from feira.plans import fs
 from feira.plans.parallel import run_all
 from feira.sources.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
@@ -71,10 +72,28 @@ def write_warehouse(wh: Warehouse, root: str,
              if skip is None or not skip(name)})
 
 
+SALES_LINES = "sales_lines"
+SALES_LINES_SCHEMA = T.StructType(
+    WAREHOUSE_SCHEMAS["fact_sales"].fields
+    + [T.StructField("customer_unique_id", T.StringType(), True),
+       T.StructField("state", T.StringType(), True),
+       T.StructField("lat", T.DecimalType(11, 8), True),
+       T.StructField("lng", T.DecimalType(11, 8), True)])
+
+
+def write_sales_lines(wh: Warehouse, root: str) -> None:
+    """Store the fact joined with buyer person, state and position, once per version."""
+    sales_lines(wh).write.mode("overwrite").parquet(table_path(root, SALES_LINES))
+
+
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Open the stored tables of a warehouse folder (with its sales lines if stored)."""
     t = {name: read_table(spark, root, name) for name in WAREHOUSE_TABLES}
+    lines_path = table_path(root, SALES_LINES)
+    lines = (spark.read.schema(SALES_LINES_SCHEMA).parquet(lines_path)
+             if fs.exists(spark, f"{lines_path}/_SUCCESS") else None)
     return Warehouse(geo=t["dim_geo"], customer=t["dim_customer"], product=t["dim_product"],
-                     seller=t["dim_seller"], fact=t["fact_sales"])
+                     seller=t["dim_seller"], fact=t["fact_sales"], lines=lines)
 
 
 def _month_start(ts: dt.datetime) -> dt.date:
