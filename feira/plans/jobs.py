@@ -21,6 +21,7 @@ from feira.operators import analytics, approx, quality, reports
 from feira.operators import warehouse as wops
 from feira.operators.warehouse import Warehouse
 from feira.plans import fs
+from feira.plans.parallel import run_all
 from feira.plans.publish import (
     WAREHOUSE_FEEDS, PublishResult, build_and_publish, publish, reconciliation_frame,
     version_root, write_staging)
@@ -297,16 +298,14 @@ SUITE = {
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run every profile query and report over the published warehouse; rows per report.
 
-    The counts are one union of per-report aggregates, so Spark runs them as one job.
+    The reports run as concurrent Spark jobs; only their row counts (one number
+    each) come back to the driver.
     """
     wh = open_warehouse(spark, root)
     register_report_views(wh)
-    parts = [fn(wh).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("report"), "filas")
-             for name, fn in SUITE.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = run_all({name: (lambda fn=fn: fn(wh).count()) for name, fn in SUITE.items()})
+    return spark.createDataFrame([(name, int(counts[name])) for name in SUITE],
+                                 "report string, filas bigint")
 
 
 # ---------------------------------------------------------------- approximate reports
