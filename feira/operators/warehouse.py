@@ -170,15 +170,48 @@ def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(orders, "order_id", "inner")
 
 
-def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame,
+def known_orders(orders: DataFrame, customers: DataFrame, geo: DataFrame) -> DataFrame:
+    """Staged orders whose buyer is in the customer dimension, with the buyer's person id,
+    state and zip position.
+
+    Filtering orders (one row per order) before they meet the order lines means the
+    lines, the largest table, are shuffled once, by order id, rather than again by
+    buyer id. The geography holds at most one row per zip prefix, so it is broadcast.
+    """
+    places = F.broadcast(geo.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
+                                    "state", "lat", "lng"))
+    buyers = customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix") \
+        .join(places, "customer_zip_code_prefix", "inner").drop("customer_zip_code_prefix")
+    return orders.select("order_id", "customer_id",
+                         F.col("order_purchase_timestamp").alias("purchase_date")) \
+        .join(buyers, "customer_id", "inner")
+
+
+def fact_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, geo: DataFrame,
                products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Fact lines with their buyer's person id, state and position (the sales lines table).
+
+    Lines of known orders whose product and seller are known; the product and seller
+    joins act as filters (semi joins), so a dimension can never multiply lines.
+    Order status is ignored: cancelled orders count as sales.
+    """
+    kept = (items.join(known_orders(orders, customers, geo), "order_id", "inner")
+            .join(products.select("product_id"), "product_id", "left_semi")
+            .join(sellers.select("seller_id"), "seller_id", "left_semi"))
+    return kept.select(*WAREHOUSE_SCHEMAS["fact_sales"].fieldNames(), "customer_unique_id",
+                       "state", "lat", "lng")
+
+
+def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame,
+               products: DataFrame, sellers: DataFrame, geo: DataFrame | None = None) -> DataFrame:
     """Order lines whose order, buyer, product and seller are all known.
 
-    The joins act as filters (semi joins), so a dimension can never multiply
-    lines. Order status is ignored: cancelled orders count as sales.
+    Every customer of the dimension has a zip of the geography; without ``geo`` the
+    buyer is checked against the customer dimension alone.
     """
-    lines = order_lines(items, orders)
-    kept = (lines
+    if geo is not None:
+        return typed(fact_lines(items, orders, customers, geo, products, sellers), "fact_sales")
+    kept = (order_lines(items, orders)
             .join(customers.select("customer_id"), "customer_id", "left_semi")
             .join(products.select("product_id"), "product_id", "left_semi")
             .join(sellers.select("seller_id"), "seller_id", "left_semi"))
@@ -214,13 +247,15 @@ def build_warehouse(feeds: dict[str, DataFrame], staged: bool = True) -> Warehou
         translate_categories(clean, feeds["raw_translation"]), feeds["raw_translation"])
     customer = dim_customer(feeds["raw_customers"], geo)
     seller = dim_seller(feeds["raw_sellers"], geo)
-    fact = fact_sales(feeds["raw_order_items"], feeds["raw_orders"], customer, clean, seller)
-    return Warehouse(geo=geo, customer=customer, product=product, seller=seller, fact=fact)
+    lines = fact_lines(feeds["raw_order_items"], feeds["raw_orders"], customer, geo, clean, seller)
+    return Warehouse(geo=geo, customer=customer, product=product, seller=seller,
+                     fact=typed(lines, "fact_sales"), lines=lines)
 
 
 __all__ = [
     "Warehouse", "typed", "geo_groups", "dim_geo_from_groups", "dim_geo",
     "dim_product_clean", "translation_lookup", "translate_categories",
     "fallback_categories", "dim_product", "dim_customer", "dim_seller", "order_lines",
-    "fact_sales", "sales_lines", "build_warehouse", "POSITION", "with_table_order",
+    "known_orders", "fact_lines", "fact_sales", "sales_lines", "build_warehouse", "POSITION",
+    "with_table_order",
 ]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feira.operators.warehouse import (
     Warehouse, dim_customer, dim_geo_from_groups, dim_product_clean, dim_seller,
-    fact_sales, fallback_categories, geo_groups, translate_categories)
+    fact_lines, fallback_categories, geo_groups, translate_categories, typed)
 from feira.plans import fs
 from feira.plans.publish import MAX_LOSS, PublishResult, publish
 from feira.plans.workspace import digest
@@ -100,8 +100,9 @@ def merge_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame],
     product = fallback_categories(translate_categories(clean, translation), translation)
     customer = dim_customer(acc["raw_customers"], geo)
     seller = dim_seller(acc["raw_sellers"], geo)
-    fact = fact_sales(acc["raw_order_items"], acc["raw_orders"], customer, clean, seller)
-    wh = Warehouse(geo=geo, customer=customer, product=product, seller=seller, fact=fact)
+    enriched = fact_lines(acc["raw_order_items"], acc["raw_orders"], customer, geo, clean, seller)
+    wh = Warehouse(geo=geo, customer=customer, product=product, seller=seller,
+                   fact=typed(enriched, "fact_sales"), lines=enriched)
     return publish(spark, wh, None, f"{store.rstrip('/')}/warehouse", _version(store, prev + 1),
                    max_loss,
                    raw_line_count=lines)

@@ -29,6 +29,15 @@ STATE_LOGISTICS_VIEW = "logistica_estatal"
 CATEGORY_SUMMARY_VIEW = "analisis_final"
 
 
+SALES_LINES = "sales_lines"
+SALES_LINES_SCHEMA = T.StructType(
+    WAREHOUSE_SCHEMAS["fact_sales"].fields
+    + [T.StructField("customer_unique_id", T.StringType(), True),
+       T.StructField("state", T.StringType(), True),
+       T.StructField("lat", T.DecimalType(11, 8), True),
+       T.StructField("lng", T.DecimalType(11, 8), True)])
+
+
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
@@ -57,33 +66,41 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 def write_warehouse(wh: Warehouse, root: str,
                     on_table_written: Callable[[str], None] | None = None,
                     skip: Callable[[str], bool] | None = None) -> None:
-    """Write the five tables under ``root`` as concurrent jobs.
+    """Write the five tables (and the sales lines) under ``root`` as concurrent jobs.
 
-    ``skip`` lets a resumed run keep tables that an earlier run finished;
-    ``on_table_written`` is called after each table is complete.
+    When the warehouse carries its sales lines, they are written with the four
+    dimensions and the fact is then written from the stored lines, a projection,
+    so the fact's joins run once. ``skip`` lets a resumed run keep tables that an
+    earlier run finished; ``on_table_written`` is called after each table is complete.
     """
-    def task(name: str, df: DataFrame) -> Callable[[], None]:
+    skip = skip or (lambda name: False)
+
+    def task(name: str, write: Callable[[], None]) -> Callable[[], None]:
         def run() -> None:
-            write_table(df, root, name)
+            write()
             if on_table_written is not None:
                 on_table_written(name)
         return run
-    run_all({name: task(name, df) for name, df in wh.tables().items()
-             if skip is None or not skip(name)})
-
 
-SALES_LINES = "sales_lines"
-SALES_LINES_SCHEMA = T.StructType(
-    WAREHOUSE_SCHEMAS["fact_sales"].fields
-    + [T.StructField("customer_unique_id", T.StringType(), True),
-       T.StructField("state", T.StringType(), True),
-       T.StructField("lat", T.DecimalType(11, 8), True),
-       T.StructField("lng", T.DecimalType(11, 8), True)])
+    tables = dict(wh.tables())
+    first: dict[str, Callable[[], None]] = {}
+    if wh.lines is not None:
+        tables.pop("fact_sales")
+        first[SALES_LINES] = lambda: write_sales_lines(wh, root)
+    for name, df in tables.items():
+        first[name] = (lambda name=name, df=df: write_table(df, root, name))
+    run_all({n: task(n, w) for n, w in first.items() if not skip(n)})
+    if wh.lines is not None and not skip("fact_sales"):
+        spark = wh.fact.sparkSession
+        lines = spark.read.schema(SALES_LINES_SCHEMA).parquet(table_path(root, SALES_LINES))
+        task("fact_sales", lambda: write_table(lines, root, "fact_sales"))()
 
 
 def write_sales_lines(wh: Warehouse, root: str) -> None:
     """Store the fact joined with buyer person, state and position, once per version."""
-    sales_lines(wh).write.mode("overwrite").parquet(table_path(root, SALES_LINES))
+    lines = wh.lines if wh.lines is not None else sales_lines(wh)
+    lines.select(*SALES_LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+        table_path(root, SALES_LINES))
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:

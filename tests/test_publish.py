@@ -11,6 +11,7 @@ from feira.plans.merge import merge_batch
 from feira.plans import fs
 from feira.plans.publish import (
     build_and_publish, current_version, open_published, publish, version_root)
+from feira.plans.storage import SALES_LINES
 from feira.sources.schemas import WAREHOUSE_TABLES
 from feira.plans.workspace import work_dir
 from fixtures import golden_feeds
@@ -55,7 +56,7 @@ def test_a_stopped_build_resumes_to_the_same_warehouse(spark):
     result = build_and_publish(spark, feeds, store, "v1", max_loss=0.5,
                                on_table_written=resumed_writes.append)
     assert result.published
-    assert set(resumed_writes) == set(WAREHOUSE_TABLES) - finished
+    assert set(resumed_writes) == (set(WAREHOUSE_TABLES) | {SALES_LINES}) - finished
     wh = open_published(spark, store)
     fresh = build_warehouse(feeds, staged=False)
     for name, df in wh.tables().items():
