@@ -13,8 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.operators.warehouse import (
-    LAT_LIMIT, LNG_LIMIT, ZIP_MAX, ZIP_MIN, Warehouse, dim_product_clean)
+from feira.operators.warehouse import LAT_LIMIT, LNG_LIMIT, ZIP_MAX, ZIP_MIN, Warehouse
 from feira.sources.feeds import POS_FILE, POS_ROW, first_wins, with_table_order
 from feira.sources.schemas import FEED_KEYS, WAREHOUSE_KEYS
 
@@ -290,8 +289,9 @@ def quarantine(feeds: Mapping[str, DataFrame], wh: Warehouse) -> DataFrame:
     known_customers = wh.customer.select(F.col("customer_id").alias("_order_customer"),
                                          F.lit(True).alias("_customer_ok"))
     i = i.join(known_customers, "_order_customer", "left")
-    clean = dim_product_clean(first_wins(feeds["raw_products"], FEED_KEYS["raw_products"]))
-    i = _flag_in(i, "product_id", clean.select("product_id"), "_product_ok")
+    # Translation only renames categories, so the final product dimension has the clean
+    # dimension's product ids.
+    i = _flag_in(i, "product_id", wh.product.select("product_id"), "_product_ok")
     i = _flag_in(i, "seller_id", wh.seller.select("seller_id"), "_seller_ok")
     parts.append(dropped("raw_order_items", i,
                          F.when(~F.col("_first"), "repeated_key")
