@@ -95,6 +95,33 @@ def dq_not_null(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return _per_feed_counts(feeds, tuple((f, c, F.col(c).isNull()) for f, c in REQUIRED_COLUMNS))
 
 
+def _offending_rows(feeds: Mapping[str, DataFrame],
+                    rules: tuple[tuple[str, str, Column], ...]) -> DataFrame:
+    """Rows flagged by any rule: feed, column (the rule), table position and the row as JSON."""
+    parts = []
+    for feed, column, flag in rules:
+        df = with_table_order(feeds[feed])
+        data = [c for c in df.columns if c not in (POS_FILE, POS_ROW)]
+        parts.append(df.where(flag).select(
+            F.lit(feed).alias("feed"), F.lit(column).alias("column"), POS_FILE, POS_ROW,
+            F.to_json(F.struct(*[F.col(c) for c in data])).alias("fila")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def range_violation_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The raw rows breaking each range rule, for a caller that skips or reports them."""
+    return _offending_rows(
+        feeds, tuple((f, c, _violated(range_rule(c, r))) for f, c, r in RANGE_RULES))
+
+
+def not_null_violation_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The raw rows with a NULL in a required column."""
+    return _offending_rows(feeds, tuple((f, c, F.col(c).isNull()) for f, c in REQUIRED_COLUMNS))
+
+
 def _key_text(key: tuple[str, ...]) -> Column:
     if len(key) == 1:
         return F.col(key[0]).cast("string")
@@ -312,6 +339,7 @@ def quarantine_report(quarantined: DataFrame) -> DataFrame:
 
 __all__ = [
     "RANGE_RULES", "REQUIRED_COLUMNS", "FEED_LINKS", "dq_range_checks", "dq_not_null",
+    "range_violation_rows", "not_null_violation_rows",
     "dq_unique_keys", "orphans", "dq_orphans", "load_reconciliation", "LoadError",
     "fact_money_violations", "assert_fact_sound", "warehouse_violations", "quarantine",
     "quarantine_report",

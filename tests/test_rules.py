@@ -197,3 +197,25 @@ def test_revenue_share_matches_a_running_sum(spark):
         assert g[3] == (rev * 100 / total).quantize(D("0.0001"), rounding="ROUND_HALF_UP")
         assert g[4] == (running * 100 / total).quantize(D("0.0001"), rounding="ROUND_HALF_UP")
     assert got[-1][4] == D("100.0000")
+
+
+def test_rule_checks_count_and_list_the_same_rows(spark):
+    feeds = golden_feeds(spark)
+    counts = {(r[0], r[1]): r[2] for r in quality.dq_range_checks(feeds).collect()}
+    rows = quality.range_violation_rows(feeds).groupBy("feed", "column").count().collect()
+    assert {(r[0], r[1]): r[2] for r in rows} == {k: v for k, v in counts.items() if v}
+    assert counts == {("raw_geolocation", "geolocation_zip_code_prefix"): 1,
+                      ("raw_customers", "customer_zip_code_prefix"): 0,
+                      ("raw_sellers", "seller_zip_code_prefix"): 0,
+                      ("raw_geolocation", "geolocation_lat"): 1,
+                      ("raw_geolocation", "geolocation_lng"): 0,
+                      ("raw_products", "product_weight_g"): 1,
+                      ("raw_order_items", "price"): 0,
+                      ("raw_order_items", "freight_value"): 0}
+    nulls = {(r[0], r[1]): r[2] for r in quality.dq_not_null(feeds).collect()}
+    assert sum(nulls.values()) == 0 and len(nulls) == 10
+    assert quality.not_null_violation_rows(feeds).count() == 0
+    orphans = {(r[0], r[1]): r[2] for r in quality.dq_orphans(feeds).collect()}
+    assert orphans[("raw_sellers", "seller_zip_code_prefix")] == 1
+    assert orphans[("raw_order_items", "order_id")] == 1
+    assert orphans[("raw_order_items", "seller_id")] == 0
