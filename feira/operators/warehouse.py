@@ -102,40 +102,52 @@ def dim_product_clean(products: DataFrame) -> DataFrame:
         "dim_product")
 
 
-def translation_lookup(raw_translation: DataFrame) -> DataFrame:
-    """One English name per source category: the smallest non-NULL one."""
+def _match_key(col: str, collation: str | None) -> F.Column:
+    """The text used to match categories: exact by default, or under a Spark collation
+    such as ``UNICODE_CI_AI`` (case- and accent-insensitive)."""
+    return F.collate(F.col(col), collation) if collation else F.col(col)
+
+
+def translation_lookup(raw_translation: DataFrame, collation: str | None = None) -> DataFrame:
+    """One English name per source category: the smallest non-NULL one (binary order)."""
     return (raw_translation.where(F.col("product_category_name_english").isNotNull())
-            .groupBy("product_category_name")
-            .agg(F.min("product_category_name_english").alias("_english")))
+            .groupBy(_match_key("product_category_name", collation).alias("_key"))
+            .agg(F.min(F.collate(F.col("product_category_name_english"), "UTF8_BINARY"))
+                 .alias("_english")))
 
 
-def translate_categories(products: DataFrame, raw_translation: DataFrame) -> DataFrame:
+def translate_categories(products: DataFrame, raw_translation: DataFrame,
+                         collation: str | None = None) -> DataFrame:
     """Replace a category with its English name where the translation has one.
 
-    Categories are matched exactly (binary). A category without a match, such as
-    one already in English, is left as it is.
+    Categories are matched exactly (binary) unless a ``collation`` is given. A
+    category without a match, such as one already in English, is left as it is.
     """
-    lookup = translation_lookup(raw_translation)
-    joined = products.join(lookup, "product_category_name", "left")
+    lookup = translation_lookup(raw_translation, collation)
+    joined = products.join(lookup, _match_key("product_category_name", collation) == F.col("_key"),
+                           "left")
     return typed(joined.withColumn(
         "product_category_name",
         F.coalesce(F.col("_english"), F.col("product_category_name"))), "dim_product")
 
 
-def fallback_categories(products: DataFrame, raw_translation: DataFrame) -> DataFrame:
+def fallback_categories(products: DataFrame, raw_translation: DataFrame,
+                        collation: str | None = None) -> DataFrame:
     """Any category that is not an English name becomes 'General'.
 
     Follows SQL ``NOT IN`` semantics: if the English-name column holds a NULL,
-    nothing changes, and a NULL category is never changed.
+    nothing changes, and a NULL category is never changed. Names compare exactly
+    unless a ``collation`` is given.
     """
     english = F.col("product_category_name_english")
     names = (raw_translation.where(english.isNotNull())
-             .select(english.alias("product_category_name")).distinct()
-             .withColumn("_known", F.lit(True)))
+             .select(_match_key("product_category_name_english", collation).alias("_key"))
+             .distinct().withColumn("_known", F.lit(True)))
     list_has_null = raw_translation.select(
         F.coalesce(F.max(english.isNull()), F.lit(False))).scalar()
     cat = F.col("product_category_name")
-    joined = products.join(names, "product_category_name", "left")
+    joined = products.join(names, _match_key("product_category_name", collation) == F.col("_key"),
+                           "left")
     final = (F.when(list_has_null | cat.isNull() | F.col("_known").isNotNull(), cat)
              .otherwise(F.lit(GENERAL)))
     return typed(joined.withColumn("product_category_name", final), "dim_product")

@@ -219,3 +219,15 @@ def test_rule_checks_count_and_list_the_same_rows(spark):
     assert orphans[("raw_sellers", "seller_zip_code_prefix")] == 1
     assert orphans[("raw_order_items", "order_id")] == 1
     assert orphans[("raw_order_items", "seller_id")] == 0
+
+
+def test_collation_option_matches_case_and_accents(spark):
+    products = _products(spark, [("p1", "Beleza", 1), ("p2", "beleza", 1), ("p3", "Saúde", 1)])
+    tr = feed(spark, "raw_translation", [("beleza", "beauty"), ("saude", "health")])
+    exact = fallback_categories(translate_categories(products, tr), tr)
+    assert sorted(tuple(r) for r in exact.collect()) == [
+        ("p1", "General", 1), ("p2", "beauty", 1), ("p3", "General", 1)]
+    loose = fallback_categories(translate_categories(products, tr, "UNICODE_CI_AI"), tr,
+                                "UNICODE_CI_AI")
+    assert sorted(tuple(r) for r in loose.collect()) == [
+        ("p1", "beauty", 1), ("p2", "beauty", 1), ("p3", "health", 1)]
