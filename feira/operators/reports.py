@@ -20,7 +20,7 @@ tie-break so results are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.exact import freight_share, ratio, weight_class, weight_class_of_mean
@@ -29,7 +29,7 @@ from feira.operators.warehouse import Warehouse
 
 
 
-def _count() -> F.Column:
+def _count() -> Column:
     return F.count(F.lit(1))
 
 
@@ -58,7 +58,8 @@ def lines_with_person(wh: Warehouse) -> DataFrame:
                         "customer_id", "inner")
 
 
-def _money_partials(*keys: str | F.Column) -> list[F.Column]:
+def _money_partials() -> list[Column]:
+    """Line count, price sum and count, freight sum and count: additive partial sums."""
     return [_count().alias("n"), F.sum("price").alias("sp"), F.count("price").alias("np"),
             F.sum("freight_value").alias("sf"), F.count("freight_value").alias("nf")]
 
@@ -194,7 +195,8 @@ def top_categories_per_state(ranked: DataFrame, n: int = 3) -> DataFrame:
     return ranked.where(F.col("ranking") <= n)
 
 
-def _economics(df: DataFrame, *keys: str) -> list[F.Column]:
+def _economics() -> list[Column]:
+    """Revenue, lines, mean price, mean freight and freight share from partial sums."""
     return [F.col("sp").alias("ingresos_totales"),
             F.col("n").alias("cantidad_pedidos"),
             ratio("sp", "np", 2).alias("precio_medio_producto"),
@@ -207,7 +209,7 @@ def weight_class_economics(wh: Warehouse) -> DataFrame:
     per_product = wh.fact.groupBy("product_id").agg(*_money_partials())
     classed = _with_product(per_product, wh).withColumn("peso", weight_class("product_weight_g"))
     per = _resum(classed, "peso")
-    return per.select("peso", *_economics(per)).orderBy(F.desc("cantidad_pedidos"), "peso")
+    return per.select("peso", *_economics()).orderBy(F.desc("cantidad_pedidos"), "peso")
 
 
 def demand_centroid(wh: Warehouse, min_lines: int = 100) -> DataFrame:
