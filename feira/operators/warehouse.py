@@ -193,7 +193,7 @@ def known_orders(orders: DataFrame, customers: DataFrame, geo: DataFrame) -> Dat
     places = F.broadcast(geo.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
                                     "state", "lat", "lng"))
     buyers = customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix") \
-        .join(places, "customer_zip_code_prefix", "inner").drop("customer_zip_code_prefix")
+        .join(places, "customer_zip_code_prefix", "inner")
     return orders.select("order_id", "customer_id",
                          F.col("order_purchase_timestamp").alias("purchase_date")) \
         .join(buyers, "customer_id", "inner")
@@ -211,7 +211,7 @@ def fact_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, geo: D
             .join(products.select("product_id"), "product_id", "left_semi")
             .join(sellers.select("seller_id"), "seller_id", "left_semi"))
     return kept.select(*WAREHOUSE_SCHEMAS["fact_sales"].fieldNames(), "customer_unique_id",
-                       "state", "lat", "lng")
+                       "customer_zip_code_prefix", "state", "lat", "lng")
 
 
 def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame,
@@ -231,7 +231,7 @@ def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame,
 
 
 def sales_lines(wh: Warehouse) -> DataFrame:
-    """Fact lines with the buyer's person id, state and zip position.
+    """Fact lines with the buyer's person id, zip, state and zip position.
 
     Every fact line has a customer of the dimension and every customer's zip is in
     the geography, so the inner joins keep every line. The geography holds at
@@ -242,7 +242,7 @@ def sales_lines(wh: Warehouse) -> DataFrame:
     buyers = wh.customer.select("customer_id", "customer_unique_id", "customer_zip_code_prefix")
     return (wh.fact.join(buyers, "customer_id", "inner").join(geo, "customer_zip_code_prefix", "inner")
             .select(*WAREHOUSE_SCHEMAS["fact_sales"].fieldNames(), "customer_unique_id",
-                    "state", "lat", "lng"))
+                    "customer_zip_code_prefix", "state", "lat", "lng"))
 
 
 def build_warehouse(feeds: dict[str, DataFrame], staged: bool = True) -> Warehouse:

@@ -33,6 +33,7 @@ SALES_LINES = "sales_lines"
 SALES_LINES_SCHEMA = T.StructType(
     WAREHOUSE_SCHEMAS["fact_sales"].fields
     + [T.StructField("customer_unique_id", T.StringType(), True),
+       T.StructField("customer_zip_code_prefix", T.IntegerType(), True),
        T.StructField("state", T.StringType(), True),
        T.StructField("lat", T.DecimalType(11, 8), True),
        T.StructField("lng", T.DecimalType(11, 8), True)])
