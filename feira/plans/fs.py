@@ -77,3 +77,46 @@ def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
         s = files.next()
         out.append((str(s.getPath().toString()), int(s.getLen()), int(s.getModificationTime())))
     return sorted(out)
+
+
+ATTEMPT = "attempt"
+COMMIT_PREFIX = "_COMMITTED_"
+
+
+def committed(spark: SparkSession, path: str) -> str | None:
+    """The committed attempt folder of a table path, or None if nothing is committed yet."""
+    marks = [n for n in list_names(spark, path) if n.startswith(COMMIT_PREFIX)]
+    if not marks:
+        return None
+    return f"{path.rstrip('/')}/{read_text(spark, f'{path.rstrip(chr(47))}/{min(marks)}')}"
+
+
+def write_committed(spark: SparkSession, path: str, write) -> tuple[str, bool]:
+    """Write a table at ``path`` once: into a fresh attempt folder, then commit it.
+
+    ``write`` receives the attempt folder and writes the data there. The commit
+    marker is written after the data, so a reader (``committed``) never sees a
+    partial attempt. If an attempt is already committed it is reused and nothing
+    is written. Nothing is ever overwritten or deleted: an interrupted attempt is
+    simply never committed. Returns the committed folder and whether this call
+    wrote it.
+    """
+    done = committed(spark, path)
+    if done is not None:
+        return done, False
+    import time
+    import uuid
+    token = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    name = f"{ATTEMPT}={token}"
+    folder = f"{path.rstrip('/')}/{name}"
+    write(folder)
+    # The marker name has no "=", so Spark never lists it as a data or partition file.
+    write_text(spark, f"{path.rstrip('/')}/{COMMIT_PREFIX}{token}", name)
+    return folder, True
+
+
+def retire_committed(spark: SparkSession, folder: str) -> None:
+    """Delete an attempt folder this run committed, and its commit marker (marker first)."""
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    delete_own(spark, f"{parent}/{COMMIT_PREFIX}{name.split('=', 1)[1]}")
+    delete_own(spark, folder)

@@ -207,9 +207,10 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     feeds = read_feeds(spark, root, WAREHOUSE_FEEDS)
     wh = open_warehouse(spark, root)
     path = work_dir(spark, "quarantine", digest(root.rstrip("/")), _inputs_digest(spark, root))
-    if not fs.exists(spark, f"{path}/_SUCCESS"):
-        quality.quarantine(feeds, wh).write.mode("overwrite").partitionBy("feed").parquet(path)
-    return quality.quarantine_report(spark.read.parquet(path))
+    dropped = quality.quarantine(feeds, wh)
+    folder, _ = fs.write_committed(spark, path,
+                                   lambda f: dropped.write.partitionBy("feed").parquet(f))
+    return quality.quarantine_report(spark.read.parquet(folder))
 
 
 def zip_state_conflicts(spark: SparkSession, root: str) -> DataFrame:

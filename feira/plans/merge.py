@@ -46,10 +46,16 @@ def last_generation(spark: SparkSession, store: str) -> int:
     return max(done, default=0)
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    folder = fs.committed(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    return spark.read.parquet(folder)
+
+
 def _write(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    if not fs.exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder, _ = fs.write_committed(spark, path, lambda f: df.write.parquet(f))
+    return spark.read.parquet(folder)
 
 
 def _version(store: str, n: int) -> str:
@@ -73,17 +79,18 @@ def merge_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame],
         key = list(FEED_KEYS[feed])
         new = first_wins(batch[feed], key)
         if prev:
-            old = spark.read.parquet(f"{_gen_root(store, prev)}/{feed}")
+            old = _read(spark, f"{_gen_root(store, prev)}/{feed}")
             new = old.unionByName(new.join(old.select(*key), key, "left_anti"))
         acc[feed] = _write(new, f"{root}/{feed}", spark)
     groups = geo_groups(batch["raw_geolocation"])
     translation = with_table_order(batch["raw_translation"])
     if prev:
-        groups = (spark.read.parquet(f"{_gen_root(store, prev)}/geo_groups").unionByName(groups)
+        groups = (_read(spark, f"{_gen_root(store, prev)}/geo_groups").unionByName(groups)
                   .groupBy("zip_code_prefix", "state")
                   .agg(F.sum("n").alias("n"), F.sum("sum_lat").cast("decimal(24,8)").alias("sum_lat"),
                        F.sum("sum_lng").cast("decimal(24,8)").alias("sum_lng")))
-        translation = spark.read.parquet(f"{_gen_root(store, prev)}/raw_translation").unionByName(translation)
+        translation = _read(spark, f"{_gen_root(store, prev)}/raw_translation").unionByName(
+            translation)
     else:
         groups = groups.select("zip_code_prefix", "state", "n",
                                F.col("sum_lat").cast("decimal(24,8)").alias("sum_lat"),

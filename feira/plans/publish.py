@@ -2,16 +2,17 @@
 
 Layout of a warehouse store::
 
-    <store>/versions/<id>/<table>/        the five tables of one build
-    <store>/versions/<id>/_tables/<table> marker: that table is completely written
-    <store>/versions/<id>/_MANIFEST       written last: counts, checks, verdict
-    <store>/_published/<seq>_<id>         one empty marker per publication
+    <store>/versions/<id>/<table>/attempt=<a>/   one write of a table
+    <store>/versions/<id>/<table>/_COMMITTED_<a> marker: attempt <a> is complete
+    <store>/versions/<id>/_MANIFEST              written last: counts, checks, verdict
+    <store>/_published/<seq>_<id>                one empty marker per publication
 
 Readers open the version named by the newest publication marker, so they see
 either the previous complete warehouse or the new complete one, never a mix.
 A build is named by a hash of its inputs: a rerun after a stop resumes the same
-version, rewriting only tables without a completion marker, and a rerun of a
-finished build changes nothing.
+version, writing only tables without a committed attempt, and a rerun of a
+finished build changes nothing. No write ever overwrites or deletes earlier
+files; an interrupted attempt is just never committed.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from feira.operators.quality import (
 from feira.operators.warehouse import Warehouse, build_warehouse
 from feira.plans import fs
 from feira.plans.parallel import run_all
-from feira.plans.storage import read_warehouse, write_warehouse
+from feira.plans.storage import is_stored, read_warehouse, write_warehouse
 from feira.sources.feeds import stage_feeds
 from feira.sources.schemas import FEED_KEYS
 
@@ -99,14 +100,9 @@ def publish(spark: SparkSession, wh: Warehouse | None, raw_order_lines: DataFram
         return result
 
     def done(name: str) -> bool:
-        return fs.exists(spark, f"{root}/_tables/{name}")
+        return is_stored(spark, root, name)
 
-    def written(name: str) -> None:
-        fs.write_text(spark, f"{root}/_tables/{name}", "", overwrite=True)
-        if on_table_written is not None:
-            on_table_written(name)
-
-    write_warehouse(wh, root, on_table_written=written, skip=done)
+    write_warehouse(wh, root, on_table_written=on_table_written, skip=done)
     stored = read_warehouse(spark, root)
     violations = [r.asDict() for r in warehouse_violations(stored).collect()]
     money = [v for v in violations if v["tabla"] == "fact_sales" and v["regla"] in FACT_MONEY_RULES]
@@ -146,15 +142,19 @@ def write_staging(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str
     staged = stage_feeds({n: feeds[n] for n in names if n in FEED_KEYS})
 
     def task(df: DataFrame, path: str):
-        return lambda: df.write.mode("overwrite").parquet(path)
-    run_all({name: task(df, f"{root}/{name}") for name, df in staged.items()
-             if not fs.exists(spark, f"{root}/{name}/_SUCCESS")})
-    out = {name: spark.read.parquet(f"{root}/{name}") for name in staged}
+        return lambda: fs.write_committed(spark, path, lambda folder: df.write.parquet(folder))
+    written = run_all({name: task(df, f"{root}/{name}") for name, df in staged.items()})
+    out = {name: spark.read.parquet(written[name][0]) for name in staged}
     # Unkeyed feeds are staged whole: the input files themselves, which are never modified.
     out.update({n: feeds[n] for n in names if n not in FEED_KEYS})
     return out
 
 
+def staged_in_this_run(spark: SparkSession, root: str, names: tuple[str, ...]) -> list[str]:
+    """Committed staging folders under ``root`` (for retiring staging after a publication)."""
+    return [f for f in (fs.committed(spark, f"{root}/{n}") for n in names) if f is not None]
+
+
 def build_and_publish(spark: SparkSession, feeds: Mapping[str, DataFrame], store: str,
                       version: str, max_loss: float = MAX_LOSS,
                       on_table_written: Callable[[str], None] | None = None) -> PublishResult:
@@ -167,11 +167,14 @@ def build_and_publish(spark: SparkSession, feeds: Mapping[str, DataFrame], store
     if fs.exists(spark, f"{root}/_MANIFEST"):
         return publish(spark, None, None, store, version, max_loss, on_table_written)
     staging = f"{root}/_staging"
+    before = set(staged_in_this_run(spark, staging, WAREHOUSE_FEEDS))
     staged = write_staging(spark, feeds, staging)
     wh = build_warehouse(staged, staged=True)
     result = publish(spark, wh, feeds["raw_order_items"], store, version, max_loss,
                      on_table_written)
-    fs.delete_own(spark, staging)
+    # Retire the staging this run wrote; input files and earlier runs' folders are left alone.
+    for folder in set(staged_in_this_run(spark, staging, WAREHOUSE_FEEDS)) - before:
+        fs.retire_committed(spark, folder)
     return result
 
 

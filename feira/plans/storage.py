@@ -43,25 +43,41 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def write_table(df: DataFrame, root: str, table: str) -> None:
-    """Write one warehouse table (overwriting an unfinished earlier attempt)."""
+def write_table(df: DataFrame, root: str, table: str) -> bool:
+    """Write one warehouse table once (see ``fs.write_committed``); True if this call wrote it."""
     out = typed(df, table)
-    if table == "fact_sales":
+    by_month = table == "fact_sales"
+    if by_month:
         out = (out.withColumn(MONTH, F.trunc("purchase_date", "month"))
                .repartitionByRange(MONTH, "purchase_date", "order_id", "order_item_id")
                .sortWithinPartitions(MONTH, "purchase_date"))
-        out.write.mode("overwrite").partitionBy(MONTH).parquet(table_path(root, table))
-    else:
-        out.write.mode("overwrite").parquet(table_path(root, table))
+
+    def write(folder: str) -> None:
+        writer = out.write.partitionBy(MONTH) if by_month else out.write
+        writer.parquet(folder)
+    return fs.write_committed(df.sparkSession, table_path(root, table), write)[1]
+
+
+def stored_path(spark: SparkSession, root: str, table: str) -> str:
+    """The committed folder of a stored table; an error if it was never completed."""
+    folder = fs.committed(spark, table_path(root, table))
+    if folder is None:
+        raise FileNotFoundError(f"table {table} is not stored under {root}")
+    return folder
+
+
+def is_stored(spark: SparkSession, root: str, table: str) -> bool:
+    return fs.committed(spark, table_path(root, table)) is not None
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read a stored table with its declared schema (month column dropped for the fact)."""
     schema = WAREHOUSE_SCHEMAS[table]
+    folder = stored_path(spark, root, table)
     if table == "fact_sales":
         schema = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType(), True)])
-        return spark.read.schema(schema).parquet(table_path(root, table)).drop(MONTH)
-    return spark.read.schema(schema).parquet(table_path(root, table))
+        return spark.read.schema(schema).parquet(folder).drop(MONTH)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def write_warehouse(wh: Warehouse, root: str,
@@ -93,23 +109,23 @@ def write_warehouse(wh: Warehouse, root: str,
     run_all({n: task(n, w) for n, w in first.items() if not skip(n)})
     if wh.lines is not None and not skip("fact_sales"):
         spark = wh.fact.sparkSession
-        lines = spark.read.schema(SALES_LINES_SCHEMA).parquet(table_path(root, SALES_LINES))
+        lines = spark.read.schema(SALES_LINES_SCHEMA).parquet(stored_path(spark, root, SALES_LINES))
         task("fact_sales", lambda: write_table(lines, root, "fact_sales"))()
 
 
 def write_sales_lines(wh: Warehouse, root: str) -> None:
-    """Store the fact joined with buyer person, state and position, once per version."""
-    lines = wh.lines if wh.lines is not None else sales_lines(wh)
-    lines.select(*SALES_LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-        table_path(root, SALES_LINES))
+    """Store the fact joined with buyer person, zip, state and position, once per version."""
+    lines = (wh.lines if wh.lines is not None else sales_lines(wh)).select(
+        *SALES_LINES_SCHEMA.fieldNames())
+    fs.write_committed(lines.sparkSession, table_path(root, SALES_LINES),
+                       lambda folder: lines.write.parquet(folder))
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Open the stored tables of a warehouse folder (with its sales lines if stored)."""
     t = {name: read_table(spark, root, name) for name in WAREHOUSE_TABLES}
-    lines_path = table_path(root, SALES_LINES)
-    lines = (spark.read.schema(SALES_LINES_SCHEMA).parquet(lines_path)
-             if fs.exists(spark, f"{lines_path}/_SUCCESS") else None)
+    lines = (spark.read.schema(SALES_LINES_SCHEMA).parquet(stored_path(spark, root, SALES_LINES))
+             if is_stored(spark, root, SALES_LINES) else None)
     return Warehouse(geo=t["dim_geo"], customer=t["dim_customer"], product=t["dim_product"],
                      seller=t["dim_seller"], fact=t["fact_sales"], lines=lines)
 
@@ -127,7 +143,7 @@ def sales_by_date_range(spark: SparkSession, root: str, start: dt.datetime,
     """
     schema = T.StructType(WAREHOUSE_SCHEMAS["fact_sales"].fields
                           + [T.StructField(MONTH, T.DateType(), True)])
-    fact = spark.read.schema(schema).parquet(table_path(root, "fact_sales"))
+    fact = spark.read.schema(schema).parquet(stored_path(spark, root, "fact_sales"))
     ts_start = F.lit(start.isoformat(sep=" ")).cast(T.TimestampNTZType())
     ts_end = F.lit(end.isoformat(sep=" ")).cast(T.TimestampNTZType())
     return (fact.where(F.col(MONTH).between(F.lit(_month_start(start).isoformat()).cast("date"),

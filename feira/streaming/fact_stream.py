@@ -11,9 +11,11 @@ the other feeds are static. Each micro-batch, in ``foreachBatch``:
 3. appends the new fact lines and folds their per-group sums into each running
    aggregate's state (counts and exact sums, never means of means).
 
-Every output of batch ``b`` is written to a folder named ``batch_id=b`` with
-overwrite, so a batch replayed after a crash rewrites the same files: restarts
-neither lose nor repeat lines. Progress lives in the query's checkpoint. Late
+Every output of batch ``b`` is written once under a folder named ``batch_id=b``
+and committed (``feira.plans.fs.write_committed``); a batch replayed after a crash
+finds its committed outputs and reuses them, or writes a fresh attempt if the
+crash came first. Restarts neither lose nor repeat lines, and nothing is ever
+overwritten. Progress lives in the query's checkpoint. Late
 lines (far older purchase times) have no watermark to miss: they update their
 own month or hour like any other line.
 """
@@ -127,10 +129,10 @@ def materialize_context(spark: SparkSession, ctx: StaticContext, folder: str) ->
     instead of re-deriving the dimensions every batch."""
     parts = {}
     for name in ("orders", "customers", "products", "sellers", "buyer_state"):
-        path = f"{folder.rstrip('/')}/{name}"
-        if not fs.exists(spark, f"{path}/_SUCCESS"):
-            getattr(ctx, name).write.mode("overwrite").parquet(path)
-        parts[name] = spark.read.parquet(path)
+        df = getattr(ctx, name)
+        stored, _ = fs.write_committed(spark, f"{folder.rstrip('/')}/{name}",
+                                       lambda f, df=df: df.write.parquet(f))
+        parts[name] = spark.read.parquet(stored)
     return StaticContext(**parts)
 
 
@@ -153,36 +155,32 @@ class FactStreamLoader:
         return f"{self.out}/{table}"
 
     def _earlier(self, table: str, batch_id: int) -> DataFrame | None:
-        ids = [int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, self._dir(table))
-               if n.startswith(f"{BATCH}=")]
-        ids = [i for i in ids if i < batch_id]
-        if not ids:
+        folders = [f for i, f in committed_batches(self.spark, self._dir(table)) if i < batch_id]
+        if not folders:
             return None
-        return self.spark.read.parquet(self._dir(table)).where(F.col(BATCH) < batch_id)
+        return self.spark.read.option("basePath", self._dir(table)).parquet(*folders)
 
     def _latest_state(self, name: str, batch_id: int) -> DataFrame | None:
-        ids = sorted(int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, self._dir(f"agg_{name}"))
-                     if n.startswith(f"{BATCH}="))
-        ids = [i for i in ids if i < batch_id]
-        if not ids:
-            return None
-        return self.spark.read.parquet(f"{self._dir(f'agg_{name}')}/{BATCH}={ids[-1]}")
+        folders = [f for i, f in committed_batches(self.spark, self._dir(f"agg_{name}"))
+                   if i < batch_id]
+        return self.spark.read.parquet(folders[-1]) if folders else None
+
+    def _write(self, table: str, batch_id: int, df: DataFrame) -> str:
+        folder, _ = fs.write_committed(self.spark, f"{self._dir(table)}/{BATCH}={batch_id}",
+                                       lambda f: df.write.parquet(f))
+        return folder
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = first_wins(batch, KEY)
         seen = self._earlier("seen", batch_id)
         if seen is not None:
             arrivals = arrivals.join(seen.select(*KEY), list(KEY), "left_anti")
-        arrivals.select(*KEY).write.mode("overwrite").parquet(
-            f"{self._dir('seen')}/{BATCH}={batch_id}")
+        self._write("seen", batch_id, arrivals.select(*KEY))
         new = (arrivals.join(self.ctx.orders, "order_id", "inner")
                .join(self.ctx.customers, "customer_id", "left_semi")
                .join(self.ctx.products, "product_id", "left_semi")
                .join(self.ctx.sellers, "seller_id", "left_semi"))
-        fact = typed(new, "fact_sales")
-        fact_path = f"{self._dir('fact')}/{BATCH}={batch_id}"
-        fact.write.mode("overwrite").parquet(fact_path)
-        written = self.spark.read.parquet(fact_path)
+        written = self.spark.read.parquet(self._write("fact", batch_id, typed(new, "fact_sales")))
         bad = fact_money_violations(written).limit(1).collect()
         if bad:
             raise LoadError(f"streamed fact line breaks the price/freight rules: {bad[0]}")
@@ -195,7 +193,7 @@ class FactStreamLoader:
             sums = [F.sum(c).cast(part.schema[c].dataType).alias(c)
                     for c in part.columns if c not in agg.keys]
             state = part.groupBy(*agg.keys).agg(*sums)
-            state.write.mode("overwrite").parquet(f"{self._dir(f'agg_{name}')}/{BATCH}={batch_id}")
+            self._write(f"agg_{name}", batch_id, state)
 
 
 def start_fact_stream(spark: SparkSession, lines: DataFrame, feeds: Mapping[str, DataFrame],
@@ -210,17 +208,30 @@ def start_fact_stream(spark: SparkSession, lines: DataFrame, feeds: Mapping[str,
     return writer.start()
 
 
+def committed_batches(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """(batch id, committed folder) of every committed batch output under ``folder``, in order."""
+    out = []
+    for n in fs.list_names(spark, folder):
+        if n.startswith(f"{BATCH}="):
+            done = fs.committed(spark, f"{folder.rstrip('/')}/{n}")
+            if done is not None:
+                out.append((int(n.split("=", 1)[1]), done))
+    return sorted(out)
+
+
 def streamed_fact(spark: SparkSession, out: str) -> DataFrame:
     """All fact lines the stream has written so far."""
-    return typed(spark.read.parquet(f"{out.rstrip('/')}/fact"), "fact_sales")
+    folder = f"{out.rstrip('/')}/fact"
+    parts = [f for _, f in committed_batches(spark, folder)]
+    if not parts:
+        raise LoadError("the stream has written no fact lines yet")
+    return typed(spark.read.option("basePath", folder).parquet(*parts), "fact_sales")
 
 
 def running_report(spark: SparkSession, out: str, name: str,
                    running: Mapping[str, RunningAggregate] = RUNNING_REPORTS) -> DataFrame:
     """The current value of a running report: its latest state, finished."""
-    folder = f"{out.rstrip('/')}/agg_{name}"
-    ids = sorted(int(n.split("=", 1)[1]) for n in fs.list_names(spark, folder)
-                 if n.startswith(f"{BATCH}="))
-    if not ids:
+    parts = committed_batches(spark, f"{out.rstrip('/')}/agg_{name}")
+    if not parts:
         raise LoadError(f"the stream has produced no state for {name} yet")
-    return running[name].finish(spark.read.parquet(f"{folder}/{BATCH}={ids[-1]}"))
+    return running[name].finish(spark.read.parquet(parts[-1][1]))

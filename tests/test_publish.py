@@ -8,10 +8,9 @@ import pytest
 
 from feira.operators.warehouse import build_warehouse
 from feira.plans.merge import merge_batch
-from feira.plans import fs
 from feira.plans.publish import (
     build_and_publish, current_version, open_published, publish, version_root)
-from feira.plans.storage import SALES_LINES
+from feira.plans.storage import SALES_LINES, is_stored
 from feira.sources.schemas import WAREHOUSE_TABLES
 from feira.plans.workspace import work_dir
 from fixtures import golden_feeds
@@ -50,13 +49,14 @@ def test_a_stopped_build_resumes_to_the_same_warehouse(spark):
     with pytest.raises(Stop):
         build_and_publish(spark, feeds, store, "v1", max_loss=0.5, on_table_written=stop_after_two)
     assert current_version(spark, store) is None
-    finished = set(fs.list_names(spark, f"{version_root(store, 'v1')}/_tables"))
+    names = set(WAREHOUSE_TABLES) | {SALES_LINES}
+    finished = {n for n in names if is_stored(spark, version_root(store, "v1"), n)}
     assert len(finished) >= 2
     resumed_writes = []
     result = build_and_publish(spark, feeds, store, "v1", max_loss=0.5,
                                on_table_written=resumed_writes.append)
     assert result.published
-    assert set(resumed_writes) == (set(WAREHOUSE_TABLES) | {SALES_LINES}) - finished
+    assert set(resumed_writes) == names - finished
     wh = open_published(spark, store)
     fresh = build_warehouse(feeds, staged=False)
     for name, df in wh.tables().items():
