@@ -10,7 +10,9 @@ spark-defaults or pass them to ``SparkSession.builder``:
 * an advisory post-shuffle partition size and an input split size that keep tasks
   around a few hundred MB, which fits executor memory without spilling;
 * UTC as the session time zone, so timestamps without a zone are never shifted;
-* zstd-compressed Parquet for the stored tables.
+* zstd-compressed Parquet for the stored tables;
+* the RocksDB state store for streams, so the per-key first-arrival state of the
+  order-line stream lives on local disk instead of the executor heap.
 
 ``spark.checkpoint.dir`` must name a folder shared by all executors; the jobs
 keep their tables there.
@@ -32,6 +34,8 @@ def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

@@ -1,15 +1,20 @@
 """Loading order lines that arrive as a stream, and keeping reports current as they do.
 
 Order lines are read with Structured Streaming from a folder of Parquet files;
-the other feeds are static. Each micro-batch, in ``foreachBatch``:
+the other feeds are static.
 
-1. keeps the earliest line per (order_id, order_item_id) within the batch, then
-   drops keys that arrived in an earlier batch (a "seen keys" table), so the first
-   arrival wins whatever the batch sizes;
-2. applies the fact rules against the static orders and dimensions (stream-static
-   joins), and fails on a price or freight violation as the batch load does;
-3. appends the new fact lines and folds their per-group sums into each running
-   aggregate's state (counts and exact sums, never means of means).
+First arrival wins per (order_id, order_item_id) through a streaming aggregation
+kept in Spark's state store: per key it keeps the earliest row by table position
+and the first and last micro-batch timestamps at which the key arrived. In update
+mode every key that arrives in a micro-batch is emitted; it is new exactly when
+both timestamps are the current batch's. The work per batch is proportional to
+the batch, not to the stream's history. Then, in ``foreachBatch``:
+
+1. the new keys' first rows become fact lines by the fact rules against the static
+   orders and dimensions, and a price or freight violation fails the stream as it
+   fails the batch load;
+2. the new fact lines are appended and their per-group sums folded into each
+   running aggregate's state (counts and exact sums, never means of means).
 
 Every output of batch ``b`` is written once under a folder named ``batch_id=b``
 and committed (``feira.plans.fs.write_committed``); a batch replayed after a crash
@@ -34,7 +39,7 @@ from feira.operators.quality import LoadError, fact_money_violations
 from feira.operators.warehouse import (
     dim_customer, dim_geo, dim_product_clean, dim_seller, typed)
 from feira.plans import fs
-from feira.sources.feeds import POS_FILE, POS_ROW, first_wins, stage_feeds
+from feira.sources.feeds import POS_FILE, POS_ROW, stage_feeds
 from feira.sources.schemas import FEED_SCHEMAS
 
 KEY = ("order_id", "order_item_id")
@@ -154,12 +159,6 @@ class FactStreamLoader:
     def _dir(self, table: str) -> str:
         return f"{self.out}/{table}"
 
-    def _earlier(self, table: str, batch_id: int) -> DataFrame | None:
-        folders = [f for i, f in committed_batches(self.spark, self._dir(table)) if i < batch_id]
-        if not folders:
-            return None
-        return self.spark.read.option("basePath", self._dir(table)).parquet(*folders)
-
     def _latest_state(self, name: str, batch_id: int) -> DataFrame | None:
         folders = [f for i, f in committed_batches(self.spark, self._dir(f"agg_{name}"))
                    if i < batch_id]
@@ -171,11 +170,7 @@ class FactStreamLoader:
         return folder
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = first_wins(batch, KEY)
-        seen = self._earlier("seen", batch_id)
-        if seen is not None:
-            arrivals = arrivals.join(seen.select(*KEY), list(KEY), "left_anti")
-        self._write("seen", batch_id, arrivals.select(*KEY))
+        arrivals = batch.where(F.col("_first") == F.col("_last")).select("_row.*")
         new = (arrivals.join(self.ctx.orders, "order_id", "inner")
                .join(self.ctx.customers, "customer_id", "left_semi")
                .join(self.ctx.products, "product_id", "left_semi")
@@ -196,6 +191,21 @@ class FactStreamLoader:
             self._write(f"agg_{name}", batch_id, state)
 
 
+def first_arrivals(lines: DataFrame) -> DataFrame:
+    """Per key: the earliest row by table position, and the first and last arrival batch.
+
+    ``current_timestamp()`` is the micro-batch's timestamp in a streaming query (and is
+    restored when a batch is replayed), so ``_first == _last`` marks keys first seen in
+    the current batch.
+    """
+    cols = FEED_SCHEMAS["raw_order_items"].fieldNames()
+    arrived = F.current_timestamp()
+    return (lines.withColumn("_arrived", arrived)
+            .groupBy(*KEY)
+            .agg(F.min_by(F.struct(*cols), F.struct(POS_FILE, POS_ROW)).alias("_row"),
+                 F.min("_arrived").alias("_first"), F.max("_arrived").alias("_last")))
+
+
 def start_fact_stream(spark: SparkSession, lines: DataFrame, feeds: Mapping[str, DataFrame],
                       out: str, checkpoint: str,
                       running: Mapping[str, RunningAggregate] = RUNNING_REPORTS,
@@ -203,7 +213,8 @@ def start_fact_stream(spark: SparkSession, lines: DataFrame, feeds: Mapping[str,
     """Start the fact stream; with ``available_now`` it stops once all files are loaded."""
     ctx = materialize_context(spark, static_context(feeds), f"{out.rstrip('/')}/_static")
     loader = FactStreamLoader(spark, ctx, out, running)
-    writer = lines.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
+    writer = (first_arrivals(lines).writeStream.outputMode("update").foreachBatch(loader)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
