@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feira.functions.exact import register_sql_functions
 from feira.operators.reports import category_summary, state_logistics
 from feira.operators.warehouse import Warehouse, sales_lines, typed
 from feira.plans import fs
@@ -153,6 +154,8 @@ def sales_by_date_range(spark: SparkSession, root: str, start: dt.datetime,
 
 
 def register_report_views(wh: Warehouse) -> None:
-    """Expose the state logistics and category summary reports as temporary views."""
+    """Expose the state logistics and category summary reports as temporary views, and the
+    parcel weight class as the SQL function ``rango_peso``, for SQL users of the session."""
     state_logistics(wh).createOrReplaceTempView(STATE_LOGISTICS_VIEW)
     category_summary(wh).createOrReplaceTempView(CATEGORY_SUMMARY_VIEW)
+    register_sql_functions(wh.fact.sparkSession)

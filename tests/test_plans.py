@@ -27,10 +27,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_reports_run_without_python_workers(wh):
-    for fn in jobs.SUITE.values():
+def test_reports_run_without_python_workers_or_pair_joins(wh):
+    others = [reports.seller_buyer_state_flow, reports.monthly_sales_by_state,
+              reports.category_monthly_rank, reports.weight_class_by_state,
+              reports.seller_revenue_share, reports.customer_order_histogram]
+    for fn in [*jobs.SUITE.values(), *others]:
         text = plan(fn(wh))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
 def test_date_range_reads_only_overlapping_months(spark, root):
