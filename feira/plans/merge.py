@@ -23,11 +23,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.operators.warehouse import (
-    Warehouse, dim_customer, dim_geo_from_groups, dim_product_clean, dim_seller,
-    fact_lines, fallback_categories, geo_groups, translate_categories, typed)
+from feira.operators.warehouse import dim_geo_from_groups, geo_groups
 from feira.plans import fs
-from feira.plans.publish import MAX_LOSS, PublishResult, publish
+from feira.plans.publish import MAX_LOSS, PublishResult, publish, version_root, write_dimensions
 from feira.plans.workspace import digest
 from feira.sources.feeds import first_wins, with_table_order
 from feira.sources.schemas import FEED_KEYS
@@ -102,16 +100,13 @@ def merge_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame],
     if not fs.exists(spark, f"{root}/_DONE"):
         fs.write_json(spark, f"{root}/_DONE", {"lines": lines, "batch_id": batch_id})
 
-    geo = dim_geo_from_groups(groups)
-    clean = dim_product_clean(acc["raw_products"])
-    product = fallback_categories(translate_categories(clean, translation), translation)
-    customer = dim_customer(acc["raw_customers"], geo)
-    seller = dim_seller(acc["raw_sellers"], geo)
-    enriched = fact_lines(acc["raw_order_items"], acc["raw_orders"], customer, geo, clean, seller)
-    wh = Warehouse(geo=geo, customer=customer, product=product, seller=seller,
-                   fact=typed(enriched, "fact_sales"), lines=enriched)
-    return publish(spark, wh, None, f"{store.rstrip('/')}/warehouse", _version(store, prev + 1),
-                   max_loss,
+    warehouse = f"{store.rstrip('/')}/warehouse"
+    version = _version(store, prev + 1)
+    if fs.exists(spark, f"{version_root(warehouse, version)}/_MANIFEST"):
+        return publish(spark, None, None, warehouse, version, max_loss)
+    wh = write_dimensions(spark, {**acc, "raw_translation": translation},
+                          dim_geo_from_groups(groups), version_root(warehouse, version))
+    return publish(spark, wh, None, warehouse, version, max_loss,
                    raw_line_count=lines)
 
 

@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 
 from feira.operators.quality import (
     FACT_MONEY_RULES, LoadError, load_reconciliation, warehouse_violations)
-from feira.operators.warehouse import Warehouse, build_warehouse
+from feira.operators.warehouse import (
+    Warehouse, dim_customer, dim_geo, dim_product_clean, dim_seller, fact_lines,
+    fallback_categories, translate_categories, typed)
 from feira.plans import fs
 from feira.plans.parallel import run_all
-from feira.plans.storage import is_stored, read_warehouse, write_warehouse
+from feira.plans.storage import (
+    is_stored, read_table, read_warehouse, write_table, write_warehouse)
 from feira.sources.feeds import stage_feeds
 from feira.sources.schemas import FEED_KEYS
 
@@ -155,6 +158,38 @@ def staged_in_this_run(spark: SparkSession, root: str, names: tuple[str, ...]) -
     return [f for f in (fs.committed(spark, f"{root}/{n}") for n in names) if f is not None]
 
 
+def write_dimensions(spark: SparkSession, staged: Mapping[str, DataFrame], geo: DataFrame,
+                     root: str, on_table_written: Callable[[str], None] | None = None
+                     ) -> Warehouse:
+    """Write the dimensions in dependency order and plan the fact over the stored ones.
+
+    The geography is written first; the customer, seller and product dimensions,
+    which filter on its zips, are then written concurrently from the stored copy.
+    The sales lines (and so the fact) are planned over the stored dimensions, so
+    no dimension is derived twice from its feed. Tables already committed by an
+    interrupted earlier run are reused.
+    """
+    def write(name: str, df: DataFrame) -> None:
+        if write_table(df, root, name) and on_table_written is not None:
+            on_table_written(name)
+
+    write("dim_geo", geo)
+    stored_geo = read_table(spark, root, "dim_geo")
+    clean = dim_product_clean(staged["raw_products"])
+    translation = staged["raw_translation"]
+    dims = {
+        "dim_customer": dim_customer(staged["raw_customers"], stored_geo),
+        "dim_seller": dim_seller(staged["raw_sellers"], stored_geo),
+        "dim_product": fallback_categories(translate_categories(clean, translation), translation),
+    }
+    run_all({name: (lambda name=name, df=df: write(name, df)) for name, df in dims.items()})
+    t = {name: read_table(spark, root, name) for name in dims}
+    lines = fact_lines(staged["raw_order_items"], staged["raw_orders"], t["dim_customer"],
+                       stored_geo, t["dim_product"], t["dim_seller"])
+    return Warehouse(geo=stored_geo, customer=t["dim_customer"], product=t["dim_product"],
+                     seller=t["dim_seller"], fact=typed(lines, "fact_sales"), lines=lines)
+
+
 def build_and_publish(spark: SparkSession, feeds: Mapping[str, DataFrame], store: str,
                       version: str, max_loss: float = MAX_LOSS,
                       on_table_written: Callable[[str], None] | None = None) -> PublishResult:
@@ -169,7 +204,8 @@ def build_and_publish(spark: SparkSession, feeds: Mapping[str, DataFrame], store
     staging = f"{root}/_staging"
     before = set(staged_in_this_run(spark, staging, WAREHOUSE_FEEDS))
     staged = write_staging(spark, feeds, staging)
-    wh = build_warehouse(staged, staged=True)
+    wh = write_dimensions(spark, staged, dim_geo(staged["raw_geolocation"]), root,
+                          on_table_written)
     result = publish(spark, wh, feeds["raw_order_items"], store, version, max_loss,
                      on_table_written)
     # Retire the staging this run wrote; input files and earlier runs' folders are left alone.

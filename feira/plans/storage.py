@@ -93,10 +93,10 @@ def write_warehouse(wh: Warehouse, root: str,
     """
     skip = skip or (lambda name: False)
 
-    def task(name: str, write: Callable[[], None]) -> Callable[[], None]:
+    def task(name: str, write: Callable[[], bool | None]) -> Callable[[], None]:
         def run() -> None:
-            write()
-            if on_table_written is not None:
+            wrote = write()
+            if wrote is not False and on_table_written is not None:
                 on_table_written(name)
         return run
 
