@@ -43,10 +43,12 @@ def code_digest() -> str:
 
 
 def _inputs_digest(spark: SparkSession, root: str, feeds=WAREHOUSE_FEEDS) -> str:
+    """Version id of a build: the build code and every input file's path, size and time."""
     return digest(code_digest(), [fs.fingerprint(spark, feed_path(root, f)) for f in feeds])
 
 
 def warehouse_store(spark: SparkSession, root: str) -> str:
+    """The store folder of a feeds folder's warehouses, under the checkpoint folder."""
     return work_dir(spark, "warehouses", digest(root.rstrip("/")))
 
 
@@ -81,46 +83,56 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 
 def _staged(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """Some feeds of a folder, staged (first row per key in keyed feeds)."""
     return stage_feeds(read_feeds(spark, root, names))
 
 
 # ---------------------------------------------------------------- dimensions and fact
 
 def dim_geo(spark: SparkSession, root: str) -> DataFrame:
+    """Zip geography: one state and the exact mean position per zip prefix."""
     return wops.dim_geo(read_feed(spark, root, "raw_geolocation"))
 
 
 def dim_product_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Products before translation: first row per product, default category, weight NULL or > 0."""
     return wops.dim_product_clean(_staged(spark, root, "raw_products")["raw_products"])
 
 
 def translate_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Clean products with categories replaced by their English names where known."""
     return wops.translate_categories(dim_product_clean(spark, root),
                                      read_feed(spark, root, "raw_translation"))
 
 
 def fallback_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The final product dimension: categories outside the English names become 'General'."""
     return wops.fallback_categories(translate_categories(spark, root),
                                     read_feed(spark, root, "raw_translation"))
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Per-order buyer ids with a person id and a zip known to the geography."""
     staged = _staged(spark, root, "raw_customers")["raw_customers"]
     return wops.dim_customer(staged, dim_geo(spark, root))
 
 
 def dim_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers whose zip is known to the geography, idle sellers included."""
     staged = _staged(spark, root, "raw_sellers")["raw_sellers"]
     return wops.dim_seller(staged, dim_geo(spark, root))
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The order-line fact of the stored warehouse (built and audited if missing)."""
     return open_warehouse(spark, root).fact
 
 
 def weight_class(spark: SparkSession, root: str) -> DataFrame:
+    """Every product of the final dimension with its parcel weight class."""
     p = open_warehouse(spark, root).product
-    return p.select("product_id", "product_weight_g", weight_class_expr("product_weight_g").alias("peso"))
+    return p.select("product_id", "product_weight_g",
+                    weight_class_expr("product_weight_g").alias("peso"))
 
 
 # ---------------------------------------------------------------- loading and publishing
@@ -142,15 +154,18 @@ def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build, validate, reconcile and publish the warehouse; returns total_csv, total_ventas."""
     return reconciliation_frame(spark, build(spark, root))
 
 
 def audited_publish(spark: SparkSession, root: str, max_loss: float = 0.2) -> DataFrame:
+    """Build a version in its own store and publish it only if sound; adds the verdict."""
     store = work_dir(spark, "audited", digest(root.rstrip("/"), max_loss))
     return reconciliation_frame(spark, build(spark, root, store, max_loss), with_verdict=True)
 
 
 def warehouse_write(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the five stored tables, read back with their declared types."""
     result = build(spark, root)
     vroot = version_root(warehouse_store(spark, root), result.version)
     parts = [read_table(spark, vroot, t).agg(F.count(F.lit(1)).alias("filas"))
@@ -164,12 +179,14 @@ def warehouse_write(spark: SparkSession, root: str) -> DataFrame:
 def sales_by_date_range(spark: SparkSession, root: str,
                         start: dt.datetime = dt.datetime(2018, 1, 1),
                         end: dt.datetime = dt.datetime(2018, 7, 1)) -> DataFrame:
+    """Fact lines with start <= purchase_date < end, read from the month-clustered fact."""
     result = build(spark, root)
     vroot = version_root(warehouse_store(spark, root), result.version)
     return _sales_by_date_range(spark, vroot, start, end)
 
 
 def report_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the two report views and read the category summary back by its view name."""
     register_report_views(open_warehouse(spark, root))
     return spark.table(CATEGORY_SUMMARY_VIEW)
 
@@ -177,27 +194,33 @@ def report_views(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 def ingest_first_wins(spark: SparkSession, root: str) -> DataFrame:
+    """The order-line feed with one row per (order_id, order_item_id): the first in table order."""
     items = read_feed(spark, root, "raw_order_items")
     return first_wins(items, FEED_KEYS["raw_order_items"]).drop("_src_file", "_src_row")
 
 
 def dq_range_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the raw feeds breaking each of the eight range rules."""
     return quality.dq_range_checks(read_feeds(spark, root))
 
 
 def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in each of the ten columns the warehouse requires."""
     return quality.dq_not_null(read_feeds(spark, root))
 
 
 def dq_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row in the five keyed feeds."""
     return quality.dq_unique_keys(read_feeds(spark, root))
 
 
 def dq_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of raw feeds whose reference matches nothing in the parent feed, per link."""
     return quality.dq_orphans(read_feeds(spark, root))
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order lines beside loaded fact lines."""
     return quality.load_reconciliation(read_feed(spark, root, "raw_order_items"),
                                        open_warehouse(spark, root).fact)
 
@@ -214,11 +237,13 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zip_state_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Zips whose samples carry several states, with the state the geography keeps."""
     raw = read_feed(spark, root, "raw_geolocation")
     return reports.zip_state_conflicts(raw, wops.dim_geo(raw))
 
 
 def category_mapping_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned category with its final category and product count."""
     clean = dim_product_clean(spark, root)
     translation = read_feed(spark, root, "raw_translation")
     final = wops.fallback_categories(wops.translate_categories(clean, translation), translation)
@@ -228,6 +253,7 @@ def category_mapping_audit(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _report(fn, **kwargs):
+    """Wrap a report over a Warehouse as a job over a feeds folder."""
     def job(spark: SparkSession, root: str) -> DataFrame:
         return fn(open_warehouse(spark, root), **kwargs)
     job.__name__ = fn.__name__
@@ -263,10 +289,12 @@ customer_order_histogram = _report(reports.customer_order_histogram)
 
 
 def logistics_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Busy states labelled by freight cost share."""
     return reports.logistics_diagnosis(reports.state_logistics(open_warehouse(spark, root)))
 
 
 def top_categories_per_state(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The n best categories by orders in each state, ties included."""
     return reports.top_categories_per_state(
         reports.category_rank_by_state(open_warehouse(spark, root)), n)
 
