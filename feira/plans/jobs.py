@@ -66,7 +66,7 @@ def build(spark: SparkSession, root: str, store: str | None = None,
                              version, max_loss, on_table_written)
 
 
-_OPENED: dict[tuple[int, str], Warehouse] = {}
+_OPENED: dict[tuple[str, str], Warehouse] = {}
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -76,7 +76,7 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """
     result = build(spark, root)
     vroot = version_root(warehouse_store(spark, root), result.version)
-    key = (id(spark), vroot)
+    key = (spark.sparkContext.applicationId, vroot)
     if key not in _OPENED:
         _OPENED[key] = read_warehouse(spark, vroot)
     return _OPENED[key]

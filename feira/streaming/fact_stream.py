@@ -37,7 +37,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feira.operators import reports
 from feira.operators.quality import LoadError, fact_money_violations
 from feira.operators.warehouse import (
-    dim_customer, dim_geo, dim_product_clean, dim_seller, typed)
+    dim_customer, dim_geo, dim_product_clean, dim_seller, known_orders, typed)
+from feira.plans.storage import SALES_LINES_SCHEMA
 from feira.plans import fs
 from feira.sources.feeds import POS_FILE, POS_ROW, stage_feeds
 from feira.sources.schemas import FEED_SCHEMAS
@@ -103,13 +104,17 @@ RUNNING_REPORTS: dict[str, RunningAggregate] = {
 
 @dataclass(frozen=True)
 class StaticContext:
-    """The static side of the stream: first order rows and the dimension keys."""
+    """The static side of the stream.
+
+    ``orders`` are the known orders: first order row per order whose buyer is in the
+    customer dimension, with the buyer's person id, zip, state and position, so a new
+    line needs a single join to become a sales line. ``products`` and ``sellers``
+    are the dimension keys.
+    """
 
     orders: DataFrame
-    customers: DataFrame
     products: DataFrame
     sellers: DataFrame
-    buyer_state: DataFrame
 
 
 def static_context(feeds: Mapping[str, DataFrame]) -> StaticContext:
@@ -118,22 +123,17 @@ def static_context(feeds: Mapping[str, DataFrame]) -> StaticContext:
                           ("raw_orders", "raw_customers", "raw_products", "raw_sellers")})
     geo = dim_geo(feeds["raw_geolocation"])
     customers = dim_customer(staged["raw_customers"], geo)
-    geo_b = F.broadcast(geo.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "state"))
     return StaticContext(
-        orders=staged["raw_orders"].select(
-            "order_id", "customer_id", F.col("order_purchase_timestamp").alias("purchase_date")),
-        customers=customers.select("customer_id"),
+        orders=known_orders(staged["raw_orders"], customers, geo),
         products=dim_product_clean(staged["raw_products"]).select("product_id"),
-        sellers=dim_seller(staged["raw_sellers"], geo).select("seller_id"),
-        buyer_state=customers.select("customer_id", "customer_zip_code_prefix")
-                             .join(geo_b, "customer_zip_code_prefix").drop("customer_zip_code_prefix"))
+        sellers=dim_seller(staged["raw_sellers"], geo).select("seller_id"))
 
 
 def materialize_context(spark: SparkSession, ctx: StaticContext, folder: str) -> StaticContext:
     """Write the static side once and read it back, so micro-batches join stored tables
     instead of re-deriving the dimensions every batch."""
     parts = {}
-    for name in ("orders", "customers", "products", "sellers", "buyer_state"):
+    for name in ("orders", "products", "sellers"):
         df = getattr(ctx, name)
         stored, _ = fs.write_committed(spark, f"{folder.rstrip('/')}/{name}",
                                        lambda f, df=df: df.write.parquet(f))
@@ -172,16 +172,15 @@ class FactStreamLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.where(F.col("_first") == F.col("_last")).select("_row.*")
         new = (arrivals.join(self.ctx.orders, "order_id", "inner")
-               .join(self.ctx.customers, "customer_id", "left_semi")
                .join(self.ctx.products, "product_id", "left_semi")
-               .join(self.ctx.sellers, "seller_id", "left_semi"))
-        written = self.spark.read.parquet(self._write("fact", batch_id, typed(new, "fact_sales")))
+               .join(self.ctx.sellers, "seller_id", "left_semi")
+               .select(*SALES_LINES_SCHEMA.fieldNames()))
+        written = self.spark.read.parquet(self._write("lines", batch_id, new))
         bad = fact_money_violations(written).limit(1).collect()
         if bad:
             raise LoadError(f"streamed fact line breaks the price/freight rules: {bad[0]}")
-        with_state = written.join(self.ctx.buyer_state, "customer_id", "left")
         for name, agg in self.running.items():
-            part = agg.partial(with_state)
+            part = agg.partial(written)
             prev = self._latest_state(name, batch_id)
             if prev is not None:
                 part = prev.unionByName(part)
@@ -230,13 +229,18 @@ def committed_batches(spark: SparkSession, folder: str) -> list[tuple[int, str]]
     return sorted(out)
 
 
-def streamed_fact(spark: SparkSession, out: str) -> DataFrame:
-    """All fact lines the stream has written so far."""
-    folder = f"{out.rstrip('/')}/fact"
+def streamed_lines(spark: SparkSession, out: str) -> DataFrame:
+    """All sales lines (fact lines with buyer person, zip, state, position) written so far."""
+    folder = f"{out.rstrip('/')}/lines"
     parts = [f for _, f in committed_batches(spark, folder)]
     if not parts:
         raise LoadError("the stream has written no fact lines yet")
-    return typed(spark.read.option("basePath", folder).parquet(*parts), "fact_sales")
+    return spark.read.option("basePath", folder).parquet(*parts)
+
+
+def streamed_fact(spark: SparkSession, out: str) -> DataFrame:
+    """All fact lines the stream has written so far."""
+    return typed(streamed_lines(spark, out), "fact_sales")
 
 
 def running_report(spark: SparkSession, out: str, name: str,
