@@ -2,25 +2,29 @@
 
 The folder named by ``spark.checkpoint.dir`` is shared by all executors, so
 tables written there survive the loss of any executor and cut long lineages.
-It is read from the session; the library never invents a machine-local folder.
+It is read from the session. Only a local-mode session without one (every
+executor then runs on this machine) gets a fresh temporary folder; on a cluster
+the library never invents a machine-local folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; an error if none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feira-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set: jobs that write tables need a "
-                           "shared folder to keep them in")
+                           "folder shared by all executors to keep them in")
     return root.rstrip("/")
 
 
@@ -30,6 +34,15 @@ def digest(*parts: object) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
+NAMESPACE_CONF = "feira.namespace"
+
+
 def work_dir(spark: SparkSession, *names: str) -> str:
-    """A folder under the checkpoint root for one job's tables."""
-    return "/".join([checkpoint_root(spark), "feira", *names])
+    """A folder under the checkpoint root for one job's tables.
+
+    The optional session setting ``feira.namespace`` separates the tables of
+    independent users of one checkpoint folder (a test run, a benchmark, a team).
+    """
+    namespace = spark.conf.get(NAMESPACE_CONF, None)
+    parts = [checkpoint_root(spark), "feira", *([namespace] if namespace else []), *names]
+    return "/".join(parts)
