@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions.exact import ratio
-from feira.sources.feeds import POSITION, stage_feeds, with_table_order
+from feira.sources.feeds import stage_feeds
 from feira.sources.schemas import WAREHOUSE_SCHEMAS
 
 GENERAL = "General"
@@ -268,6 +268,5 @@ __all__ = [
     "Warehouse", "typed", "geo_groups", "dim_geo_from_groups", "dim_geo",
     "dim_product_clean", "translation_lookup", "translate_categories",
     "fallback_categories", "dim_product", "dim_customer", "dim_seller", "order_lines",
-    "known_orders", "fact_lines", "fact_sales", "sales_lines", "build_warehouse", "POSITION",
-    "with_table_order",
+    "known_orders", "fact_lines", "fact_sales", "sales_lines", "build_warehouse",
 ]

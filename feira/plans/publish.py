@@ -22,7 +22,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feira.operators.quality import (
     FACT_MONEY_RULES, LoadError, load_reconciliation, warehouse_violations)
@@ -223,11 +222,6 @@ def reconciliation_frame(spark: SparkSession, result: PublishResult,
     return spark.createDataFrame([result.as_row()[:2]], "total_csv bigint, total_ventas bigint")
 
 
-def drop_staging_views(spark: SparkSession, names: list[str]) -> None:
-    """Retire staging views after a publication; input files are never touched."""
-    for n in names:
-        spark.catalog.dropTempView(n)
-
-
 __all__ = ["MAX_LOSS", "PublishResult", "version_root", "current_version", "open_published",
-           "publish", "build_and_publish", "reconciliation_frame", "drop_staging_views", "F"]
+           "publish", "write_staging", "write_dimensions", "build_and_publish",
+           "reconciliation_frame"]
