@@ -160,18 +160,26 @@ def dim_product(raw_products: DataFrame, raw_translation: DataFrame) -> DataFram
 
 
 def dim_customer(customers: DataFrame, geo: DataFrame) -> DataFrame:
-    """Staged per-order buyer ids with a person id and a zip known to the geography."""
+    """Staged per-order buyer ids with a person id and a zip known to the geography.
+
+    The geography has at most one row per zip prefix (0..99999), so its zips are
+    broadcast: the customers, one row per order and concentrated in a few zips, are
+    filtered where they lie instead of being shuffled by zip.
+    """
     c = customers
-    zips = geo.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"))
+    zips = F.broadcast(geo.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix")))
     kept = (c.where(F.col("customer_unique_id").isNotNull())
             .join(zips, "customer_zip_code_prefix", "left_semi"))
     return typed(kept, "dim_customer")
 
 
 def dim_seller(sellers: DataFrame, geo: DataFrame) -> DataFrame:
-    """Staged sellers whose zip is a known geography zip; idle sellers included."""
+    """Staged sellers whose zip is a known geography zip; idle sellers included.
+
+    The geography's zips (at most 100,000) are broadcast.
+    """
     s = sellers
-    zips = geo.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"))
+    zips = F.broadcast(geo.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix")))
     return typed(s.join(zips, "seller_zip_code_prefix", "left_semi"), "dim_seller")
 
 
