@@ -83,3 +83,14 @@ def test_results_do_not_depend_on_the_partition_count(spark, wh):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_report_suite_counts_each_report_and_registers_views(spark, root, wh):
+    suite = {r["report"]: r["filas"] for r in jobs.report_suite(spark, root).collect()}
+    assert set(suite) == set(jobs.SUITE)
+    for name, fn in jobs.SUITE.items():
+        assert suite[name] == fn(wh).count(), name
+    by_view = spark.sql("SELECT * FROM analisis_final").collect()
+    assert [tuple(r) for r in by_view] == [tuple(r) for r in reports.category_summary(wh).collect()]
+    assert spark.table("logistica_estatal").count() == reports.state_logistics(wh).count()
+    assert spark.sql("SELECT rango_peso(2000)").first()[0] == "Paquetería Media"
