@@ -202,9 +202,16 @@ def build_and_publish(spark: SparkSession, feeds: Mapping[str, DataFrame], store
         return publish(spark, None, None, store, version, max_loss, on_table_written)
     staging = f"{root}/_staging"
     before = set(staged_in_this_run(spark, staging, WAREHOUSE_FEEDS))
-    staged = write_staging(spark, feeds, staging)
-    wh = write_dimensions(spark, staged, dim_geo(staged["raw_geolocation"]), root,
-                          on_table_written)
+    geo = dim_geo(feeds["raw_geolocation"])
+
+    def write_geo() -> None:
+        if write_table(geo, root, "dim_geo") and on_table_written is not None:
+            on_table_written("dim_geo")
+    # The geography needs only the location feed, so it is written while the keyed
+    # feeds are staged.
+    staged = run_all({"staging": lambda: write_staging(spark, feeds, staging),
+                      "dim_geo": write_geo}, max_workers=2)["staging"]
+    wh = write_dimensions(spark, staged, geo, root, on_table_written)
     result = publish(spark, wh, feeds["raw_order_items"], store, version, max_loss,
                      on_table_written)
     # Retire the staging this run wrote; input files and earlier runs' folders are left alone.
