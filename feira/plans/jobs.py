@@ -26,7 +26,8 @@ from feira.plans.publish import (
     WAREHOUSE_FEEDS, PublishResult, build_and_publish, publish, reconciliation_frame,
     version_root, write_staging)
 from feira.plans.storage import (
-    CATEGORY_SUMMARY_VIEW, read_table, read_warehouse, register_report_views)
+    CATEGORY_SUMMARY_VIEW, read_table, read_warehouse, register_report_views,
+    register_sql_catalog)
 from feira.plans.storage import sales_by_date_range as _sales_by_date_range
 from feira.plans.workspace import digest, work_dir
 from feira.sources.feeds import feed_path, first_wins, read_feed, read_feeds, stage_feeds
@@ -186,8 +187,9 @@ def sales_by_date_range(spark: SparkSession, root: str,
 
 
 def report_views(spark: SparkSession, root: str) -> DataFrame:
-    """Register the two report views and read the category summary back by its view name."""
-    register_report_views(open_warehouse(spark, root))
+    """Register the warehouse for SQL (tables, the two report views, ``rango_peso``) and
+    read the category summary back by its view name."""
+    register_sql_catalog(open_warehouse(spark, root))
     return spark.table(CATEGORY_SUMMARY_VIEW)
 
 

@@ -153,6 +153,34 @@ def sales_by_date_range(spark: SparkSession, root: str, start: dt.datetime,
             .drop(MONTH))
 
 
+# The warehouse tables' names in the source system, for SQL written against it.
+SOURCE_TABLE_NAMES = {
+    "dim_geo": "geolocalizacion",
+    "dim_customer": "clientes",
+    "dim_product": "productos",
+    "dim_seller": "vendedores",
+    "fact_sales": "ventas",
+}
+
+
+def register_sql_catalog(wh: Warehouse) -> list[str]:
+    """Expose the warehouse to SQL: the five tables (under their names here and their
+    source-system names), the sales lines, the two report views and ``rango_peso``.
+
+    Returns the registered view names.
+    """
+    names = []
+    for table, df in wh.tables().items():
+        for name in (table, SOURCE_TABLE_NAMES[table]):
+            df.createOrReplaceTempView(name)
+            names.append(name)
+    if wh.lines is not None:
+        wh.lines.createOrReplaceTempView(SALES_LINES)
+        names.append(SALES_LINES)
+    register_report_views(wh)
+    return names + [STATE_LOGISTICS_VIEW, CATEGORY_SUMMARY_VIEW]
+
+
 def register_report_views(wh: Warehouse) -> None:
     """Expose the state logistics and category summary reports as temporary views, and the
     parcel weight class as the SQL function ``rango_peso``, for SQL users of the session."""

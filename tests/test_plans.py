@@ -94,3 +94,21 @@ def test_report_suite_counts_each_report_and_registers_views(spark, root, wh):
     assert [tuple(r) for r in by_view] == [tuple(r) for r in reports.category_summary(wh).collect()]
     assert spark.table("logistica_estatal").count() == reports.state_logistics(wh).count()
     assert spark.sql("SELECT rango_peso(2000)").first()[0] == "Paquetería Media"
+
+
+def test_sql_over_the_registered_catalog_matches_the_reports(spark, wh):
+    from feira.plans.storage import register_sql_catalog
+    names = register_sql_catalog(wh)
+    assert {"ventas", "clientes", "productos", "vendedores", "geolocalizacion", "fact_sales"} <= set(names)
+    monthly = spark.sql("""
+        SELECT year(purchase_date) AS anio, month(purchase_date) AS mes,
+               count(order_id) AS numero_ventas, round(sum(price), 2) AS ingresos_mensuales
+        FROM ventas GROUP BY year(purchase_date), month(purchase_date)
+        ORDER BY anio, mes""").collect()
+    assert [tuple(r) for r in monthly] == [tuple(r) for r in reports.monthly_sales(wh).collect()]
+    classes = spark.sql("""
+        SELECT rango_peso(p.product_weight_g) AS peso, count(*) AS n
+        FROM ventas v JOIN productos p ON v.product_id = p.product_id
+        GROUP BY rango_peso(p.product_weight_g)""").collect()
+    want = {r["peso"]: r["cantidad_pedidos"] for r in reports.weight_class_economics(wh).collect()}
+    assert {r["peso"]: r["n"] for r in classes} == want
