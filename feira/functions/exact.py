@@ -8,8 +8,6 @@ zero straight from the exact operands, in decimal arithmetic, inside the JVM.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +36,9 @@ def ratio(num: Column | str, den: Column | str, places: int,
     operand types narrow: a numerator with more than six decimals must leave room
     for ``places + 1`` more digits below precision 38, or Spark would drop scale.
     """
+    if places > 6 and precision + places > 38:
+        raise ValueError(f"decimal({precision},{places}) cannot be computed exactly; "
+                         "use precision + places <= 38")
     num, den = _col(num), _col(den)
     den = F.when(den != 0, den)
     a = F.abs(num) * F.lit(2 * 10 ** places) + F.abs(den)
@@ -46,8 +47,10 @@ def ratio(num: Column | str, den: Column | str, places: int,
     signed = F.when((num < 0) != (den < 0), -q).otherwise(q)
     if not places:
         return signed
-    unit = F.lit(Decimal(1).scaleb(-places)).cast(T.DecimalType(places + 1, places))
-    return (signed * unit).cast(T.DecimalType(precision, places))
+    # An exact division by 10^places: Spark keeps at least min(places + 2, 6) and at most
+    # 38 - precision digits of scale here, which the check above makes >= places.
+    shift = F.lit(10 ** places).cast(T.DecimalType(places + 1, 0))
+    return (signed / shift).cast(T.DecimalType(precision, places))
 
 
 def round_half_up(x: Column | str, places: int = 0) -> Column:
