@@ -47,6 +47,17 @@ def write_json(spark: SparkSession, path: str, obj: object, overwrite: bool = Fa
     write_text(spark, path, json.dumps(obj, sort_keys=True, default=str), overwrite)
 
 
+def write_json_once(spark: SparkSession, path: str, obj: object) -> None:
+    """Create a JSON file unless it exists; a concurrent writer that got there first wins."""
+    if exists(spark, path):
+        return
+    try:
+        write_json(spark, path, obj)
+    except Exception:
+        if not exists(spark, path):
+            raise
+
+
 def read_json(spark: SparkSession, path: str) -> object:
     return json.loads(read_text(spark, path))
 

@@ -110,7 +110,7 @@ def publish(spark: SparkSession, wh: Warehouse | None, raw_order_lines: DataFram
     money = [v for v in violations if v["tabla"] == "fact_sales" and v["regla"] in FACT_MONEY_RULES]
     if money:
         error = f"fact load refused: lines break the price/freight rules: {money}"
-        fs.write_json(spark, manifest, {"load_error": error, "published": False})
+        fs.write_json_once(spark, manifest, {"load_error": error, "published": False})
         raise LoadError(error)
     if raw_line_count is None:
         rec = load_reconciliation(raw_order_lines, stored.fact).first()
@@ -119,9 +119,9 @@ def publish(spark: SparkSession, wh: Warehouse | None, raw_order_lines: DataFram
         total_csv, total_ventas = raw_line_count, stored.fact.count()
     loss_ok = total_csv > 0 and 1 - total_ventas / total_csv <= max_loss
     sound = total_ventas > 0 and loss_ok and not violations
-    fs.write_json(spark, manifest, {"total_csv": total_csv, "total_ventas": total_ventas,
-                                    "published": sound, "violations": violations,
-                                    "max_loss": max_loss})
+    fs.write_json_once(spark, manifest, {"total_csv": total_csv, "total_ventas": total_ventas,
+                                         "published": sound, "violations": violations,
+                                         "max_loss": max_loss})
     if sound:
         _mark_published(spark, store, version)
     return PublishResult(version, total_csv, total_ventas, sound, violations)
