@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontaminate
+from feira.llm import decontaminate, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +22,10 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"),
         decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: text statistics, quality and toxicity by the trained classifier, and whether it is kept."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.train_from_labels(docs, _table(spark, folder, "labels"))
+    return quality.judge(docs, model, keep=["doc_id"])
