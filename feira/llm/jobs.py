@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontaminate, quality
+from feira.llm import decontaminate, packing, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     model = quality.train_from_labels(docs, _table(spark, folder, "labels"))
     return quality.judge(docs, model, keep=["doc_id"])
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document, the 2048-token training sequence it is packed into and its place there."""
+    return packing.packed_documents(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -1,0 +1,16 @@
+"""Intermediate results kept in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feira.plans.workspace import checkpoint_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write the rows once and go on from the copy, which survives the loss of any executor."""
+    context = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
