@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontaminate, packing, quality
+from feira.llm import decontaminate, packing, quality, token_output
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document, the 2048-token training sequence it is packed into and its place there."""
     return packing.packed_documents(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed matrices of token ids with segment ends and positions."""
+    return token_output.packed_matrices(_table(spark, folder, "documents").select("doc_id", "text"))
