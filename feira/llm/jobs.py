@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontaminate, packing, quality, token_output
+from feira.llm import decontaminate, packing, quality, simhash, token_output
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,9 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed matrices of token ids with segment ends and positions."""
     return token_output.packed_matrices(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its SimHash fingerprint in hexadecimal digits and the group of near duplicates it is in."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
