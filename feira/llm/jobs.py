@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontaminate, packing, quality, simhash, token_output
+from feira.llm import decontaminate, language_model, packing, quality, simhash, token_output
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash fingerprint in hexadecimal digits and the group of near duplicates it is in."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a pair model trained on six sevenths of them, beside a word-frequency baseline."""
+    docs = _table(spark, folder, "documents")
+    return language_model.score(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
