@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontaminate, language_model, packing, quality, simhash, token_output
+from feira.llm import decontaminate, language_model, licenses, line_templates, packing, quality, simhash, token_output, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,29 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document by a pair model trained on six sevenths of them, beside a word-frequency baseline."""
     docs = _table(spark, folder, "documents")
     return language_model.score(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+#: Rules for page addresses: host, path, verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its host and path, the rule that holds for them, and whether the page is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def recurring_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that it shares with earlier ones, and how many were dropped."""
+    return line_templates.without_recurring_lines(_table(spark, folder, "documents").select("doc_id", "text"), dropped="n_dropped")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licences whose texts or notices it is or holds."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
