@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontaminate, language_model, licenses, line_templates, packing, quality, simhash, token_output, url_filter
+from feira.llm import decontaminate, language_model, licenses, line_templates, packing, quality, repeats, simhash, token_output, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def recurring_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the licences whose texts or notices it is or holds."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it repeats earlier passages of 100 bytes, and the digest of what is left."""
+    return repeats.without_repeats(_table(spark, folder, "documents")).drop("kept")

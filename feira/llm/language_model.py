@@ -8,8 +8,6 @@ hashes; a pair's key joins both numbers, so pairs never collide.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -17,11 +15,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
+from feira.llm.mapped import from_planes, map_array, planes, write_array
 from feira.llm.texts import LOWER, NOT_SPACE, Words, map_texts, slices, text_bytes
 from feira.plans.workspace import work_dir
 
@@ -29,34 +27,6 @@ END = np.uint64(0x5851F42D4C957F2D)
 MERGE_KEYS = 4 << 20
 
 
-def _store(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri.removeprefix("file:"))
-
-
-def write_array(uri: str, values: np.ndarray) -> None:
-    """Write a file at once: a task that runs again replaces it by the same bytes."""
-    store, path = _store(uri)
-    store.create_dir(os.path.dirname(path))
-    own = f"{path}.{uuid.uuid4().hex}"
-    with store.open_output_stream(own) as out:
-        out.write(values.tobytes())
-    store.move(own, path)
-
-
-def map_array(uri: str, dtype: str) -> np.ndarray:
-    """Map a file into memory; from a store that can't be mapped, by way of a temporary file that has no name."""
-    store, path = _store(uri)
-    if not store.get_file_info(path).size:
-        return np.zeros(0, dtype)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, dtype, "r")
-    with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as source:
-        while chunk := source.read(1 << 24):
-            copy.write(chunk)
-        copy.flush()
-        return np.memmap(copy, dtype, "r")
-
-
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, and the sum of each one's counts."""
     if not len(keys):
@@ -67,16 +37,6 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Bytes by significance, so that the leading bytes of sorted numbers compress to nothing."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-
-
-def _from_planes(data: bytes, dtype: type) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
-
-
 PARTS = "shard int, keys binary, counts binary"
 
 
@@ -85,7 +45,7 @@ def _parts(keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> Iterator[p
     edges = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
     for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
         if a < b:
-            row = [pa.array([shard], pa.int32()), pa.array([_planes(keys[a:b])], pa.binary()), pa.array([_planes(counts[a:b].astype(np.int64))], pa.binary())]
+            row = [pa.array([shard], pa.int32()), pa.array([planes(keys[a:b])], pa.binary()), pa.array([planes(counts[a:b].astype(np.int64))], pa.binary())]
             yield pa.RecordBatch.from_arrays(row, ["shard", "keys", "counts"])
 
 
@@ -93,7 +53,7 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
     for k, (a, b) in enumerate(zip(table["keys"], table["counts"], strict=True)):
-        waiting.append((_from_planes(a.as_py(), np.uint64), _from_planes(b.as_py(), np.int64)))
+        waiting.append((from_planes(a.as_py(), np.uint64), from_planes(b.as_py(), np.int64)))
         if k == table.num_rows - 1 or sum(len(x) for x, _ in waiting) > MERGE_KEYS:
             keys, counts = summed(np.concatenate([keys, *(x for x, _ in waiting)]), np.concatenate([counts, *(y for _, y in waiting)]))
             waiting = []
