@@ -63,7 +63,7 @@ def canonical_lines(text: Column) -> Column:
     own = F.regexp_replace(own, r"(?m)^ ?(?:©|copyright (?:©|c |[0-9])|all rights reserved)[^\n]*", "")
     for spelling, form in EQUIVALENT:
         own = F.regexp_replace(own, spelling, form)
-    return F.filter(F.transform(F.split(own, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(own, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digests(texts: DataFrame, text: str, *columns: Column) -> DataFrame:

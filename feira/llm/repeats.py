@@ -224,7 +224,8 @@ def _collect(docs: DataFrame, columns_of: Callable, keys: int, table: FirstPlace
             alike = np.ones(max(len(first) - 1, 0), bool)
             for c in columns[: keys - 1]:
                 alike &= c[first][1:] == c[first][:-1]
-            table.write(shard, "disputed", np.sort(own[first[np.append(alike, False) | np.append(False, alike)]]))
+            neighbour = (np.append(alike, False) | np.append(False, alike))[: len(first)]
+            table.write(shard, "disputed", np.sort(own[first[neighbour]]))
         return pa.table({"n": [len(own)]})
 
     nothing = F.array(*(F.lit(b"") for _ in range(keys + 2)))
