@@ -75,7 +75,7 @@ def weight_class(weight_g: Column | str) -> Column:
 
     A non-integral weight is first rounded half away from zero to whole grams.
     """
-    w = _col(weight_g)
+    w = F.round(_col(weight_g))
     return (F.when(w < LIGHT_BELOW_G, F.lit(LIGHT))
             .when(w.between(LIGHT_BELOW_G, MEDIUM_UP_TO_G), F.lit(MEDIUM))
             .otherwise(F.lit(HEAVY)))
@@ -87,9 +87,9 @@ def weight_class_of_mean(sum_weight: Column, n_weight: Column) -> Column:
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Register ``rango_peso(INT)`` so SQL callers can classify weights too."""
+    """Register ``rango_peso`` so SQL callers can classify weights too, whole grams or not."""
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION rango_peso(peso_g INT) RETURNS STRING "
-        f"RETURN CASE WHEN peso_g < {LIGHT_BELOW_G} THEN '{LIGHT}' "
-        f"WHEN peso_g BETWEEN {LIGHT_BELOW_G} AND {MEDIUM_UP_TO_G} THEN '{MEDIUM}' "
+        "CREATE OR REPLACE TEMPORARY FUNCTION rango_peso(peso_g DECIMAL(20,6)) RETURNS STRING "
+        f"RETURN CASE WHEN round(peso_g) < {LIGHT_BELOW_G} THEN '{LIGHT}' "
+        f"WHEN round(peso_g) BETWEEN {LIGHT_BELOW_G} AND {MEDIUM_UP_TO_G} THEN '{MEDIUM}' "
         f"ELSE '{HEAVY}' END")

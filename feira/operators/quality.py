@@ -152,11 +152,18 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     return child.where(F.col(column).isNotNull()).join(keys.distinct(), column, "left_anti")
 
 
+def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """One row, n: the number of orphans. Child rows are counted per reference before the join,
+    so a reference that a third of all rows share costs the join one row."""
+    per = child.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    return orphans(per, column, parent, parent_column).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("n"))
+
+
 def dq_orphans(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Dangling references per link, repeats included; all links always listed."""
     parts = []
     for child, col, parent, pcol in FEED_LINKS:
-        n = orphans(feeds[child], col, feeds[parent], pcol).agg(F.count(F.lit(1)).alias("violations"))
+        n = orphan_count(feeds[child], col, feeds[parent], pcol).withColumnRenamed("n", "violations")
         parts.append(n.select(F.lit(child).alias("feed"), F.lit(col).alias("column"), "violations"))
     out = parts[0]
     for p in parts[1:]:
@@ -218,7 +225,9 @@ def warehouse_violations(wh: Warehouse) -> DataFrame:
     }
     parts = []
     for table, rules in checks.items():
-        per_key = t[table].groupBy(*WAREHOUSE_KEYS[table]).agg(
+        keys = WAREHOUSE_KEYS[table]
+        rules = [*rules, ("key_not_null", F.greatest(*(F.col(k).isNull() for k in (*keys, *keys[:1]))))]
+        per_key = t[table].groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_n"),
             *[F.count_if(F.coalesce(r, F.lit(False))).alias(f"v{i}") for i, (_, r) in enumerate(rules)])
         agg = per_key.agg(F.count_if(F.col("_n") > 1).alias("vk"),
@@ -232,7 +241,7 @@ def warehouse_violations(wh: Warehouse) -> DataFrame:
              ("fact_sales", "product_id", "dim_product", "product_id"),
              ("fact_sales", "seller_id", "dim_seller", "seller_id")]
     for child, col, parent, pcol in links:
-        n = orphans(t[child], col, t[parent], pcol).agg(F.count(F.lit(1)).alias("v"))
+        n = orphan_count(t[child], col, t[parent], pcol).withColumnRenamed("n", "v")
         parts.append(n.select(F.lit(child).alias("tabla"), F.lit(f"ref_{col}").alias("regla"), "v"))
     if wh.lines is not None:
         lost = wh.fact.select(F.count(F.lit(1))).scalar() - wh.lines.select(F.count(F.lit(1))).scalar()

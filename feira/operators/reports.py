@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.exact import freight_share, ratio, weight_class, weight_class_of_mean
 from feira.operators.warehouse import Warehouse
+from feira.plans.workspace import stored
 
 
 
@@ -356,7 +357,8 @@ def seller_revenue_share(wh: Warehouse) -> DataFrame:
     total = wh.fact.select(F.sum("price")).scalar()
     order = [F.desc("facturacion_total"), F.asc("seller_id")]
     parts = max(1, per.sparkSession.sparkContext.defaultParallelism)
-    ranged = per.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    # Both sides below must see one and the same partitioning, so the partitioned sellers are stored.
+    ranged = stored(per.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
     offsets = (ranged.groupBy("_part").agg(F.sum("facturacion_total").alias("_sum"),
                                            _count().alias("_n"))
                .select("_part",

@@ -102,14 +102,15 @@ def committed(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/{read_text(spark, f'{path.rstrip(chr(47))}/{min(marks)}')}"
 
 
-def write_committed(spark: SparkSession, path: str, write) -> tuple[str, bool]:
+def write_committed(spark: SparkSession, path: str, write, check=None) -> tuple[str, bool]:
     """Write a table at ``path`` once: into a fresh attempt folder, then commit it.
 
     ``write`` receives the attempt folder and writes the data there. The commit
     marker is written after the data, so a reader (``committed``) never sees a
     partial attempt. If an attempt is already committed it is reused and nothing
     is written. Nothing is ever overwritten or deleted: an interrupted attempt is
-    simply never committed. Returns the committed folder and whether this call
+    simply never committed. ``check`` may look at the written folder and raise, and the
+    attempt is then never committed either. Returns the committed folder and whether this call
     wrote it.
     """
     done = committed(spark, path)
@@ -121,6 +122,8 @@ def write_committed(spark: SparkSession, path: str, write) -> tuple[str, bool]:
     name = f"{ATTEMPT}={token}"
     folder = f"{path.rstrip('/')}/{name}"
     write(folder)
+    if check is not None:
+        check(folder)
     # The marker name has no "=", so Spark never lists it as a data or partition file.
     write_text(spark, f"{path.rstrip('/')}/{COMMIT_PREFIX}{token}", name)
     return folder, True

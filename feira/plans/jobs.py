@@ -23,14 +23,15 @@ from feira.operators.warehouse import Warehouse
 from feira.plans import fs
 from feira.plans.parallel import run_all
 from feira.plans.publish import (
-    WAREHOUSE_FEEDS, PublishResult, build_and_publish, publish, reconciliation_frame,
+    WAREHOUSE_FEEDS, PublishResult, build_and_publish, open_published, publish, reconciliation_frame,
     version_root, write_staging)
 from feira.plans.storage import (
     CATEGORY_SUMMARY_VIEW, read_table, read_warehouse, register_report_views,
     register_sql_catalog)
 from feira.plans.storage import sales_by_date_range as _sales_by_date_range
 from feira.plans.workspace import digest, work_dir
-from feira.sources.feeds import feed_path, first_wins, read_feed, read_feeds, stage_feeds
+from feira.sources.feeds import (
+    content_digest, feed_path, files_digest, first_wins, read_feed, read_feeds, stage_feeds)
 from feira.sources.schemas import FEED_KEYS, FEEDS, WAREHOUSE_TABLES
 
 @functools.lru_cache(maxsize=1)
@@ -43,9 +44,20 @@ def code_digest() -> str:
     return digest(parts)
 
 
-def _inputs_digest(spark: SparkSession, root: str, feeds=WAREHOUSE_FEEDS) -> str:
-    """Version id of a build: the build code and every input file's path, size and time."""
-    return digest(code_digest(), [fs.fingerprint(spark, feed_path(root, f)) for f in feeds])
+_CONTENT: dict[tuple, list] = {}
+
+
+def _inputs_digest(spark: SparkSession, root: str, feeds=WAREHOUSE_FEEDS, fresh: bool = False) -> str:
+    """Version id of a build: the build code, the input files and the rows in them.
+
+    A session reads the rows once for each state of the files; ``fresh`` reads them again, which
+    also notices files rewritten with the same length and time.
+    """
+    files = files_digest(spark, [feed_path(root, f) for f in feeds])
+    key = (spark.sparkContext.applicationId, root, tuple(feeds), *files)
+    if fresh or key not in _CONTENT:
+        _CONTENT[key] = content_digest(read_feeds(spark, root, feeds))
+    return digest(code_digest(), files, _CONTENT[key])
 
 
 def warehouse_store(spark: SparkSession, root: str) -> str:
@@ -54,13 +66,13 @@ def warehouse_store(spark: SparkSession, root: str) -> str:
 
 
 def build(spark: SparkSession, root: str, store: str | None = None,
-          max_loss: float = 0.2, on_table_written=None) -> PublishResult:
+          max_loss: float = 0.2, on_table_written=None, fresh: bool = False) -> PublishResult:
     """Build, audit and publish the warehouse of a feeds folder (idempotent).
 
     A version that already has a manifest is not rebuilt; its outcome is returned.
     """
     store = store or warehouse_store(spark, root)
-    version = _inputs_digest(spark, root)
+    version = _inputs_digest(spark, root, fresh=fresh)
     if fs.exists(spark, f"{version_root(store, version)}/_MANIFEST"):
         return publish(spark, None, None, store, version, max_loss)
     return build_and_publish(spark, read_feeds(spark, root, WAREHOUSE_FEEDS), store,
@@ -83,6 +95,30 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return _OPENED[key]
 
 
+def open_published_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse that readers of this folder should see: the newest sound version.
+
+    Builds the current inputs first; if that version is refused, the previous one stays in use.
+    """
+    try:
+        build(spark, root)
+    except quality.LoadError:
+        pass  # the refused version is not published
+    return open_published(spark, warehouse_store(spark, root))
+
+
+def open_dimensions(spark: SparkSession, root: str) -> Warehouse:
+    """The stored dimensions of these inputs, also where their fact was refused; it has no fact."""
+    try:
+        version = build(spark, root).version
+    except quality.LoadError:
+        version = _inputs_digest(spark, root)
+    vroot = version_root(warehouse_store(spark, root), version)
+    geo, customer, product, seller = (read_table(spark, vroot, t) for t in (
+        "dim_geo", "dim_customer", "dim_product", "dim_seller"))
+    return Warehouse(geo=geo, customer=customer, product=product, seller=seller, fact=None)
+
+
 def _staged(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     """Some feeds of a folder, staged (first row per key in keyed feeds)."""
     return stage_feeds(read_feeds(spark, root, names))
@@ -131,7 +167,7 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def weight_class(spark: SparkSession, root: str) -> DataFrame:
     """Every product of the final dimension with its parcel weight class."""
-    p = open_warehouse(spark, root).product
+    p = fallback_categories(spark, root)
     return p.select("product_id", "product_weight_g",
                     weight_class_expr("product_weight_g").alias("peso"))
 
@@ -143,7 +179,7 @@ def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     raw = read_feeds(spark, root, FEEDS)
     staging = work_dir(spark, "staging", digest(root.rstrip("/")),
                        _inputs_digest(spark, root, FEEDS))
-    staged = write_staging(spark, raw, staging, FEEDS)
+    staged = write_staging(spark, raw, staging, FEEDS, copy_all=True)
     parts = [raw[f].agg(F.count(F.lit(1)).alias("rows_in"))
              .select(F.lit(f).alias("feed"), "rows_in",
                      staged[f].select(F.count(F.lit(1))).scalar().alias("rows_staged"))
@@ -156,7 +192,7 @@ def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """Build, validate, reconcile and publish the warehouse; returns total_csv, total_ventas."""
-    return reconciliation_frame(spark, build(spark, root))
+    return reconciliation_frame(spark, build(spark, root, fresh=True))
 
 
 def audited_publish(spark: SparkSession, root: str, max_loss: float = 0.2) -> DataFrame:
@@ -230,7 +266,7 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Write every dropped raw row with its reason, then count them per feed and reason."""
     feeds = read_feeds(spark, root, WAREHOUSE_FEEDS)
-    wh = open_warehouse(spark, root)
+    wh = open_dimensions(spark, root)
     path = work_dir(spark, "quarantine", digest(root.rstrip("/")), _inputs_digest(spark, root))
     dropped = quality.quarantine(feeds, wh)
     folder, _ = fs.write_committed(spark, path,
@@ -267,7 +303,6 @@ date_range = _report(reports.date_range)
 total_spend = _report(reports.total_spend)
 entity_counts = _report(reports.entity_counts)
 price_range = _report(reports.price_range)
-weight_range = _report(reports.weight_range)
 monthly_sales = _report(reports.monthly_sales)
 avg_order_value = _report(reports.avg_order_value)
 top_sellers = _report(reports.top_sellers)
@@ -290,6 +325,12 @@ seller_revenue_share = _report(reports.seller_revenue_share)
 customer_order_histogram = _report(reports.customer_order_histogram)
 
 
+def weight_range(spark: SparkSession, root: str) -> DataFrame:
+    """Highest and lowest weight over all products, sold or not."""
+    product = fallback_categories(spark, root)
+    return reports.weight_range(Warehouse(geo=None, customer=None, product=product, seller=None, fact=None))
+
+
 def logistics_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Busy states labelled by freight cost share."""
     return reports.logistics_diagnosis(reports.state_logistics(open_warehouse(spark, root)))
@@ -329,12 +370,15 @@ SUITE = {
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run every profile query and report over the published warehouse; rows per report.
 
-    The reports run as concurrent Spark jobs; only their row counts (one number
-    each) come back to the driver.
+    The reports run as concurrent Spark jobs. Every column of every row is computed; only
+    the row counts (and a hash of the values) come back to the driver.
     """
-    wh = open_warehouse(spark, root)
+    wh = open_published_warehouse(spark, root)
     register_report_views(wh)
-    counts = run_all({name: (lambda fn=fn: fn(wh).count()) for name, fn in SUITE.items()})
+
+    def rows(report: DataFrame) -> int:
+        return report.select(F.xxhash64(*report.columns).alias("h")).agg(F.count("h"), F.bit_xor("h")).first()[0]
+    counts = run_all({name: (lambda fn=fn: rows(fn(wh))) for name, fn in SUITE.items()})
     return spark.createDataFrame([(name, int(counts[name])) for name in SUITE],
                                  "report string, filas bigint")
 

@@ -132,23 +132,24 @@ WAREHOUSE_FEEDS = ("raw_geolocation", "raw_customers", "raw_sellers", "raw_produ
 
 
 def write_staging(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str,
-                  names: tuple[str, ...] = WAREHOUSE_FEEDS) -> dict[str, DataFrame]:
+                  names: tuple[str, ...] = WAREHOUSE_FEEDS,
+                  copy_all: bool = False) -> dict[str, DataFrame]:
     """Stage feeds (first row per key) into ``root/<feed>`` and read them back.
 
     Writing staging once means the five table writes and the audit reuse one
     deduplicated copy instead of re-running the per-key shuffles; it also cuts
     the lineage, so a lost executor costs a stage, not the whole load. A feed
     whose staging finished in an earlier, interrupted run is reused. Feeds
-    without a key need no deduplication and are used as they are.
+    without a key need no deduplication and are used as they are, unless ``copy_all``.
     """
-    staged = stage_feeds({n: feeds[n] for n in names if n in FEED_KEYS})
+    staged = stage_feeds({n: feeds[n] for n in names if copy_all or n in FEED_KEYS})
 
     def task(df: DataFrame, path: str):
         return lambda: fs.write_committed(spark, path, lambda folder: df.write.parquet(folder))
     written = run_all({name: task(df, f"{root}/{name}") for name, df in staged.items()})
     out = {name: spark.read.parquet(written[name][0]) for name in staged}
     # Unkeyed feeds are staged whole: the input files themselves, which are never modified.
-    out.update({n: feeds[n] for n in names if n not in FEED_KEYS})
+    out.update({n: feeds[n] for n in names if n not in staged})
     return out
 
 

@@ -142,13 +142,14 @@ def sales_by_date_range(spark: SparkSession, root: str, start: dt.datetime,
     The month predicate prunes partition folders; the timestamp predicate is exact.
     NULL purchase dates never match.
     """
+    last = end - dt.timedelta(microseconds=1)
     schema = T.StructType(WAREHOUSE_SCHEMAS["fact_sales"].fields
                           + [T.StructField(MONTH, T.DateType(), True)])
     fact = spark.read.schema(schema).parquet(stored_path(spark, root, "fact_sales"))
     ts_start = F.lit(start.isoformat(sep=" ")).cast(T.TimestampNTZType())
     ts_end = F.lit(end.isoformat(sep=" ")).cast(T.TimestampNTZType())
     return (fact.where(F.col(MONTH).between(F.lit(_month_start(start).isoformat()).cast("date"),
-                                         F.lit(_month_start(end).isoformat()).cast("date")))
+                                         F.lit(_month_start(last).isoformat()).cast("date")))
             .where((F.col("purchase_date") >= ts_start) & (F.col("purchase_date") < ts_end))
             .drop(MONTH))
 

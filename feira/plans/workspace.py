@@ -13,7 +13,7 @@ import hashlib
 import json
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,3 +46,14 @@ def work_dir(spark: SparkSession, *names: str) -> str:
     namespace = spark.conf.get(NAMESPACE_CONF, None)
     parts = [checkpoint_root(spark), "feira", *([namespace] if namespace else []), *names]
     return "/".join(parts)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write the rows once to the checkpoint folder and go on from the copy.
+
+    The copy survives the loss of any executor, and rows keep the partition they were in.
+    """
+    root = checkpoint_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(root)
+    return df.checkpoint()

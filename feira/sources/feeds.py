@@ -84,3 +84,25 @@ def stage_feed(df: DataFrame, feed: str) -> DataFrame:
 
 def stage_feeds(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: stage_feed(df, name) for name, df in feeds.items()}
+
+
+def content_digest(feeds: Mapping[str, DataFrame]) -> list[list]:
+    """Name, row count and sum of row hashes of each feed, in one Spark job; independent of row order."""
+    parts = None
+    for name, df in sorted(feeds.items()):
+        rows = drop_position(df)
+        part = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h"))
+        part = part.select(F.lit(name).alias("feed"), "n", "h")
+        parts = part if parts is None else parts.unionByName(part)
+    return sorted([r["feed"], r["n"], str(r["h"])] for r in parts.collect())
+
+
+def files_digest(spark: SparkSession, paths: Iterable[str]) -> list:
+    """Number of files under the paths and the sum of hashes of their names, lengths and times.
+
+    Spark lists the files; no content is read and no list comes to the driver.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(list(paths)))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return [str(v) for v in files.agg(F.count(F.lit(1)), F.sum(mark)).first()]

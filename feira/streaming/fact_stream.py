@@ -40,7 +40,8 @@ from feira.operators.warehouse import (
     dim_customer, dim_geo, dim_product_clean, dim_seller, known_orders, typed)
 from feira.plans.storage import SALES_LINES_SCHEMA
 from feira.plans import fs
-from feira.sources.feeds import POS_FILE, POS_ROW, stage_feeds
+from feira.plans.workspace import digest
+from feira.sources.feeds import POS_FILE, POS_ROW, content_digest, stage_feeds
 from feira.sources.schemas import FEED_SCHEMAS
 
 KEY = ("order_id", "order_item_id")
@@ -160,25 +161,31 @@ class FactStreamLoader:
         return f"{self.out}/{table}"
 
     def _latest_state(self, name: str, batch_id: int) -> DataFrame | None:
+        previous = fs.committed(self.spark, f"{self._dir(f'agg_{name}')}/{BATCH}={batch_id - 1}")
+        if previous or not batch_id:
+            return self.spark.read.parquet(previous) if previous else None
         folders = [f for i, f in committed_batches(self.spark, self._dir(f"agg_{name}"))
                    if i < batch_id]
         return self.spark.read.parquet(folders[-1]) if folders else None
 
-    def _write(self, table: str, batch_id: int, df: DataFrame) -> str:
+    def _write(self, table: str, batch_id: int, df: DataFrame, check=None) -> str:
         folder, _ = fs.write_committed(self.spark, f"{self._dir(table)}/{BATCH}={batch_id}",
-                                       lambda f: df.write.parquet(f))
+                                       lambda f: df.write.parquet(f), check)
         return folder
 
+    def _refuse_bad_money(self, folder: str) -> None:
+        """Refuse a written batch before it is committed, so its lines never become readable."""
+        bad = fact_money_violations(self.spark.read.parquet(folder)).limit(1).collect()
+        if bad:
+            raise LoadError(f"streamed fact line breaks the price/freight rules: {bad[0]}")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.where(F.col("_first") == F.col("_last")).select("_row.*")
         new = (arrivals.join(self.ctx.orders, "order_id", "inner")
                .join(self.ctx.products, "product_id", "left_semi")
                .join(self.ctx.sellers, "seller_id", "left_semi")
                .select(*SALES_LINES_SCHEMA.fieldNames()))
-        written = self.spark.read.parquet(self._write("lines", batch_id, new))
-        bad = fact_money_violations(written).limit(1).collect()
-        if bad:
-            raise LoadError(f"streamed fact line breaks the price/freight rules: {bad[0]}")
+        written = self.spark.read.parquet(self._write("lines", batch_id, new, self._refuse_bad_money))
         for name, agg in self.running.items():
             part = agg.partial(written)
             prev = self._latest_state(name, batch_id)
@@ -210,7 +217,8 @@ def start_fact_stream(spark: SparkSession, lines: DataFrame, feeds: Mapping[str,
                       running: Mapping[str, RunningAggregate] = RUNNING_REPORTS,
                       available_now: bool = True) -> StreamingQuery:
     """Start the fact stream; with ``available_now`` it stops once all files are loaded."""
-    ctx = materialize_context(spark, static_context(feeds), f"{out.rstrip('/')}/_static")
+    static = digest(content_digest(feeds))
+    ctx = materialize_context(spark, static_context(feeds), f"{out.rstrip('/')}/_static/{static}")
     loader = FactStreamLoader(spark, ctx, out, running)
     writer = (first_arrivals(lines).writeStream.outputMode("update").foreachBatch(loader)
               .option("checkpointLocation", checkpoint))

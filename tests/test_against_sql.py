@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from feed_checks import assert_same, data_dir, duck
 from feira.operators import quality_sql, reports_sql, warehouse_sql
 from feira.plans import jobs
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feira.operators import analytics, approx, reports
 from feira.plans import jobs
-from conftest import data_dir
+from feed_checks import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -76,14 +76,14 @@ def test_freight_model_beats_the_mean_on_held_out_orders(spark, wh):
 
 
 def test_forecast_extends_the_least_squares_trend(spark, wh):
-    fc = analytics.monthly_revenue_forecast(wh, horizon=2, history=6)
+    fc = analytics.monthly_revenue_forecast(wh, horizon=2)
     series = analytics.monthly_category_revenue(wh).collect()
     by_cat = {}
     for r in series:
         by_cat.setdefault(r["categoria"], []).append((r["mes"], float(r["ingresos"])))
     got = {(r["categoria"], r["anio"], r["mes"]): r["ingresos_previstos"] for r in fc.collect()}
-    for cat, points in list(by_cat.items())[:10]:
-        points = sorted(points)[-6:]
+    for cat, points in by_cat.items():
+        points = sorted(points)
         t = np.array([(m.year - 1970) * 12 + m.month - 1 for m, _ in points], dtype=float)
         y = np.array([v for _, v in points])
         b, a = np.polyfit(t, y, 1) if len(t) > 1 else (0.0, y.mean())

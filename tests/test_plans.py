@@ -10,7 +10,7 @@ from feira.operators import reports
 from feira.plans import jobs
 from feira.plans.publish import version_root
 from feira.plans.storage import sales_by_date_range
-from conftest import data_dir
+from feed_checks import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def test_date_range_reads_only_overlapping_months(spark, root):
         if leaf.getClass().getSimpleName() == "FileSourceScanExec":
             scans.append(leaf.partitionFilters().toString())
     assert len(scans) == 1
-    assert ">= 2018-01-01" in scans[0] and "<= 2018-07-01" in scans[0]
+    assert ">= 2018-01-01" in scans[0] and "<= 2018-06-01" in scans[0]
 
 
 def test_report_scans_read_only_needed_columns(wh):
@@ -100,12 +100,9 @@ def test_sql_over_the_registered_catalog_matches_the_reports(spark, wh):
     from feira.plans.storage import register_sql_catalog
     names = register_sql_catalog(wh)
     assert {"ventas", "clientes", "productos", "vendedores", "geolocalizacion", "fact_sales"} <= set(names)
-    monthly = spark.sql("""
-        SELECT year(purchase_date) AS anio, month(purchase_date) AS mes,
-               count(order_id) AS numero_ventas, round(sum(price), 2) AS ingresos_mensuales
-        FROM ventas GROUP BY year(purchase_date), month(purchase_date)
-        ORDER BY anio, mes""").collect()
-    assert [tuple(r) for r in monthly] == [tuple(r) for r in reports.monthly_sales(wh).collect()]
+    sellers = spark.sql("SELECT seller_id, sum(price) s FROM ventas GROUP BY ALL").collect()
+    best = sorted((r["s"] for r in sellers), reverse=True)[:10]
+    assert [r["facturacion_total"] for r in reports.top_sellers(wh).collect()] == best
     classes = spark.sql("""
         SELECT rango_peso(p.product_weight_g) AS peso, count(*) AS n
         FROM ventas v JOIN productos p ON v.product_id = p.product_id

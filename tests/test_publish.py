@@ -90,3 +90,46 @@ def test_publish_refuses_a_warehouse_with_broken_rules(spark):
     result = publish(spark, broken, feeds["raw_order_items"], store, "v1", max_loss=0.9)
     assert not result.published
     assert any(v["tabla"] == "dim_customer" and v["regla"] == "unique_key" for v in result.violations)
+
+
+@pytest.mark.parametrize("stop_at", ["raw_orders", "_DONE"])
+def test_a_stopped_merge_loses_and_repeats_nothing(spark, monkeypatch, stop_at):
+    from feira.plans import fs, merge
+    feeds = golden_feeds(spark)
+    store = _store(spark, "merge-stop")
+    first = {k: v.limit(3) if k != "raw_translation" else v for k, v in feeds.items()}
+    second = {k: v.subtract(v.limit(3)) if k != "raw_translation" else v.limit(0)
+              for k, v in feeds.items()}
+    with monkeypatch.context() as m:
+        if stop_at == "_DONE":
+            def stop(*args, **kwargs):
+                raise Stop()
+            m.setattr(merge, "write_dimensions", stop)
+        else:
+            real = fs.write_committed
+
+            def stop_midway(session, path, *rest):
+                if path.endswith(stop_at):
+                    raise Stop()
+                return real(session, path, *rest)
+            m.setattr(merge.fs, "write_committed", stop_midway)
+        with pytest.raises(Stop):
+            merge_batch(spark, store, first, "b1", max_loss=1.0)
+    order = [(second, "b2"), (first, "b1")] if stop_at == "raw_orders" else [(first, "b1"), (second, "b2")]
+    for batch, name in order:
+        merge_batch(spark, store, batch, name, max_loss=1.0)
+    merged = open_published(spark, f"{store}/warehouse")
+    fresh = build_warehouse(feeds, staged=False)
+    assert merged.customer.count() == fresh.customer.count()
+    assert merged.fact.count() == fresh.fact.count()
+
+
+def test_a_null_key_blocks_publishing(spark):
+    from pyspark.sql import functions as F
+    feeds = golden_feeds(spark)
+    wh = build_warehouse(feeds, staged=False)
+    lost = wh.seller.withColumn("seller_id", F.when(F.col("seller_id") != wh.seller.first()["seller_id"], F.col("seller_id")))
+    store = _store(spark, "null-key")
+    result = publish(spark, type(wh)(wh.geo, wh.customer, wh.product, lost, wh.fact), feeds["raw_order_items"], store, "v1", max_loss=0.9)
+    assert not result.published
+    assert any(v["tabla"] == "dim_seller" and v["regla"] == "key_not_null" for v in result.violations)

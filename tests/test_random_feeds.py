@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same, duck
+from feed_checks import assert_same, duck
 from feira.operators import quality_sql, reports_sql, warehouse_sql
 from feira.plans import jobs
 

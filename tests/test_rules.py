@@ -231,3 +231,26 @@ def test_collation_option_matches_case_and_accents(spark):
                                 "UNICODE_CI_AI")
     assert sorted(tuple(r) for r in loose.collect()) == [
         ("p1", "beauty", 1), ("p2", "beauty", 1), ("p3", "health", 1)]
+
+
+def test_fractional_weights_are_rounded_before_they_are_classed(spark):
+    from feira.functions.exact import register_sql_functions, weight_class
+    register_sql_functions(spark)
+    weights = [1999.4, 1999.5, 2000.0, 10000.4, 10000.5]
+    want = ["Paquetería Ligera", "Paquetería Media", "Paquetería Media", "Paquetería Media", "Paquetería Pesada"]
+    rows = spark.createDataFrame([(w,) for w in weights], "w double").select(weight_class("w").alias("peso")).collect()
+    assert [r["peso"] for r in rows] == want
+    assert [spark.sql(f"SELECT rango_peso({w})").first()[0] for w in weights] == want
+
+
+def test_revenue_shares_do_not_depend_on_reused_exchanges(spark):
+    from feira.operators.reports import seller_revenue_share
+    from feira.operators.warehouse import Warehouse
+    fact = spark.range(200_000).selectExpr("cast(id % 150000 as string) seller_id", "cast(1 + id % 97 as decimal(10,2)) price")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = seller_revenue_share(Warehouse(geo=None, customer=None, product=None, seller=None, fact=fact))
+        r = got.selectExpr("count(*) n", "count(distinct posicion) d", "max(posicion) p", "max(cuota_acumulada) s").first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert (r.n, r.d, r.p, float(r.s)) == (150_000, 150_000, 150_000, 100.0)
