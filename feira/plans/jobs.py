@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import hashlib
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.exact import weight_class as weight_class_expr
-from feira.operators import analytics, approx, quality, reports
+from feira.operators import analytics, approx, insights, quality, reports
 from feira.operators import warehouse as wops
 from feira.operators.warehouse import Warehouse
 from feira.plans import fs
@@ -30,6 +31,7 @@ from feira.plans.storage import (
     register_sql_catalog)
 from feira.plans.storage import sales_by_date_range as _sales_by_date_range
 from feira.plans.workspace import digest, work_dir
+from feira.sources.csv_feeds import read_feed_csv
 from feira.sources.feeds import (
     content_digest, feed_path, files_digest, first_wins, read_feed, read_feeds, stage_feeds)
 from feira.sources.schemas import FEED_KEYS, FEEDS, WAREHOUSE_TABLES
@@ -400,3 +402,61 @@ def freight_estimate_model(spark: SparkSession, root: str) -> DataFrame:
     """Train and score the freight model; product sizes come from the staged products feed."""
     products = _staged(spark, root, "raw_products")["raw_products"]
     return analytics.freight_model(open_warehouse(spark, root), products)
+
+
+# ---------------------------------------------------------------- payments, deliveries, loyalty
+
+cohort_retention = _report(insights.cohort_retention)
+seller_freight_outliers = _report(insights.seller_freight_outliers)
+loyalty_scores = _report(insights.loyalty_scores)
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What each order's lines cost beside what was paid for it, and whether that balances."""
+    return insights.payment_reconciliation(ingest_first_wins(spark, root), read_feed(spark, root, "raw_payments"))
+
+
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment type's share of a month's payments and value, with mean installments."""
+    orders = _staged(spark, root, "raw_orders")["raw_orders"]
+    return insights.payment_mix_by_month(read_feed(spark, root, "raw_payments"), orders)
+
+
+def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score and share of low scores per product category."""
+    return insights.review_score_by_category(open_warehouse(spark, root), read_feed(spark, root, "raw_reviews"))
+
+
+def delivery_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Mean days to delivery against the promised estimate, per buyer state."""
+    orders = _staged(spark, root, "raw_orders")["raw_orders"]
+    return insights.delivery_delay_by_state(orders, dim_customer(spark, root), dim_geo(spark, root))
+
+
+# ---------------------------------------------------------------- building from CSV exports
+
+def build_from_csv(spark: SparkSession, paths: Mapping[str, str], max_loss: float = 0.2) -> DataFrame:
+    """Build and publish the warehouse from the CSV files of the nine feeds, and return its sales.
+
+    ``paths`` gives the files of each feed. One row per fact line comes back, with the buyer's
+    person, both states, and the product's category and weight.
+    """
+    feeds = {name: read_feed_csv(spark, paths[name], name) for name in FEEDS}
+    store = work_dir(spark, "csv-warehouses", digest(dict(paths)))
+    version = digest(code_digest(), content_digest(feeds))
+    write_staging(spark, feeds, f"{store}/staging/{version}", ("raw_payments", "raw_reviews"), copy_all=True)
+    build_and_publish(spark, {n: feeds[n] for n in WAREHOUSE_FEEDS}, store, version, max_loss)
+    return sales_with_dimensions(open_published(spark, store))
+
+
+def sales_with_dimensions(wh: Warehouse) -> DataFrame:
+    """Fact lines with customer_unique_id, estado_comprador, estado_vendedor, categoria and product_weight_g."""
+    def state(df: DataFrame, key: str, zip_column: str, name: str) -> DataFrame:
+        return df.join(wh.geo, F.col(zip_column) == F.col("zip_code_prefix")).select(
+            key, *(["customer_unique_id"] if key == "customer_id" else []), F.col("state").alias(name))
+    buyers = state(wh.customer, "customer_id", "customer_zip_code_prefix", "estado_comprador")
+    sellers = state(wh.seller, "seller_id", "seller_zip_code_prefix", "estado_vendedor")
+    products = wh.product.select("product_id", F.col("product_category_name").alias("categoria"), "product_weight_g")
+    joined = wh.fact.join(buyers, "customer_id").join(sellers, "seller_id").join(products, "product_id")
+    return joined.select(*wh.fact.columns, "customer_unique_id", "estado_comprador", "estado_vendedor",
+                         "categoria", "product_weight_g")
