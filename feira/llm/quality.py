@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructField
 
-from feira.llm.texts import ALPHANUMERIC, LOWER, NOT_SPACE, Words, byte_class, free_name, map_texts, mix, span_hashes, sums_by_text, text_bytes
+from feira.llm.texts import ALPHANUMERIC, LOWER, NOT_SPACE, Words, byte_class, free_name, map_texts, mix, sums_by_text, text_bytes
 
 #: Labelled documents to learn from, at most this many of each combination of labels.
 ROWS_PER_CLASS = 1500
