@@ -24,7 +24,7 @@ from feira.llm.texts import LOWER, NOT_SPACE, Words, map_texts, slices, text_byt
 from feira.plans.workspace import work_dir
 
 END = np.uint64(0x5851F42D4C957F2D)
-MERGE_KEYS = 4 << 20
+HELD_KEYS = 2 << 20
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,25 +54,28 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
     for k, (a, b) in enumerate(zip(table["keys"], table["counts"], strict=True)):
         waiting.append((from_planes(a.as_py(), np.uint64), from_planes(b.as_py(), np.int64)))
-        if k == table.num_rows - 1 or sum(len(x) for x, _ in waiting) > MERGE_KEYS:
+        if k == table.num_rows - 1 or sum(len(x) for x, _ in waiting) > HELD_KEYS:
             keys, counts = summed(np.concatenate([keys, *(x for x, _ in waiting)]), np.concatenate([counts, *(y for _, y in waiting)]))
             waiting = []
     return keys, counts
 
 
 def count_keys(docs: DataFrame, keys_of: Callable[[Words], np.ndarray], cuts: np.ndarray) -> DataFrame:
-    """Count 64-bit keys of the texts; each task sums its own and sends one row to each shard."""
+    """Count 64-bit keys of the texts; tasks sum about two million at a time and send each shard a row."""
+
+    def parts(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys = np.concatenate(waiting)
+        return _parts(*np.unique(keys, return_counts=True), cuts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+        waiting: list[np.ndarray] = []
         for part in (p for batch in batches for p in slices(batch, "text")):
             waiting.append(keys_of(lower_words(part.column("text"))))
-            if sum(map(len, waiting)) > MERGE_KEYS:
-                new = np.concatenate(waiting)
-                keys, counts = summed(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+            if sum(map(len, waiting)) > HELD_KEYS:
+                yield from parts(waiting)
                 waiting = []
-        new = np.concatenate([keys[:0], *waiting])
-        yield from _parts(*summed(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)])), cuts)
+        if waiting:
+            yield from parts(waiting)
 
     return docs.select("text").mapInArrow(run, PARTS)
 
