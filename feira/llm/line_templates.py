@@ -17,6 +17,17 @@ from feira.plans.workspace import stored
 LEADING = 3
 MIN_DOCUMENTS = 5
 SIMILARITY = 0.8
+#: Tasks that share the lines of one leaf, so that a line in a third of all documents holds nothing up.
+SHARES = 32
+#: Size of the table of marks that keeps most lines without a shared leaf from being shuffled.
+SLOTS = 1 << 18
+
+
+def _of_leaves(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Join lines with what is known of their leaf; the lines of one leaf are spread over several tasks."""
+    own = F.pmod(F.xxhash64("doc_id", "line"), F.lit(SHARES)).cast("int")
+    spread = leaves.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return lines.withColumn("share", own).join(spread, ["leaf", "share"]).drop("share")
 
 
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -30,16 +41,21 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .withColumn("leaf", F.xxhash64(F.size("tokens"), "leading"))
         .select("doc_id", "text_hash", "line", "leaf", "tokens")
     )
-    shared = lines.select("leaf", "doc_id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    filed = stored(lines.join(shared, "leaf").withColumn("tokens", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), "<*>").otherwise(t))))
+    shared = stored(lines.select("leaf", "doc_id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
+    slot = F.pmod("leaf", F.lit(SLOTS)).cast("int")
+    marks = bytearray(SLOTS)
+    for r in shared.select(slot).distinct().collect():
+        marks[r[0]] = 1
+    likely = lines.where(F.substring(F.lit(bytes(marks)), slot + 1, F.lit(1)) == F.lit(b"\x01"))
+    filed = stored(_of_leaves(likely, shared).withColumn("tokens", F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), "<*>").otherwise(t))))
     tokens = filed.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
     common = tokens.groupBy("leaf", "at").agg(F.max_by("token", F.struct("count", "token")).alias("token"), F.max("count").alias("n"), F.sum("count").alias("all"))
     fixed = F.when(F.col("n") * 2 >= F.col("all"), F.col("token")).otherwise("")
     templates = common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", fixed.alias("token")))).getField("token").alias("template"))
     same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
-    following = filed.join(templates, "leaf").where(same >= SIMILARITY * F.size("tokens")).select("leaf", "doc_id", "text_hash", "line")
+    following = _of_leaves(filed, templates).where(same >= SIMILARITY * F.size("tokens")).select("leaf", "doc_id", "text_hash", "line")
     recurring = following.select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= min_documents)
-    return following.join(recurring, "leaf").where("doc_id <> first").select("doc_id", "text_hash", "line")
+    return _of_leaves(following, recurring).where("doc_id <> first").select("doc_id", "text_hash", "line")
 
 
 def without_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dropped: str | None = None, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
