@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.exact import freight_share, ratio
+from feira.operators.reports import demand_centroid, lines_with_state
 from feira.operators.warehouse import Warehouse
 from feira.plans.workspace import stored
 from feira.sources.feeds import drop_position
@@ -161,3 +162,55 @@ def loyalty_scores(wh: Warehouse) -> DataFrame:
         out = out.join(ranks, F.col(column).eqNullSafe(F.col("value"))).withColumn(
             score, (F.lit(1) + F.expr(f"5 * below div {max(n, 1)}")).cast("int")).drop("value", "below")
     return out
+
+
+def seller_scorecard(wh: Warehouse, lines: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Sales, late shipping, cancelled orders and review scores of every seller with sales.
+
+    ``lines`` and ``orders`` hold one raw row per order line and per order. A review counts once for
+    each seller in its order.
+    """
+    scores = (drop_position(reviews).distinct().groupBy("order_id")
+              .agg(F.count("review_score").alias("reviews"), F.sum("review_score").alias("score")))
+    limits = lines.select("order_id", "order_item_id", "shipping_limit_date")
+    known = orders.select("order_id", "order_status", "order_delivered_carrier_date")
+    shipped = (wh.fact.select("seller_id", "order_id", "order_item_id", "price")
+               .join(limits, ["order_id", "order_item_id"]).join(known, "order_id"))
+    sent = F.col("order_delivered_carrier_date")
+    per_order = shipped.groupBy("seller_id", "order_id").agg(
+        F.sum("price").alias("sp"), F.count(sent).alias("sent"),
+        F.count_if(sent > F.col("shipping_limit_date")).alias("late"),
+        F.max((F.col("order_status") == "canceled").cast("int")).alias("canceled"))
+    per = per_order.join(scores, "order_id", "left").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("pedidos"), F.sum("sp").cast(MONEY).alias("facturacion_total"),
+        *(F.sum(c).alias(c) for c in ("sent", "late", "canceled", "score")),
+        F.coalesce(F.sum("reviews"), F.lit(0)).alias("resenas"))
+    return per.select(
+        "seller_id", "pedidos", "facturacion_total", _percent(F.col("late"), F.col("sent")).alias("porcentaje_tarde"),
+        _percent(F.col("canceled"), F.col("pedidos")).alias("porcentaje_cancelado"), "resenas",
+        ratio("score", "resenas", 2).alias("puntuacion_media"))
+
+
+EARTH_KM = 6371
+
+
+def distance_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
+    """Great-circle distance on a sphere, by the haversine formula."""
+    a, b = F.radians(lat_a.cast("double")), F.radians(lat_b.cast("double"))
+    turn = F.radians(lng_b.cast("double")) - F.radians(lng_a.cast("double"))
+    h = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(turn / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def warehouse_site_distances(wh: Warehouse) -> DataFrame:
+    """Mean distance from sellers to buyers now, and from each busy state's demand centre to its buyers."""
+    routes = lines_with_state(wh).groupBy("state", "lat", "lng", "seller_id").agg(F.count(F.lit(1)).alias("n"))
+    sellers = wh.seller.join(wh.geo, F.col("seller_zip_code_prefix") == F.col("zip_code_prefix")).select(
+        "seller_id", F.col("lat").alias("from_lat"), F.col("lng").alias("from_lng"))
+    centres = demand_centroid(wh).drop("volumen_ventas")
+    here = (F.col("lat"), F.col("lng"))
+    now = distance_km(F.col("from_lat"), F.col("from_lng"), *here)
+    then = distance_km(F.col("latitud_centro_demanda"), F.col("longitud_centro_demanda"), *here)
+    return routes.join(sellers, "seller_id").join(centres, "state").groupBy("state").agg(
+        F.sum("n").alias("volumen_ventas"), (F.sum(now * F.col("n")) / F.sum("n")).alias("km_actual"),
+        (F.sum(then * F.col("n")) / F.sum("n")).alias("km_centro"))

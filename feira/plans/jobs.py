@@ -410,6 +410,15 @@ cohort_retention = _report(insights.cohort_retention)
 seller_freight_outliers = _report(insights.seller_freight_outliers)
 loyalty_scores = _report(insights.loyalty_scores)
 
+warehouse_site_distances = _report(insights.warehouse_site_distances)
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, late shipping, cancelled orders and review scores of every seller with sales."""
+    staged = _staged(spark, root, "raw_order_items", "raw_orders")
+    return insights.seller_scorecard(open_warehouse(spark, root), staged["raw_order_items"],
+                                     staged["raw_orders"], read_feed(spark, root, "raw_reviews"))
+
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """What each order's lines cost beside what was paid for it, and whether that balances."""

@@ -82,3 +82,20 @@ def test_freight_outliers_are_far_above_their_state(wh):
 def test_loyalty_scores_compare_all_buyers(wh):
     assert rows(insights.loyalty_scores(wh)) == [
         ("p1", at(2018, 4, 30), 2, D(270), 2, 4, 4), ("p2", at(2019, 2, 1), 1, D(10), 4, 1, 2), ("p3", None, 1, D(5), 1, 1, 1)]
+
+
+def test_scorecard_of_sellers(spark, wh):
+    lines = spark.createDataFrame([("o1", 1, at(2018, 2, 2)), ("o1", 2, at(2018, 2, 1)), ("o2", 1, at(2018, 5, 1)), ("o3", 1, at(2019, 2, 2)), ("o4", 1, at(2019, 2, 2))],
+                                  "order_id string, order_item_id int, shipping_limit_date timestamp_ntz")
+    orders = spark.createDataFrame([("o1", "delivered", at(2018, 2, 1, 1)), ("o2", "canceled", None), ("o3", "Canceled", None), ("o4", "shipped", at(2019, 2, 2))],
+                                   "order_id string, order_status string, order_delivered_carrier_date timestamp_ntz")
+    reviews = spark.createDataFrame([("r1", "o1", 5), ("r1", "o1", 5), ("r2", "o2", 2), ("r3", "o3", None)], "review_id string, order_id string, review_score int")
+    assert rows(insights.seller_scorecard(wh, lines, orders, reviews)) == [
+        ("s1", 3, D(275), D("33.33"), D("33.33"), 2, D("3.50")), ("s2", 1, D(10), None, D(0), 0, None)]
+
+
+def test_distance_of_a_quarter_circle(spark):
+    from pyspark.sql import functions as F
+    points = [F.lit(v) for v in (0, 0, 0, 90)]
+    km = spark.range(1).select(insights.distance_km(*points), insights.distance_km(*points[:2], *points[:2])).first()
+    assert abs(km[0] - 6371 * 3.14159265 / 2) < 0.01 and km[1] == 0
