@@ -6,14 +6,15 @@ and decimals written plainly. Columns bind by position, not by header name.
 
 Every column is read as text with Spark's CSV reader and then cast to its declared
 type with ``try_cast``, so an unparsable value becomes NULL instead of failing the
-load. A quoted field may span lines; since such files cannot be split, multi-line
-parsing is on only for the reviews feed, whose free text carries line breaks.
-Limitation: a quoted field whose whole value is exactly ``\\N`` reads as NULL.
+load. A quoted field may span lines; since such files cannot be split, records are put
+together from lines only for the reviews feed, whose free text carries line breaks. There
+a quoted ``\\N`` is text. In the other feeds, whose quoted fields are ids and names, a field
+that is exactly ``\\N`` reads as NULL either way; pass ``multiline=True`` to tell them apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,29 @@ def text_schema(feed: str) -> T.StructType:
                          for f in FEED_SCHEMAS[feed].fields])
 
 
+# A quoted field, or an unquoted NULL mark that fills its field. Possessive, so long texts need no stack.
+QUOTED_OR_NULL = r'("(?:[^"]++|"")*+")|(?<![^,])\\N(?![^,])'
+EMPTY_TEXT = "\u0001"
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as text, without headers: columns record, file path and place.
+
+    A line belongs to the record before it while a quote is open. Each file is put together in one
+    task, as a file whose fields may hold line breaks can't be split.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select("value", F.col("_metadata.file_path").alias(POS_FILE), F.monotonically_increasing_id().alias("_line")))
+    before = Window.partitionBy(POS_FILE).orderBy("_line").rowsBetween(Window.unboundedPreceding, -1)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    starts = lines.withColumn("_starts", (F.coalesce(F.sum(quotes).over(before), F.lit(0)) % 2 == 0).cast("int"))
+    own = Window.partitionBy(POS_FILE).orderBy("_line").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = starts.withColumn(POS_ROW, F.sum("_starts").over(own) - 1)
+    parts = F.array_sort(F.collect_list(F.struct("_line", "value")))
+    return (numbered.groupBy(POS_FILE, POS_ROW).agg(F.array_join(parts["value"], "\n").alias("record"))
+            .where(F.col(POS_ROW) > 0))
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed: str,
                   multiline: bool | None = None) -> DataFrame:
     """Read one feed from CSV files at ``path`` with its declared, positional types.
@@ -37,15 +61,22 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str,
     row's place in the file.
     """
     multiline = feed in MULTILINE_FEEDS if multiline is None else multiline
-    raw = (spark.read.schema(text_schema(feed))
-           .option("header", True).option("enforceSchema", True)
-           .option("quote", '"').option("escape", '"')
-           .option("nullValue", NULL_MARK).option("emptyValue", "")
-           .option("multiLine", multiline).option("lineSep", "\n")
-           .option("mode", "PERMISSIVE")
-           .csv(path))
+    options = {"quote": '"', "escape": '"', "lineSep": "\n", "mode": "PERMISSIVE"}
+    if multiline:
+        text = text_schema(feed)
+        columns = ", ".join(f"{f.name} string" for f in text.fields)
+        blanked = F.regexp_replace("record", QUOTED_OR_NULL, "$1")
+        parsed = F.from_csv(blanked, columns, {**options, "nullValue": "", "emptyValue": EMPTY_TEXT})
+        raw = (read_records(spark, path).select(parsed.alias("_r"), POS_FILE, POS_ROW)
+               .select(*(F.when(F.col("_r")[f.name] == EMPTY_TEXT, "").otherwise(F.col("_r")[f.name]).alias(f.name)
+                         for f in text.fields), POS_FILE, POS_ROW))
+        place = [F.col(POS_FILE), F.col(POS_ROW)]
+    else:
+        raw = (spark.read.schema(text_schema(feed)).options(**options)
+               .option("header", True).option("enforceSchema", True)
+               .option("nullValue", NULL_MARK).option("emptyValue", "").csv(path))
+        place = [F.col("_metadata.file_path").alias(POS_FILE), F.monotonically_increasing_id().alias(POS_ROW)]
     typed = [F.col(f.name) if isinstance(f.dataType, T.StringType)
              else F.col(f.name).try_cast(f.dataType).alias(f.name)
              for f in FEED_SCHEMAS[feed].fields]
-    return raw.select(*typed, F.col("_metadata.file_path").alias(POS_FILE),
-                      F.monotonically_increasing_id().alias(POS_ROW))
+    return raw.select(*typed, *place)

@@ -30,14 +30,16 @@ def test_csv_reader_binds_by_position_and_keeps_quoted_text(spark):
            '"r1","o1",5,"T, one","He said ""great""\nsecond line",2018-01-02 00:00:00,'
            "2018-01-03 10:11:12\n"
            '"r2","o2",\\N,"","ends with \\N text\r\nand CRLF",2018-01-04 00:00:00,\\N\n'
-           '"r3","o3",x,\\N,"  spaced  ",2018-01-05 00:00:00,2018-01-05 01:02:03\n')
-    rows = read_feed_csv(spark, folder, "raw_reviews").drop("_src_file", "_src_row").collect()
+           '"r3","o3",x,\\N,"  spaced  ",2018-01-05 00:00:00,2018-01-05 01:02:03\n'
+           '"r4","o4",1,"\\N","a,\\N,b",2018-01-05 00:00:00,\\N\n')
+    rows = read_feed_csv(spark, folder, "raw_reviews").orderBy("_src_file", "_src_row").drop("_src_file", "_src_row").collect()
     assert [tuple(r) for r in rows] == [
         ("r1", "o1", 5, "T, one", 'He said "great"\nsecond line', dt.datetime(2018, 1, 2),
          dt.datetime(2018, 1, 3, 10, 11, 12)),
         ("r2", "o2", None, "", "ends with \\N text\r\nand CRLF", dt.datetime(2018, 1, 4), None),
         ("r3", "o3", None, None, "  spaced  ", dt.datetime(2018, 1, 5),
-         dt.datetime(2018, 1, 5, 1, 2, 3))]
+         dt.datetime(2018, 1, 5, 1, 2, 3)),
+        ("r4", "o4", 1, "\\N", "a,\\N,b", dt.datetime(2018, 1, 5), None)]
 
 
 def test_csv_reader_types_money_and_keeps_file_order(spark):
