@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructField
 
-from feira.llm.texts import ALPHANUMERIC, LOWER, NOT_SPACE, Words, byte_class, free_name, map_texts, mix, sums_by_text, text_bytes
+from feira.llm.texts import ALPHANUMERIC, LOWER, NOT_SPACE, Words, byte_class, free_name, map_texts, mix, slices, sums_by_text, text_bytes
 
 #: Labelled documents to learn from, at most this many of each combination of labels.
 ROWS_PER_CLASS = 1500
@@ -137,9 +137,12 @@ def telling_features(sample: DataFrame, target: str) -> list[int]:
     """The features whose presence tells most about a label, by how far their counts are from chance."""
 
     def count(batches):
-        for batch in batches:
-            _, features = _present(hashed_features(*text_bytes(batch.column("text"))), np.ones(KINDS << BITS, bool))
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in np.unique(features, return_counts=True)], ["feature", "n"])
+        total = np.zeros(KINDS << BITS, np.int64)
+        for part in (p for batch in batches for p in slices(batch, "text")):
+            _, features = _present(hashed_features(*text_bytes(part.column("text"))), np.ones(len(total), bool))
+            total += np.bincount(features, minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["feature", "n"])
 
     total = sample.agg(F.count("*"), F.coalesce(F.avg(target), F.lit(0.0))).first()
     share = total[1]
