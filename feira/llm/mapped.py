@@ -11,6 +11,8 @@ from pyarrow import fs
 
 
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of an address as Spark writes it; s3a is Hadoop's name for s3."""
+    uri = uri.replace("s3a://", "s3://", 1)
     return fs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri.removeprefix("file:"))
 
 
