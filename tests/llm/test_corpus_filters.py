@@ -127,3 +127,14 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert got[20] == (None, 0) and got[21] == ("", 0) and got[22] == ("", 1)
     assert got[None][0] == rows[-2][1] and got[23][0] == rows[-1][1]
     assert line_templates.without_recurring_lines(docs.limit(0)).count() == 0
+
+
+def dropped_lines(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.n for r in line_templates.without_recurring_lines(docs, dropped="n").collect()}
+
+
+def test_notices_with_the_same_beginning_are_all_dropped(spark):
+    notices = ["Sign up for our weekly letter and never miss a story again", "Sign up for free lessons with teachers from all over the world", "Sign up for an account to save what you like to read"]
+    got = dropped_lines(spark, [f"{notices[k % 3]}\nSign up for " + " ".join(f"{chr(97 + k)}{chr(97 + j)}" for j in range(9)) for k in range(24)])
+    assert got == {k: int(k > 2) for k in range(24)}
