@@ -1,6 +1,6 @@
 """Drop lines that many documents share, also where some of their fields vary.
 
-Lines are equal if they differ only in numbers. Each line
+Lines are equal if they differ only in numbers, provided that enough other words are in them. Each line
 that recurs is a template of its own. Different lines are filed in a tree by their number of tokens and
 their leading tokens; the lines of a node give it a template, which has at each position the word that at
 least half of them have, or a variable field. Lines that don't follow the template go
@@ -22,6 +22,9 @@ LEADING = 3
 MIN_DOCUMENTS = 5
 #: Share of its tokens that a line must have in common with a template to follow it.
 SIMILARITY = 0.8
+#: Words that lines which differ in numbers must have in common: so many, and such a share of all tokens.
+WORDS = 4
+BESIDE_NUMBERS = 0.5
 NUMBER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 #: Tasks that share the lines of one node, so that a line in a third of all documents holds nothing up.
 SHARES = 32
@@ -73,8 +76,10 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "words"))
         .withColumn("words", F.trim(F.regexp_replace("words", r"[\x09-\x0D ]+", " ")))
         .where("words <> ''")
-        .withColumn("words", F.regexp_replace("words", NUMBER, "<*>"))
+        .withColumn("masked", F.regexp_replace("words", NUMBER, "<*>"))
         .withColumn("size", count("words", " ") + 1)
+        .withColumn("fixed", F.col("size") - count("masked", "<*>"))
+        .withColumn("words", F.when((F.col("fixed") >= WORDS) & (F.col("fixed") >= BESIDE_NUMBERS * F.col("size")), F.col("masked")).otherwise(F.col("words")))
         .withColumn("leaf", F.xxhash64("size", F.regexp_extract("words", rf"^(?:[^ ]+ ?){{1,{LEADING}}}", 0)))
         .select("doc_id", "text_hash", "line", "leaf", "words")
     )

@@ -138,3 +138,9 @@ def test_notices_with_the_same_beginning_are_all_dropped(spark):
     notices = ["Sign up for our weekly letter and never miss a story again", "Sign up for free lessons with teachers from all over the world", "Sign up for an account to save what you like to read"]
     got = dropped_lines(spark, [f"{notices[k % 3]}\nSign up for " + " ".join(f"{chr(97 + k)}{chr(97 + j)}" for j in range(9)) for k in range(24)])
     assert got == {k: int(k > 2) for k in range(24)}
+
+
+def test_lines_of_numbers_are_dropped_only_if_equal(spark):
+    got = dropped_lines(spark, [f"{k} {k * 7} {k + 90}\n{k + 30} {k * 3} 5\nPage {k}\n{k + 1} May 2001" for k in range(10)])
+    assert set(got.values()) == {0}
+    assert dropped_lines(spark, ["10 20 30"] * 6) == {k: int(k > 0) for k in range(6)}
