@@ -3,7 +3,7 @@
 Lines are equal if they differ only in numbers, provided that enough other words are in them. Each line
 that recurs is a template of its own. Different lines are filed in a tree by their number of tokens and
 their leading tokens; the lines of a node give it a template, which has at each position the word that at
-least half of them have, or a variable field. Lines that don't follow the template go
+least half of them have, or a variable field that any token fits. Lines that don't follow the template go
 on to deeper nodes, so a node's majority hides no other template. Lines that follow a recurring template
 stay in the first document that has them and are dropped from the others.
 """
@@ -20,11 +20,13 @@ from feira.plans.workspace import stored
 
 LEADING = 3
 MIN_DOCUMENTS = 5
-#: Share of its tokens that a line must have in common with a template to follow it.
+#: Share of a template's fixed words that a line must have to follow it.
 SIMILARITY = 0.8
-#: Words that lines which differ in numbers must have in common: so many, and such a share of all tokens.
+#: Fixed words that lines which differ must have in common: so many, and such a share of all tokens, where
+#: only numbers differ and where words do.
 WORDS = 4
 BESIDE_NUMBERS = 0.5
+BESIDE_WORDS = 0.7
 NUMBER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 #: Tasks that share the lines of one node, so that a line in a third of all documents holds nothing up.
 SHARES = 32
@@ -51,14 +53,15 @@ def _templates(forms: DataFrame, least: int) -> DataFrame:
     while True:
         places = forms.select("node", "lines", F.posexplode("tokens").alias("at", "token")).groupBy("node", "at", "token").agg(F.count("*").alias("count"), F.sum("lines").alias("lines"))
         tops = places.groupBy("node", "at").agg(F.max_by("token", F.struct("count", "token")).alias("token"), F.max("count").alias("n"), F.sum("count").alias("all"), F.sum("lines").alias("lines")).where((F.col("all") > 1) & (F.col("lines") >= least)).drop("lines")
-        fixed = F.when(F.col("n") * 2 >= F.col("all"), F.col("token"))
+        fixed = F.when((F.col("n") * 2 >= F.col("all")) & ~F.col("token").rlike("[0-9]|^<[*]>$"), F.col("token"))
         under = F.col("n") * 2 < F.col("all")
         nodes = tops.groupBy("node").agg(
             F.array_sort(F.collect_list(F.struct("at", fixed.alias("token")))).getField("token").alias("template"),
             F.max_by("at", F.when(F.col("n") < F.col("all"), F.struct(under.alias("under"), F.when(under, F.col("n")).otherwise(-F.col("n")).alias("n"), "at"))).alias("divided"),
         )
+        nodes = nodes.withColumn("words", F.size(F.array_compact("template")))
         same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
-        follows = same >= SIMILARITY * F.size("tokens")
+        follows = (F.col("words") >= WORDS) & (F.col("words") >= BESIDE_WORDS * F.size("tokens")) & (same >= SIMILARITY * F.col("words"))
         deeper = F.xxhash64("node", "divided", F.get("tokens", F.col("divided")))
         judged = _with_known(forms, nodes, "node", "form").withColumn("follows", follows).where("follows or divided is not null")
         judged = stored(judged.select("form", "lines", "follows", F.when(F.col("follows"), F.col("node")).otherwise(deeper).alias("node"), F.when(~F.col("follows"), F.col("tokens")).alias("tokens")))
@@ -81,7 +84,8 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .withColumn("fixed", F.col("size") - count("masked", "<*>"))
         .withColumn("words", F.when((F.col("fixed") >= WORDS) & (F.col("fixed") >= BESIDE_NUMBERS * F.col("size")), F.col("masked")).otherwise(F.col("words")))
         .withColumn("leaf", F.xxhash64("size", F.regexp_extract("words", rf"^(?:[^ ]+ ?){{1,{LEADING}}}", 0)))
-        .select("doc_id", "text_hash", "line", "leaf", "words")
+        # A generator, so that a filter by leaf reads its value and doesn't work it out anew for each mention.
+        .select("doc_id", "text_hash", "line", F.inline(F.array(F.struct("leaf", "words"))))
     )
     shared = stored(lines.select("leaf", "doc_id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
     slot = F.pmod("leaf", F.lit(SLOTS)).cast("int")

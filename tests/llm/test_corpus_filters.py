@@ -144,3 +144,11 @@ def test_lines_of_numbers_are_dropped_only_if_equal(spark):
     got = dropped_lines(spark, [f"{k} {k * 7} {k + 90}\n{k + 30} {k * 3} 5\nPage {k}\n{k + 1} May 2001" for k in range(10)])
     assert set(got.values()) == {0}
     assert dropped_lines(spark, ["10 20 30"] * 6) == {k: int(k > 0) for k in range(6)}
+
+
+def test_names_in_a_notice_may_vary(spark):
+    names, cities = ["Ana", "Bo", "Cy", "Di", "Ed", "Flo", "Gus"], ["Rome", "Oslo", "Bonn", "Lima", "Kyiv"]
+    rows = [f"This was written by {names[k % 7]} in {cities[k % 5]} today" for k in range(60)]
+    others = ["This was written " + " ".join(f"{chr(97 + k % 26)}{chr(97 + j)}{k // 26 * 'x'}" for j in range(5)) for k in range(90)]
+    got = dropped_lines(spark, rows + others)
+    assert got == {k: int(0 < k < 60) for k in range(150)}
