@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import decontaminate, language_model, licenses, line_templates, packing, quality, repeats, simhash, token_output, url_filter
+from feira.llm import decontaminate, language_model, lexical_search, licenses, line_templates, minhash, packing, quality, repeats, simhash, token_output, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,13 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it repeats earlier passages of 100 bytes, and the digest of what is left."""
     return repeats.without_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that share the most telling terms with it."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of documents that it is linked to by 85 percent of common shingles, and whether it is the one to keep."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"))

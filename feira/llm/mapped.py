@@ -10,7 +10,7 @@ import numpy as np
 from pyarrow import fs
 
 
-def _store(uri: str) -> tuple[fs.FileSystem, str]:
+def shared_store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of an address as Spark writes it; s3a is Hadoop's name for s3."""
     uri = uri.replace("s3a://", "s3://", 1)
     return fs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri.removeprefix("file:"))
@@ -18,7 +18,7 @@ def _store(uri: str) -> tuple[fs.FileSystem, str]:
 
 def write_array(uri: str, values: np.ndarray) -> None:
     """Write a file at once: a task that runs again replaces it by the same bytes."""
-    store, path = _store(uri)
+    store, path = shared_store(uri)
     store.create_dir(os.path.dirname(path))
     own = f"{path}.{uuid.uuid4().hex}"
     with store.open_output_stream(own) as out:
@@ -28,7 +28,7 @@ def write_array(uri: str, values: np.ndarray) -> None:
 
 def map_array(uri: str, dtype: str) -> np.ndarray:
     """Map a file into memory; from a store that can't be mapped, by way of a temporary file that has no name."""
-    store, path = _store(uri)
+    store, path = shared_store(uri)
     if not store.get_file_info(path).size:
         return np.zeros(0, dtype)
     if isinstance(store, fs.LocalFileSystem):
