@@ -89,7 +89,7 @@ def weight_class_of_mean(sum_weight: Column, n_weight: Column) -> Column:
 def register_sql_functions(spark: SparkSession) -> None:
     """Register ``rango_peso`` so SQL callers can classify weights too, whole grams or not."""
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION rango_peso(peso_g DECIMAL(20,6)) RETURNS STRING "
+        "CREATE OR REPLACE TEMPORARY FUNCTION rango_peso(peso_g DECIMAL(38,18)) RETURNS STRING "
         f"RETURN CASE WHEN round(peso_g) < {LIGHT_BELOW_G} THEN '{LIGHT}' "
         f"WHEN round(peso_g) BETWEEN {LIGHT_BELOW_G} AND {MEDIUM_UP_TO_G} THEN '{MEDIUM}' "
         f"ELSE '{HEAVY}' END")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.operators.reports import lines_with_person, lines_with_state
+from feira.operators.reports import lines_with_person, lines_with_product, lines_with_state
 from feira.operators.warehouse import Warehouse
 
 # Relative standard deviation of the distinct-count sketch (1%: a 5% error is 5 sigma).
@@ -37,10 +37,8 @@ def approx_monthly_people(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFrame
 def approx_price_quantiles_by_category(wh: Warehouse,
                                        accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact line count and approximate median and 90th percentile price per category."""
-    lines = wh.fact.select("product_id", "price").join(
-        wh.product.select("product_id", "product_category_name"), "product_id", "inner")
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
-    return (lines.groupBy(F.col("product_category_name").alias("categoria"))
+    return (lines_with_product(wh).groupBy(F.col("product_category_name").alias("categoria"))
             .agg(F.count(F.lit(1)).alias("lineas"), q.alias("_q"))
             .select("categoria", "lineas",
                     F.col("_q")[0].cast("decimal(10,2)").alias("p50_precio"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.exact import freight_share, ratio
-from feira.operators.reports import demand_centroid, lines_with_state
+from feira.operators.reports import demand_centroid, lines_with_product, lines_with_state
 from feira.operators.warehouse import Warehouse
 from feira.plans.workspace import stored
 from feira.sources.feeds import drop_position
@@ -72,8 +72,7 @@ def review_score_by_category(wh: Warehouse, reviews: DataFrame) -> DataFrame:
     per_order = (drop_position(reviews).distinct().where("review_score IS NOT NULL").groupBy("order_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("review_score").alias("s"),
                       F.count_if(F.col("review_score") <= 2).alias("low")))
-    categories = (wh.fact.select("order_id", "product_id").join(wh.product, "product_id")
-                  .select("order_id", F.col("product_category_name").alias("categoria")).distinct())
+    categories = lines_with_product(wh).select("order_id", F.col("product_category_name").alias("categoria")).distinct()
     per = categories.join(per_order, "order_id").groupBy("categoria").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("low").alias("low"))
     return per.select("categoria", F.col("n").alias("resenas"), ratio("s", "n", 2).alias("puntuacion_media"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.operators.warehouse import LAT_LIMIT, LNG_LIMIT, ZIP_MAX, ZIP_MIN, Warehouse
-from feira.sources.feeds import POS_FILE, POS_ROW, first_wins, with_table_order
+from feira.sources.feeds import POS_FILE, POS_ROW, first_wins, mark_first, with_table_order
 from feira.sources.schemas import FEED_KEYS, WAREHOUSE_KEYS
 
 # Range rules on the raw feeds: (feed, column, low, high); None means unbounded and a
@@ -264,13 +264,6 @@ QUARANTINE_REASONS = {
 }
 
 
-def _flag_kept(df: DataFrame, kept: DataFrame, name: str) -> DataFrame:
-    """Mark rows of ``df`` whose table position is among ``kept``'s positions."""
-    marks = kept.select(POS_FILE, POS_ROW).withColumn(name, F.lit(True))
-    return df.join(marks, [POS_FILE, POS_ROW], "left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(False)))
-
-
 def _flag_in(df: DataFrame, column: str, values: DataFrame, name: str) -> DataFrame:
     """Mark rows whose ``column`` value occurs in ``values`` (a one-column frame)."""
     v = values.select(F.col(values.columns[0]).alias(column)).distinct().withColumn(name, F.lit(True))
@@ -292,33 +285,28 @@ def quarantine(feeds: Mapping[str, DataFrame], wh: Warehouse) -> DataFrame:
     parts = []
     geo_zips = wh.geo.select("zip_code_prefix")
 
-    c = with_table_order(feeds["raw_customers"])
-    c = _flag_kept(c, first_wins(c, FEED_KEYS["raw_customers"]), "_first")
+    c = mark_first(feeds["raw_customers"], FEED_KEYS["raw_customers"], "_first")
     c = _flag_in(c, "customer_zip_code_prefix", geo_zips, "_zip_ok")
     parts.append(dropped("raw_customers", c,
                          F.when(~F.col("_first"), "repeated_key")
                           .when(F.col("customer_unique_id").isNull(), "null_unique_id")
                           .when(~F.col("_zip_ok"), "unknown_zip")))
 
-    s = with_table_order(feeds["raw_sellers"])
-    s = _flag_kept(s, first_wins(s, FEED_KEYS["raw_sellers"]), "_first")
+    s = mark_first(feeds["raw_sellers"], FEED_KEYS["raw_sellers"], "_first")
     s = _flag_in(s, "seller_zip_code_prefix", geo_zips, "_zip_ok")
     parts.append(dropped("raw_sellers", s,
                          F.when(~F.col("_first"), "repeated_key")
                           .when(~F.col("_zip_ok"), "unknown_zip")))
 
-    p = with_table_order(feeds["raw_products"])
-    p = _flag_kept(p, first_wins(p, FEED_KEYS["raw_products"]), "_first")
+    p = mark_first(feeds["raw_products"], FEED_KEYS["raw_products"], "_first")
     parts.append(dropped("raw_products", p,
                          F.when(~F.col("_first"), "repeated_key")
                           .when(F.col("product_weight_g") <= 0, "weight_not_positive")))
 
-    o = with_table_order(feeds["raw_orders"])
-    o = _flag_kept(o, first_wins(o, FEED_KEYS["raw_orders"]), "_first")
+    o = mark_first(feeds["raw_orders"], FEED_KEYS["raw_orders"], "_first")
     parts.append(dropped("raw_orders", o, F.when(~F.col("_first"), "repeated_key")))
 
-    i = with_table_order(feeds["raw_order_items"])
-    i = _flag_kept(i, first_wins(i, FEED_KEYS["raw_order_items"]), "_first")
+    i = mark_first(feeds["raw_order_items"], FEED_KEYS["raw_order_items"], "_first")
     first_orders = first_wins(feeds["raw_orders"], FEED_KEYS["raw_orders"]).select(
         "order_id", F.col("customer_id").alias("_order_customer"), F.lit(True).alias("_order_ok"))
     i = i.join(first_orders, "order_id", "left")

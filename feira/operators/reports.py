@@ -9,12 +9,10 @@ Conventions, kept from the source reports so numbers stay comparable:
 * Money is summed exactly; means and shares are exact ratios rounded half away
   from zero (``feira.functions.exact.ratio``).
 
-Scale notes. The geography dimension holds at most one row per zip prefix
-(0..99999), so it is broadcast. The product and seller dimensions grow with the
-business, so they are never hinted: the fact is first reduced per product or per
-seller (a partial aggregate that Spark combines map-side, so a very popular
-product or a seller with a third of all lines costs one row per task), and only
-that reduced side is joined. Sorted outputs carry their group key as a final
+Scale notes. What a report needs of a line's buyer, product and seller is stored with the
+line when the warehouse is built, so a report scans the columns it groups by and Spark
+combines its sums map-side: a very popular product or a seller with a third of all lines
+costs one row per task. Sorted outputs carry their group key as a final
 tie-break so results are deterministic.
 """
 
@@ -24,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.exact import freight_share, ratio, weight_class, weight_class_of_mean
-from feira.operators.warehouse import Warehouse
+from feira.operators.warehouse import Warehouse, sales_lines
 from feira.plans.workspace import stored
 
 
@@ -59,26 +57,19 @@ def lines_with_person(wh: Warehouse) -> DataFrame:
                         "customer_id", "inner")
 
 
+def lines_with_product(wh: Warehouse, state: bool = False) -> DataFrame:
+    """Fact lines with the product's category and weight, and the buyer's state if asked (stored sales lines if present)."""
+    if wh.lines is not None:
+        return wh.lines
+    return (lines_with_state(wh) if state else wh.fact).join(wh.product, "product_id", "inner")
+
+
 def _money_partials() -> list[Column]:
     """Line count, price sum and count, freight sum and count: additive partial sums."""
     return [_count().alias("n"), F.sum("price").alias("sp"), F.count("price").alias("np"),
             F.sum("freight_value").alias("sf"), F.count("freight_value").alias("nf")]
 
 
-def _with_product(per_product: DataFrame, wh: Warehouse) -> DataFrame:
-    return per_product.join(wh.product, "product_id", "inner")
-
-
-MONEY_SUM = "decimal(20,2)"
-
-
-def _resum(df: DataFrame, *keys: str) -> DataFrame:
-    """Add up per-product partial sums; money keeps the type of a direct sum."""
-    return df.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("sp").cast(MONEY_SUM).alias("sp"),
-                                 F.sum("np").alias("np"), F.sum("sf").cast(MONEY_SUM).alias("sf"),
-                                 F.sum("nf").alias("nf"))
-
-
 # ---------------------------------------------------------------- profile queries
 
 def date_range(wh: Warehouse) -> DataFrame:
@@ -153,9 +144,7 @@ def orders_per_seller(wh: Warehouse) -> DataFrame:
 
 def category_volume(wh: Warehouse, low: int = 1000, high: int = 5000) -> DataFrame:
     """Lines per category, labelled bajo (< low), alto (> high) or normal."""
-    per_product = wh.fact.groupBy("product_id").agg(_count().alias("n"))
-    per_cat = (_with_product(per_product, wh).groupBy("product_category_name")
-               .agg(F.sum("n").alias("numero_ventas")))
+    per_cat = lines_with_product(wh).groupBy("product_category_name").agg(_count().alias("numero_ventas"))
     n = F.col("numero_ventas")
     return per_cat.select(
         "product_category_name", "numero_ventas",
@@ -183,8 +172,7 @@ def customers_by_state(wh: Warehouse) -> DataFrame:
 
 def category_rank_by_state(wh: Warehouse) -> DataFrame:
     """Distinct orders per (state, category), ranked within the state; ties share a rank."""
-    pairs = lines_with_state(wh).select("state", "product_id", "order_id").distinct()
-    per = (_with_product(pairs, wh)
+    per = (lines_with_product(wh, state=True)
            .groupBy(F.col("state").alias("estado"), F.col("product_category_name").alias("categoria"))
            .agg(F.count_distinct("order_id").alias("total")))
     w = Window.partitionBy("estado").orderBy(F.desc("total"))
@@ -207,9 +195,7 @@ def _economics() -> list[Column]:
 
 def weight_class_economics(wh: Warehouse) -> DataFrame:
     """Revenue, lines, mean price, mean freight and freight share per weight class."""
-    per_product = wh.fact.groupBy("product_id").agg(*_money_partials())
-    classed = _with_product(per_product, wh).withColumn("peso", weight_class("product_weight_g"))
-    per = _resum(classed, "peso")
+    per = lines_with_product(wh).groupBy(weight_class("product_weight_g").alias("peso")).agg(*_money_partials())
     return per.select("peso", *_economics()).orderBy(F.desc("cantidad_pedidos"), "peso")
 
 
@@ -277,14 +263,8 @@ def logistics_diagnosis(logistics: DataFrame, min_lines: int = 100,
 def category_summary(wh: Warehouse, min_lines: int = 10) -> DataFrame:
     """Per category with more than ``min_lines`` lines: volume, revenue, weight profile,
     freight share of sums and mean price, highest revenue first."""
-    per_product = wh.fact.groupBy("product_id").agg(*_money_partials())
-    joined = _with_product(per_product, wh).select(
-        "*", (F.col("product_weight_g").cast("long") * F.col("n")).alias("sw"),
-        F.when(F.col("product_weight_g").isNotNull(), F.col("n")).otherwise(0).alias("nw"))
-    per = joined.groupBy(F.col("product_category_name").alias("categoria")).agg(
-        F.sum("n").alias("n"), F.sum("sp").cast(MONEY_SUM).alias("sp"),
-        F.sum("sf").cast(MONEY_SUM).alias("sf"),
-        F.sum("sw").alias("sw"), F.sum("nw").alias("nw"))
+    per = lines_with_product(wh).groupBy(F.col("product_category_name").alias("categoria")).agg(
+        *_money_partials(), F.sum("product_weight_g").alias("sw"), F.count("product_weight_g").alias("nw"))
     return (per.where(F.col("n") > min_lines)
             .select("categoria", F.col("n").alias("volumen_pedidos"),
                     F.col("sp").alias("ingresos_totales"),
@@ -298,18 +278,10 @@ def category_summary(wh: Warehouse, min_lines: int = 10) -> DataFrame:
 
 def seller_buyer_state_flow(wh: Warehouse) -> DataFrame:
     """Lines, revenue and mean freight per (seller state, buyer state) pair."""
-    per_seller = (lines_with_state(wh)
-                  .groupBy("seller_id", F.col("state").alias("estado_comprador"))
-                  .agg(_count().alias("n"), F.sum("price").alias("sp"),
-                       F.sum("freight_value").alias("sf"), F.count("freight_value").alias("nf")))
-    geo = F.broadcast(wh.geo.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"),
-                                    F.col("state").alias("estado_vendedor")))
-    seller_state = wh.seller.select("seller_id", "seller_zip_code_prefix").join(
-        geo, "seller_zip_code_prefix", "inner")
-    per = (per_seller.join(seller_state, "seller_id", "inner")
-           .groupBy("estado_vendedor", "estado_comprador")
-           .agg(F.sum("n").alias("numero_ventas"), F.sum("sp").cast(MONEY_SUM).alias("ingresos"),
-                F.sum("sf").cast(MONEY_SUM).alias("sf"), F.sum("nf").alias("nf")))
+    lines = wh.lines if wh.lines is not None else sales_lines(wh)
+    per = lines.groupBy(F.col("seller_state").alias("estado_vendedor"), F.col("state").alias("estado_comprador")).agg(
+        _count().alias("numero_ventas"), F.sum("price").alias("ingresos"),
+        F.sum("freight_value").alias("sf"), F.count("freight_value").alias("nf"))
     return per.select("estado_vendedor", "estado_comprador", "numero_ventas", "ingresos",
                       ratio("sf", "nf", 2).alias("envio_medio"))
 
@@ -324,22 +296,18 @@ def monthly_sales_by_state(wh: Warehouse) -> DataFrame:
 
 def category_monthly_rank(wh: Warehouse) -> DataFrame:
     """Revenue per category and month, ranked within the month; ties share a rank."""
-    dated = wh.fact.where(F.col("purchase_date").isNotNull())
-    per_product = dated.groupBy(F.year("purchase_date").alias("anio"),
-                                F.month("purchase_date").alias("mes"), "product_id") \
-        .agg(F.sum("price").alias("sp"))
-    per = (_with_product(per_product, wh)
-           .groupBy("anio", "mes", F.col("product_category_name").alias("categoria"))
-           .agg(F.sum("sp").cast(MONEY_SUM).alias("ingresos")))
+    per = (lines_with_product(wh).where(F.col("purchase_date").isNotNull())
+           .groupBy(F.year("purchase_date").alias("anio"), F.month("purchase_date").alias("mes"),
+                    F.col("product_category_name").alias("categoria"))
+           .agg(F.sum("price").alias("ingresos")))
     w = Window.partitionBy("anio", "mes").orderBy(F.desc("ingresos"))
     return per.withColumn("ranking", F.rank().over(w))
 
 
 def weight_class_by_state(wh: Warehouse) -> DataFrame:
     """Lines and freight share per (buyer state, weight class)."""
-    per_product = lines_with_state(wh).groupBy("state", "product_id").agg(*_money_partials())
-    classed = _with_product(per_product, wh).withColumn("peso", weight_class("product_weight_g"))
-    per = _resum(classed, "state", "peso")
+    per = (lines_with_product(wh, state=True)
+           .groupBy("state", weight_class("product_weight_g").alias("peso")).agg(*_money_partials()))
     return per.select(F.col("state").alias("estado"), "peso", F.col("n").alias("cantidad_pedidos"),
                       freight_share(F.col("sp"), F.col("np"), F.col("sf"), F.col("nf"))
                       .alias("porcentaje_envio"))

@@ -28,9 +28,9 @@ class Warehouse:
     """The five warehouse tables. ``product`` is the final, translated product dimension.
 
     ``lines``, when present, is the stored sales lines table (``sales_lines``):
-    the fact with each line's person, buyer state and buyer position already
-    joined, so reports by state or by person need no join of the fact with the
-    customer dimension.
+    the fact with each line's person, buyer state and position, category, weight
+    and seller state already joined, so reports by any of these need no join of
+    the fact with a dimension.
     """
 
     geo: DataFrame
@@ -207,19 +207,30 @@ def known_orders(orders: DataFrame, customers: DataFrame, geo: DataFrame) -> Dat
         .join(buyers, "customer_id", "inner")
 
 
+BUYER_DETAILS = ("customer_unique_id", "customer_zip_code_prefix", "state", "lat", "lng")
+LINE_DETAILS = (*BUYER_DETAILS, "product_category_name", "product_weight_g", "seller_state")
+
+
+def seller_states(sellers: DataFrame, geo: DataFrame) -> DataFrame:
+    """seller_id and the state of the seller's zip; the geography is broadcast (at most 100,000 zips)."""
+    places = F.broadcast(geo.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"),
+                                    F.col("state").alias("seller_state")))
+    return sellers.join(places, "seller_zip_code_prefix", "inner").select("seller_id", "seller_state")
+
+
 def fact_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, geo: DataFrame,
                products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Fact lines with their buyer's person id, state and position (the sales lines table).
+    """Fact lines with what the dimensions say of them (the sales lines table).
 
-    Lines of known orders whose product and seller are known; the product and seller
-    joins act as filters (semi joins), so a dimension can never multiply lines.
-    Order status is ignored: cancelled orders count as sales.
+    Lines of known orders whose product and seller are known. The dimensions hold one
+    row per key, so these joins filter lines and never multiply them. Order status is
+    ignored: cancelled orders count as sales.
     """
+    goods = products.select("product_id", "product_category_name", "product_weight_g")
     kept = (items.join(known_orders(orders, customers, geo), "order_id", "inner")
-            .join(products.select("product_id"), "product_id", "left_semi")
-            .join(sellers.select("seller_id"), "seller_id", "left_semi"))
-    return kept.select(*WAREHOUSE_SCHEMAS["fact_sales"].fieldNames(), "customer_unique_id",
-                       "customer_zip_code_prefix", "state", "lat", "lng")
+            .join(goods, "product_id", "inner")
+            .join(seller_states(sellers, geo), "seller_id", "inner"))
+    return kept.select(*WAREHOUSE_SCHEMAS["fact_sales"].fieldNames(), *LINE_DETAILS)
 
 
 def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame,
@@ -239,25 +250,25 @@ def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame,
 
 
 def sales_lines(wh: Warehouse) -> DataFrame:
-    """Fact lines with the buyer's person id, zip, state and zip position.
+    """Fact lines with the buyer's person, zip, state and position, the product's category and
+    weight, and the seller's state.
 
-    Every fact line has a customer of the dimension and every customer's zip is in
-    the geography, so the inner joins keep every line. The geography holds at
-    most one row per zip prefix (0..99999), so it is broadcast.
+    Every fact line has its rows in the dimensions and their zips are in the geography, so
+    the inner joins keep every line. The geography holds at most one row per zip prefix
+    (0..99999), so it is broadcast.
     """
     geo = F.broadcast(wh.geo.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
                                     "state", "lat", "lng"))
     buyers = wh.customer.select("customer_id", "customer_unique_id", "customer_zip_code_prefix")
     return (wh.fact.join(buyers, "customer_id", "inner").join(geo, "customer_zip_code_prefix", "inner")
-            .select(*WAREHOUSE_SCHEMAS["fact_sales"].fieldNames(), "customer_unique_id",
-                    "customer_zip_code_prefix", "state", "lat", "lng"))
+            .join(wh.product, "product_id", "inner").join(seller_states(wh.seller, wh.geo), "seller_id", "inner")
+            .select(*WAREHOUSE_SCHEMAS["fact_sales"].fieldNames(), *LINE_DETAILS))
 
 
 def build_warehouse(feeds: dict[str, DataFrame], staged: bool = True) -> Warehouse:
     """Lazy plan of the whole warehouse from staged feeds (``staged=False`` stages them).
 
-    The fact filters on the clean product dimension; translation only renames
-    categories, so the product key set is the same either way.
+    Translation only renames categories, so it never changes which lines are kept.
     """
     if not staged:
         feeds = stage_feeds(feeds)
@@ -267,7 +278,7 @@ def build_warehouse(feeds: dict[str, DataFrame], staged: bool = True) -> Warehou
         translate_categories(clean, feeds["raw_translation"]), feeds["raw_translation"])
     customer = dim_customer(feeds["raw_customers"], geo)
     seller = dim_seller(feeds["raw_sellers"], geo)
-    lines = fact_lines(feeds["raw_order_items"], feeds["raw_orders"], customer, geo, clean, seller)
+    lines = fact_lines(feeds["raw_order_items"], feeds["raw_orders"], customer, geo, product, seller)
     return Warehouse(geo=geo, customer=customer, product=product, seller=seller,
                      fact=typed(lines, "fact_sales"), lines=lines)
 
@@ -276,5 +287,5 @@ __all__ = [
     "Warehouse", "typed", "geo_groups", "dim_geo_from_groups", "dim_geo",
     "dim_product_clean", "translation_lookup", "translate_categories",
     "fallback_categories", "dim_product", "dim_customer", "dim_seller", "order_lines",
-    "known_orders", "fact_lines", "fact_sales", "sales_lines", "build_warehouse",
+    "known_orders", "seller_states", "fact_lines", "fact_sales", "sales_lines", "build_warehouse",
 ]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import hashlib
+import time
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -25,7 +26,7 @@ from feira.plans import fs
 from feira.plans.parallel import run_all
 from feira.plans.publish import (
     WAREHOUSE_FEEDS, PublishResult, build_and_publish, open_published, publish, reconciliation_frame,
-    version_root, write_staging)
+    staged_in_this_run, version_root, write_staging)
 from feira.plans.storage import (
     CATEGORY_SUMMARY_VIEW, read_table, read_warehouse, register_report_views,
     register_sql_catalog)
@@ -46,20 +47,23 @@ def code_digest() -> str:
     return digest(parts)
 
 
-_CONTENT: dict[tuple, list] = {}
-
-
 def _inputs_digest(spark: SparkSession, root: str, feeds=WAREHOUSE_FEEDS, fresh: bool = False) -> str:
     """Version id of a build: the build code, the input files and the rows in them.
 
-    A session reads the rows once for each state of the files; ``fresh`` reads them again, which
-    also notices files rewritten with the same length and time.
+    The rows are read once for each state of the files, and what they were is noted in the
+    checkpoint folder for later sessions. ``fresh`` reads them again, which also notices
+    files rewritten with the same length and time.
     """
     files = files_digest(spark, [feed_path(root, f) for f in feeds])
-    key = (spark.sparkContext.applicationId, root, tuple(feeds), *files)
-    if fresh or key not in _CONTENT:
-        _CONTENT[key] = content_digest(read_feeds(spark, root, feeds))
-    return digest(code_digest(), files, _CONTENT[key])
+    notes = work_dir(spark, "contents", digest(root.rstrip("/"), feeds, files))
+    known = fs.list_names(spark, notes)
+    content = fs.read_json(spark, f"{notes}/{known[-1]}") if known else None
+    if fresh or content is None:
+        read = content_digest(read_feeds(spark, root, feeds))
+        if read != content:
+            fs.write_json(spark, f"{notes}/{time.time_ns():020d}", read)
+        content = read
+    return digest(code_digest(), files, content)
 
 
 def warehouse_store(spark: SparkSession, root: str) -> str:
@@ -453,19 +457,18 @@ def build_from_csv(spark: SparkSession, paths: Mapping[str, str], max_loss: floa
     feeds = {name: read_feed_csv(spark, paths[name], name) for name in FEEDS}
     store = work_dir(spark, "csv-warehouses", digest(dict(paths)))
     version = digest(code_digest(), content_digest(feeds))
-    write_staging(spark, feeds, f"{store}/staging/{version}", ("raw_payments", "raw_reviews"), copy_all=True)
+    staging, others = f"{store}/staging/{version}", ("raw_payments", "raw_reviews")
+    before = set(staged_in_this_run(spark, staging, others))
+    write_staging(spark, feeds, staging, others, copy_all=True)
     build_and_publish(spark, {n: feeds[n] for n in WAREHOUSE_FEEDS}, store, version, max_loss)
+    for folder in set(staged_in_this_run(spark, staging, others)) - before:
+        fs.retire_committed(spark, folder)
     return sales_with_dimensions(open_published(spark, store))
 
 
 def sales_with_dimensions(wh: Warehouse) -> DataFrame:
     """Fact lines with customer_unique_id, estado_comprador, estado_vendedor, categoria and product_weight_g."""
-    def state(df: DataFrame, key: str, zip_column: str, name: str) -> DataFrame:
-        return df.join(wh.geo, F.col(zip_column) == F.col("zip_code_prefix")).select(
-            key, *(["customer_unique_id"] if key == "customer_id" else []), F.col("state").alias(name))
-    buyers = state(wh.customer, "customer_id", "customer_zip_code_prefix", "estado_comprador")
-    sellers = state(wh.seller, "seller_id", "seller_zip_code_prefix", "estado_vendedor")
-    products = wh.product.select("product_id", F.col("product_category_name").alias("categoria"), "product_weight_g")
-    joined = wh.fact.join(buyers, "customer_id").join(sellers, "seller_id").join(products, "product_id")
-    return joined.select(*wh.fact.columns, "customer_unique_id", "estado_comprador", "estado_vendedor",
-                         "categoria", "product_weight_g")
+    lines = wh.lines if wh.lines is not None else wops.sales_lines(wh)
+    return lines.select(*wh.fact.columns, "customer_unique_id", F.col("state").alias("estado_comprador"),
+                        F.col("seller_state").alias("estado_vendedor"),
+                        F.col("product_category_name").alias("categoria"), "product_weight_g")

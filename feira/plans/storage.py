@@ -37,7 +37,10 @@ SALES_LINES_SCHEMA = T.StructType(
        T.StructField("customer_zip_code_prefix", T.IntegerType(), True),
        T.StructField("state", T.StringType(), True),
        T.StructField("lat", T.DecimalType(11, 8), True),
-       T.StructField("lng", T.DecimalType(11, 8), True)])
+       T.StructField("lng", T.DecimalType(11, 8), True),
+       T.StructField("product_category_name", T.StringType(), True),
+       T.StructField("product_weight_g", T.IntegerType(), True),
+       T.StructField("seller_state", T.StringType(), True)])
 
 
 def table_path(root: str, table: str) -> str:
@@ -115,7 +118,7 @@ def write_warehouse(wh: Warehouse, root: str,
 
 
 def write_sales_lines(wh: Warehouse, root: str) -> None:
-    """Store the fact joined with buyer person, zip, state and position, once per version."""
+    """Store the fact joined with its buyers, products and sellers, once per version."""
     lines = (wh.lines if wh.lines is not None else sales_lines(wh)).select(
         *SALES_LINES_SCHEMA.fieldNames())
     fs.write_committed(lines.sparkSession, table_path(root, SALES_LINES),

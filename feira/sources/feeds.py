@@ -10,10 +10,12 @@ the files.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.plans.workspace import stored
 from feira.sources.schemas import FEED_KEYS, FEED_SCHEMAS, FEEDS
 
 POS_FILE = "_src_file"
@@ -60,20 +62,29 @@ def drop_position(df: DataFrame) -> DataFrame:
     return df.drop(*POSITION)
 
 
-def first_wins(df: DataFrame, key: Iterable[str]) -> DataFrame:
-    """Keep the earliest row per key in table order, all columns unchanged.
+def mark_first(df: DataFrame, key: Iterable[str], name: str) -> DataFrame:
+    """Append whether a row is the earliest of its key in table order.
 
-    Written as a grouped ``min_by`` rather than a ranking window so that Spark
-    combines rows map-side before the shuffle: a key repeated millions of times
-    costs one row per task, not one sorted partition. NULL key parts group
-    together like any other value. The position columns are kept.
+    Keys are counted first, without the rest of the row. Only the places of repeated keys' rows
+    are then compared, and the other rows stay where they lie. NULL key parts group
+    together like any other value. The position columns are kept; where there are none, the
+    rows are stored with new ones, as another reading might bring them in another order.
     """
-    df = with_table_order(df)
-    key = list(key)
-    cols = [c for c in df.columns]
-    kept = (df.groupBy(*key)
-            .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), position()).alias("_row")))
-    return kept.select(*[F.col("_row")[c].alias(c) for c in cols])
+    df = df if POS_ROW in df.columns else stored(with_table_order(df))
+    named = [F.col(k).alias(f"_key{i}") for i, k in enumerate(key)]
+    names = [f"_key{i}" for i in range(len(named))]
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(n)) for k, n in zip(key, names, strict=True)))
+    repeated = df.select(*named).groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    places = df.select(*key, position().alias("_place")).join(repeated, same, "left_semi")
+    first = places.select(*named, "_place").groupBy(*names).agg(F.min("_place").alias("_first_place"))
+    return (df.join(first, same, "left")
+            .withColumn(name, F.col("_first_place").isNull() | (F.col("_first_place") == position()))
+            .select(*df.columns, name))
+
+
+def first_wins(df: DataFrame, key: Iterable[str]) -> DataFrame:
+    """Keep the earliest row per key in table order, all columns unchanged."""
+    return mark_first(df, key, "_is_first").where("_is_first").drop("_is_first")
 
 
 def stage_feed(df: DataFrame, feed: str) -> DataFrame:

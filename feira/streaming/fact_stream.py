@@ -37,12 +37,11 @@ from pyspark.sql.streaming import StreamingQuery
 from feira.operators import reports
 from feira.operators.quality import LoadError, fact_money_violations
 from feira.operators.warehouse import (
-    dim_customer, dim_geo, dim_product_clean, dim_seller, known_orders, typed)
-from feira.plans.storage import SALES_LINES_SCHEMA
+    BUYER_DETAILS, dim_customer, dim_geo, dim_product_clean, dim_seller, known_orders, typed)
 from feira.plans import fs
 from feira.plans.workspace import digest
 from feira.sources.feeds import POS_FILE, POS_ROW, content_digest, stage_feeds
-from feira.sources.schemas import FEED_SCHEMAS
+from feira.sources.schemas import FEED_SCHEMAS, WAREHOUSE_SCHEMAS
 
 KEY = ("order_id", "order_item_id")
 BATCH = "batch_id"
@@ -184,7 +183,7 @@ class FactStreamLoader:
         new = (arrivals.join(self.ctx.orders, "order_id", "inner")
                .join(self.ctx.products, "product_id", "left_semi")
                .join(self.ctx.sellers, "seller_id", "left_semi")
-               .select(*SALES_LINES_SCHEMA.fieldNames()))
+               .select(*WAREHOUSE_SCHEMAS["fact_sales"].fieldNames(), *BUYER_DETAILS))
         written = self.spark.read.parquet(self._write("lines", batch_id, new, self._refuse_bad_money))
         for name, agg in self.running.items():
             part = agg.partial(written)

@@ -7,9 +7,15 @@ import os
 import tempfile
 from decimal import Decimal as D
 
+import pytest
+from pyspark.sql import functions as F
+
 from feira.operators.warehouse import build_warehouse
+from feira.plans import fs, jobs
+from feira.plans.workspace import digest, work_dir
 from feira.sources.csv_feeds import read_feed_csv
 from feira.sources.feeds import first_wins
+from feira.sources.schemas import FEED_SCHEMAS
 from feira.streaming.fact_stream import (
     read_line_stream, running_report, start_fact_stream, streamed_fact)
 from fixtures import golden_feeds
@@ -56,6 +62,60 @@ def test_csv_reader_types_money_and_keeps_file_order(spark):
         ("o1", "p1", D("10.50"), None), ("o2", "p1", None, D("0.00"))]
 
 
+def _csv_field(value) -> str:
+    if value is None:
+        return "\\N"
+    return '"' + value.replace('"', '""') + '"' if isinstance(value, str) else str(value)
+
+
+def _write_feed(folder: str, feed: str, rows: list[tuple], files: int = 2) -> str:
+    os.makedirs(os.path.join(folder, feed))
+    for i in range(files):
+        own = rows[len(rows) * i // files: len(rows) * (i + 1) // files]
+        text = [",".join(f.name for f in FEED_SCHEMAS[feed].fields), *(",".join(map(_csv_field, r)) for r in own)]
+        _write(os.path.join(folder, feed), f"part-{i}.csv", "\n".join(text) + "\n" * (i % 2))
+    return os.path.join(folder, feed)
+
+
+@pytest.mark.parametrize("part_bytes", [50, 1 << 27])
+def test_csv_records_survive_any_cut_of_the_files(spark, part_bytes):
+    # Made-up city names with all that the dialect allows inside quotes.
+    odd = ["", "\\N", "a\nb", "\n", '"', '""\n"', ",\\N,", "x\r\ny", "São Paulo", "line\n" * 40, None, "plain"]
+    rows = [(f"c{i}", f"p{i}", 1000 + i if i % 5 else None, odd[i % len(odd)], odd[i * 7 % len(odd)]) for i in range(60)]
+    path = _write_feed(tempfile.mkdtemp(prefix="feira-csv-"), "raw_customers", rows)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, str(part_bytes))
+        read = read_feed_csv(spark, path, "raw_customers").orderBy("_src_file", "_src_row")
+        assert [tuple(r)[:5] for r in read.collect()] == rows
+        assert read.select("_src_file", "_src_row").distinct().count() == len(rows)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_a_warehouse_from_csv_equals_one_from_the_tables(spark):
+    feeds = golden_feeds(spark)
+    # A city with a line break, one that reads like a NULL and an empty one, made up for the test.
+    city = F.element_at(F.array(F.lit("Porto\nAlegre"), F.lit("\\N"), F.lit("")), F.pmod(F.xxhash64("customer_id"), F.lit(3)).cast("int") + 1)
+    feeds["raw_customers"] = feeds["raw_customers"].withColumn("customer_city", city)
+    feeds |= {n: spark.createDataFrame([], FEED_SCHEMAS[n]) for n in ("raw_payments", "raw_reviews")}
+    folder = tempfile.mkdtemp(prefix="feira-csv-")
+    paths = {n: _write_feed(folder, n, [tuple(r) for r in feeds[n].select(FEED_SCHEMAS[n].fieldNames()).collect()], files=1) for n in FEED_SCHEMAS}
+    got = jobs.build_from_csv(spark, paths, max_loss=1.0)
+    want = jobs.sales_with_dimensions(build_warehouse(feeds, staged=False))
+    assert got.dtypes == want.dtypes
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr) != []
+    cities = read_feed_csv(spark, paths["raw_customers"], "raw_customers").select("customer_id", "customer_city")
+    assert sorted(map(tuple, cities.collect())) == sorted(map(tuple, feeds["raw_customers"].select("customer_id", "customer_city").collect()))
+    store = work_dir(spark, "csv-warehouses", digest(paths))
+    staged = [n for root in (f"{store}/staging", f"{store}/versions") for v in fs.list_names(spark, root)
+              for own in ((f"{root}/{v}", f"{root}/{v}/_staging")[root.endswith("versions")],)
+              for feed in fs.list_names(spark, own) for n in fs.list_names(spark, f"{own}/{feed}")]
+    assert staged == []
+
+
 def test_stream_loads_the_same_fact_as_the_batch_build(spark):
     feeds = golden_feeds(spark)
     folder = tempfile.mkdtemp(prefix="feira-stream-")

@@ -133,3 +133,17 @@ def test_a_null_key_blocks_publishing(spark):
     result = publish(spark, type(wh)(wh.geo, wh.customer, wh.product, lost, wh.fact), feeds["raw_order_items"], store, "v1", max_loss=0.9)
     assert not result.published
     assert any(v["tabla"] == "dim_seller" and v["regla"] == "key_not_null" for v in result.violations)
+
+
+def test_a_later_session_opens_a_stored_warehouse_without_reading_the_feeds(spark, tmp_path, monkeypatch):
+    from feira.plans import jobs
+    for name, df in golden_feeds(spark).items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    want = jobs.build(spark, str(tmp_path), max_loss=1.0)
+    read = []
+    monkeypatch.setattr(jobs, "content_digest", lambda feeds: read.append(feeds) or [["other"]])
+    assert jobs.build(spark, str(tmp_path), max_loss=1.0) == want
+    assert not read
+    # A build that reads the rows again notices new ones behind an unchanged file.
+    assert jobs._inputs_digest(spark, str(tmp_path), fresh=True) != want.version
+    assert len(read) == 1

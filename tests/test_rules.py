@@ -236,8 +236,8 @@ def test_collation_option_matches_case_and_accents(spark):
 def test_fractional_weights_are_rounded_before_they_are_classed(spark):
     from feira.functions.exact import register_sql_functions, weight_class
     register_sql_functions(spark)
-    weights = [1999.4, 1999.5, 2000.0, 10000.4, 10000.5]
-    want = ["Paquetería Ligera", "Paquetería Media", "Paquetería Media", "Paquetería Media", "Paquetería Pesada"]
+    weights = [1999.4, 1999.4999999, 1999.5, 2000.0, 10000.4, 10000.5]
+    want = ["Paquetería Ligera", "Paquetería Ligera", "Paquetería Media", "Paquetería Media", "Paquetería Media", "Paquetería Pesada"]
     rows = spark.createDataFrame([(w,) for w in weights], "w double").select(weight_class("w").alias("peso")).collect()
     assert [r["peso"] for r in rows] == want
     assert [spark.sql(f"SELECT rango_peso({w})").first()[0] for w in weights] == want
