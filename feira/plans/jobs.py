@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.exact import weight_class as weight_class_expr
-from feira.operators import analytics, approx, insights, quality, reports
+from feira.operators import analytics, approx, insights, movements, quality, reports
 from feira.operators import warehouse as wops
 from feira.operators.warehouse import Warehouse
 from feira.plans import fs
@@ -446,6 +446,30 @@ def delivery_delay_by_state(spark: SparkSession, root: str) -> DataFrame:
     return insights.delivery_delay_by_state(orders, dim_customer(spark, root), dim_geo(spark, root))
 
 
+# ---------------------------------------------------------------- prices, deliveries, nearest sellers, totals
+
+price_changes = _report(movements.price_changes)
+nearest_alternative_seller = _report(movements.nearest_alternative_seller)
+sales_cube = _report(movements.sales_cube)
+
+
+def orders_in_transit(spark: SparkSession, root: str) -> DataFrame:
+    """Orders under way to buyers on each day, per buyer state."""
+    orders = _staged(spark, root, "raw_orders")["raw_orders"]
+    return movements.orders_in_transit(orders, dim_customer(spark, root), dim_geo(spark, root))
+
+
+def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One row per sold order, stored beside the warehouse's tables and read back."""
+    others = ("raw_payments", "raw_reviews")
+    version = build(spark, root).version
+    path = f"{version_root(warehouse_store(spark, root), version)}/fact_orders/{_inputs_digest(spark, root, others)}"
+    table = movements.fact_orders(open_warehouse(spark, root), _staged(spark, root, "raw_orders")["raw_orders"],
+                                  *(read_feed(spark, root, f) for f in others))
+    folder, _ = fs.write_committed(spark, path, lambda f: table.write.parquet(f))
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 # ---------------------------------------------------------------- building from CSV exports
 
 def build_from_csv(spark: SparkSession, paths: Mapping[str, str], max_loss: float = 0.2) -> DataFrame:

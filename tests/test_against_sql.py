@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feed_checks import assert_same, data_dir, duck
-from feira.operators import quality_sql, reports_sql, warehouse_sql
+from feira.operators import movements_sql, quality_sql, reports_sql, warehouse_sql
 from feira.plans import jobs
 
 CASES = {
@@ -58,6 +58,10 @@ CASES = {
     "customer_order_histogram": reports_sql.CUSTOMER_ORDER_HISTOGRAM_SQL,
     "zip_state_conflicts": reports_sql.ZIP_STATE_CONFLICTS_SQL,
     "category_mapping_audit": reports_sql.CATEGORY_MAPPING_AUDIT_SQL,
+    "price_changes": movements_sql.PRICE_CHANGES_SQL,
+    "orders_in_transit": movements_sql.ORDERS_IN_TRANSIT_SQL,
+    "sales_cube": movements_sql.SALES_CUBE_SQL,
+    "fact_orders": movements_sql.FACT_ORDERS_SQL,
 }
 
 # Reports whose row order is part of the result.
