@@ -10,13 +10,14 @@ stay in the first document that has them and are dropped from the others.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.texts import free_name
-from feira.plans.workspace import stored
+from feira.plans.workspace import stored, work_dir
 
 LEADING = 3
 MIN_DOCUMENTS = 5
@@ -74,19 +75,22 @@ def _templates(forms: DataFrame, least: int) -> DataFrame:
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The lines to drop: doc_id, text_hash and the line's number from 0. Rows without an id have none."""
     count = lambda column, part: (F.length(column) - F.length(F.replace(F.col(column), F.lit(part), F.lit("")))) / len(part)
+    number = F.when(F.col("words").rlike("[0-9]"), F.regexp_replace("words", NUMBER, "<*>")).otherwise(F.col("words"))
     lines = (
         docs.where(F.col(doc_id).isNotNull())
         .select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "words"))
-        .withColumn("words", F.trim(F.regexp_replace("words", r"[\x09-\x0D ]+", " ")))
+        .withColumn("words", F.trim(F.regexp_replace("words", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " ")))
         .where("words <> ''")
-        .withColumn("masked", F.regexp_replace("words", NUMBER, "<*>"))
+        .withColumn("masked", number)
         .withColumn("size", count("words", " ") + 1)
         .withColumn("fixed", F.col("size") - count("masked", "<*>"))
         .withColumn("words", F.when((F.col("fixed") >= WORDS) & (F.col("fixed") >= BESIDE_NUMBERS * F.col("size")), F.col("masked")).otherwise(F.col("words")))
-        .withColumn("leaf", F.xxhash64("size", F.regexp_extract("words", rf"^(?:[^ ]+ ?){{1,{LEADING}}}", 0)))
-        # A generator, so that a filter by leaf reads its value and doesn't work it out anew for each mention.
-        .select("doc_id", "text_hash", "line", F.inline(F.array(F.struct("leaf", "words"))))
+        .select("doc_id", "text_hash", "line", F.xxhash64("size", F.substring_index("words", " ", LEADING)).alias("leaf"), "words")
     )
+    # Parsing costs most of the time, so its result is kept as Parquet, whose columns compress well.
+    folder = work_dir(docs.sparkSession, "lines", uuid.uuid4().hex)
+    lines.write.parquet(folder)
+    lines = docs.sparkSession.read.schema(lines.schema).parquet(folder)
     shared = stored(lines.select("leaf", "doc_id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
     slot = F.pmod("leaf", F.lit(SLOTS)).cast("int")
     marks = bytearray(SLOTS)
