@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.llm.mapped import shared_store
-from feira.plans.workspace import work_dir
+from feira.plans.workspace import stored, work_dir
 
 #: Components of the vectors that a task holds at once, about, and anchors that are compared with them in one step.
 SLICE = 1 << 21
@@ -139,7 +139,7 @@ def hard_negatives(
     limits = F.array_distinct(F.filter(F.col("positives.positive_score"), lambda s: s >= 0))
     lowest = F.ceil(F.element_at("limits", -1) * lowest_percent / 100).cast("long")
     limited = anchors.join(positives, F.col("vec_id") == F.col("anchor_id")).withColumn("limits", limits).where("size(limits) > 0")
-    limited = limited.select("vec_id", "label", "vector", "positives", "limits", lowest.alias("lowest"))
+    limited = stored(limited.select("vec_id", "label", "vector", "positives", "limits", lowest.alias("lowest")))
 
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), F.col("vec_id").alias("negative_id"), F.col("score").alias("negative_score"), "slot")))
     slots = _search(usable, limited.drop("positives"), False, n, scale).groupBy("anchor_id").agg(ranked.alias("negatives"))
