@@ -7,6 +7,8 @@ of its lines, since notices usually stand in a line of their own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,22 +59,42 @@ KNOWN = (
 )
 
 
+#: Text must hold one of these for any of the spellings, or any copyright line, to be in it. Looking for them is cheap.
+RESPELLED = ("licen", "non commercial", "merchantib", "copyright", "version", "v ")
+COPYRIGHT = ("copyright", "©", "all rights", "c 1", "c 2")
+#: A line that states who has the copyright. Licences also speak of copyright notices, holders and the like.
+COPYRIGHT_LINE = r"(?m)^ ?(?:©|c [12][0-9]{3}\b|(?:c )?copyright (?!notice|holder|owner|law|licen[cs]e|statement|disclaimer|and |or |in |the |to |of |is )[^\n]|all rights reserved)[^\n]*"
+
+
+def _holds(text: Column, parts: tuple[str, ...]) -> Column:
+    return reduce(Column.__or__, (F.contains(text, F.lit(part)) for part in parts))
+
+
+def _respelled(form: Column) -> Column:
+    """The text with one spelling for each of those that mean the same."""
+    own = form
+    for spelling, usual in EQUIVALENT:
+        own = F.regexp_replace(own, spelling, usual)
+    return F.when(_holds(form, RESPELLED), own).otherwise(form)
+
+
 def canonical_lines(text: Column) -> Column:
-    """The canonical form of each line that has one; copyright lines have none."""
+    """The lines of a text in small letters, without punctuation, copyright lines and blank lines."""
     own = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " ")
-    own = F.regexp_replace(own, r"(?m)^ ?(?:©|copyright (?:©|c |[0-9])|all rights reserved)[^\n]*", "")
-    for spelling, form in EQUIVALENT:
-        own = F.regexp_replace(own, spelling, form)
+    own = F.when(_holds(own, COPYRIGHT), F.regexp_replace(own, COPYRIGHT_LINE, "")).otherwise(own)
     return F.filter(F.transform(F.split(own, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digests(texts: DataFrame, text: str, *columns: Column) -> DataFrame:
-    """The digests of each whole text (whole is true) and of each of its lines, beside the given columns."""
+    """The digests of each whole text (whole is true) and of each of its lines, beside the given columns.
+
+    Spellings are made equal in the joined text, so it doesn't matter where its lines are broken.
+    """
     lines = texts.select(*columns, canonical_lines(F.col(text)).alias("lines")).where("size(lines) > 0")
     whole = F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("form")))
     each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("form")))
     kept = [c for c in lines.columns if c != "lines"]
-    return lines.select(*kept, F.inline(F.concat(whole, each))).select(*kept, "whole", F.sha2("form", 256).alias("digest"))
+    return lines.select(*kept, F.inline(F.concat(whole, each))).select(*kept, "whole", F.sha2(_respelled(F.col("form")), 256).alias("digest"))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -80,7 +102,8 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None, doc_id: str =
 
     known: columns license and text; by default the licences of this module. Null and empty texts, and
     texts without letters or digits, have no licence. Rows that repeat an id get the same answer,
-    from all of them; a row without an id gets none.
+    from all of them; a row without an id gets none. Texts of any length are taken whole. A licence of
+    several lines is found only where it is all of a document, but for its copyright lines.
     """
     if known is None:
         known = docs.sparkSession.createDataFrame(list(KNOWN), "license string, text string")

@@ -152,3 +152,13 @@ def test_names_in_a_notice_may_vary(spark):
     others = ["This was written " + " ".join(f"{chr(97 + k % 26)}{chr(97 + j)}{k // 26 * 'x'}" for j in range(5)) for k in range(90)]
     got = dropped_lines(spark, rows + others)
     assert got == {k: int(0 < k < 60) for k in range(150)}
+
+
+def test_licences_are_known_however_their_lines_are_broken(spark):
+    import textwrap
+    texts = {t: name for name, t in licenses.KNOWN if len(t) > 300}
+    heads = ["", "Copyright (c) 2020 John Doe\n\n", "Copyright John Doe\n", "(c) 2020 John Doe. All rights reserved.\n", "© John Doe\n"]
+    rows = [(name, heads[width % 5] + "\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n"))) for text, name in texts.items() for width in range(40, 121)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.whole_text for r in licenses.find_licenses(docs).collect()}
+    assert [(i, got[i]) for i, (name, _) in enumerate(rows) if got[i] != name] == []
