@@ -63,7 +63,7 @@ KNOWN = (
 RESPELLED = ("licen", "non commercial", "merchantib", "copyright", "version", "v ")
 COPYRIGHT = ("copyright", "©", "all rights", "c 1", "c 2")
 #: A line that states who has the copyright. Licences also speak of copyright notices, holders and the like.
-COPYRIGHT_LINE = r"(?m)^ ?(?:©|c [12][0-9]{3}\b|(?:c )?copyright (?!notice|holder|owner|law|licen[cs]e|statement|disclaimer|and |or |in |the |to |of |is )[^\n]|all rights reserved)[^\n]*"
+COPYRIGHT_LINE = r"^(?:©|c [12][0-9]{3}\b|(?:c )?copyright (?!notice|holder|owner|law|licen[cs]e|statement|disclaimer|and |or |in |the |to |of |is ).|all rights reserved)"
 
 
 def _holds(text: Column, parts: tuple[str, ...]) -> Column:
@@ -81,8 +81,8 @@ def _respelled(form: Column) -> Column:
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in small letters, without punctuation, copyright lines and blank lines."""
     own = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " ")
-    own = F.when(_holds(own, COPYRIGHT), F.regexp_replace(own, COPYRIGHT_LINE, "")).otherwise(own)
-    return F.filter(F.transform(F.split(own, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    stated = lambda line: _holds(line, COPYRIGHT) & line.rlike(COPYRIGHT_LINE)
+    return F.filter(F.transform(F.split(own, "\n"), lambda line: F.trim(line)), lambda line: (line != "") & ~stated(line))
 
 
 def digests(texts: DataFrame, text: str, *columns: Column) -> DataFrame:
@@ -91,10 +91,10 @@ def digests(texts: DataFrame, text: str, *columns: Column) -> DataFrame:
     Spellings are made equal in the joined text, so it doesn't matter where its lines are broken.
     """
     lines = texts.select(*columns, canonical_lines(F.col(text)).alias("lines")).where("size(lines) > 0")
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("form")))
-    each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("form")))
+    whole = F.transform(F.array(F.array_join("lines", " ")), lambda joined: F.struct(F.lit(True).alias("whole"), _respelled(joined).alias("form")))
+    each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), _respelled(line).alias("form")))
     kept = [c for c in lines.columns if c != "lines"]
-    return lines.select(*kept, F.inline(F.concat(whole, each))).select(*kept, "whole", F.sha2(_respelled(F.col("form")), 256).alias("digest"))
+    return lines.select(*kept, F.inline(F.concat(whole, each))).select(*kept, "whole", F.sha2("form", 256).alias("digest"))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
