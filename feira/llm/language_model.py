@@ -1,9 +1,12 @@
-"""Score texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Score texts with an interpolated modified Kneser-Ney model of word sequences.
 
-Spark counts words and then pairs of word numbers, each task summing its own first. The model is kept
-as sorted arrays in the shared checkpoint folder, one file for each range of keys; workers map the
-files into memory, so no process ever holds the model. Words are numbered by the order of their
-hashes; a pair's key joins both numbers, so pairs never collide.
+Spark counts words, then pairs of words and so on up to the model's order, each task summing its own
+first. The model is kept as sorted arrays in the shared checkpoint folder; workers map a file into
+memory when they first look something up in it, so no process ever holds the model.
+
+A sequence is named by its shard and its place there. Its key joins the place of all its words but the
+last with the number of the last word, and its shard is the sum of both their shards. Keys never
+collide, and the sequences that begin with one very frequent word are spread over all shards.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,16 @@ from feira.llm.texts import LOWER, NOT_SPACE, Words, map_texts, slices, text_byt
 from feira.plans.workspace import work_dir
 
 END = np.uint64(0x5851F42D4C957F2D)
+ORDER = 3
 HELD_KEYS = 2 << 20
+#: Characters of training text for each shard, which bounds what the task of a shard holds.
+SHARD_CHARS = 1 << 25
+#: A key has this many bits for the number of its last word and the others for a place in a shard.
+WORD_BITS = np.uint64(35)
+PARTS = "shard int, keys binary, counts binary"
+#: What is summed for each sequence: how many words come before it; how many sequences that continue
+#: it have a count of 1, 2 and more; and the sum of the counts above 2.
+BEFORE, ONCE, TWICE, OFTEN, OFTEN_SUM = range(5)
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,16 +48,21 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first)
 
 
-PARTS = "shard int, keys binary, counts binary"
+def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, and where."""
+    order = np.argsort(shards, kind="stable")
+    found, first = np.unique(shards[order], return_index=True)
+    return zip(found.tolist(), np.split(order, first[1:]), strict=False)
+
 
+def _row(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([shard], pa.int32()), *(pa.array([planes(x)], pa.binary()) for x in (keys.astype(np.uint64), counts.astype(np.int64)))]
+    return pa.RecordBatch.from_arrays(columns, ["shard", "keys", "counts"])
 
-def _parts(keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sorted keys and their counts as one row for each shard; cuts: the first key of each shard after the first."""
-    edges = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
-    for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-        if a < b:
-            row = [pa.array([shard], pa.int32()), pa.array([planes(keys[a:b])], pa.binary()), pa.array([planes(counts[a:b].astype(np.int64))], pa.binary())]
-            yield pa.RecordBatch.from_arrays(row, ["shard", "keys", "counts"])
+
+def _rows(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each shard that has keys."""
+    return (_row(shard, *summed(keys[at], counts[at])) for shard, at in by_shard(shards))
 
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -60,18 +76,18 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts
 
 
-def count_keys(docs: DataFrame, keys_of: Callable[[Words], np.ndarray], cuts: np.ndarray) -> DataFrame:
-    """Count 64-bit keys of the texts; tasks sum about two million at a time and send each shard a row."""
+def count_keys(docs: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Count keys of the texts by shard; tasks sum about two million at a time."""
 
-    def parts(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys = np.concatenate(waiting)
-        return _parts(*np.unique(keys, return_counts=True), cuts)
+    def parts(waiting: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        shards, keys = (np.concatenate(x) for x in zip(*waiting, strict=True))
+        return _rows(shards, keys, np.ones(len(keys), np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for part in (p for batch in batches for p in slices(batch, "text")):
             waiting.append(keys_of(lower_words(part.column("text"))))
-            if sum(map(len, waiting)) > HELD_KEYS:
+            if sum(len(keys) for _, keys in waiting) > HELD_KEYS:
                 yield from parts(waiting)
                 waiting = []
         if waiting:
@@ -85,11 +101,6 @@ def lower_words(column: pa.Array) -> Words:
     return Words(LOWER[data], offsets, NOT_SPACE)
 
 
-def with_ends(words: Words, values: np.ndarray, end: int | np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's values with the end's value after them, and the index of each text's first one."""
-    return np.insert(values, words.first[1:], end), words.first + np.arange(len(words.first))
-
-
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2 and 3 or more, from how many keys have the counts 1 to 4."""
     n = np.maximum(counts_of_counts.astype(float), 1)
@@ -97,181 +108,216 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array([0, *(min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.1), k + 0.9) for k in range(3))])
 
 
+class Tokens:
+    """The hashes of texts' words with an end before and after each text, and where the leading ends are."""
+
+    def __init__(self, words: Words) -> None:
+        self.hashes = np.insert(words.hashes(), np.concatenate([words.first[:-1], words.first[1:]]), END)
+        self.lead = words.first[:-1] + 2 * np.arange(len(words.first) - 1)
+        self.previous = np.arange(len(self.hashes)) - 1
+        self.previous[self.lead] = self.lead
+        self.counted = np.ones(len(self.hashes), bool)
+        self.counted[self.lead] = False
+
+
 @dataclass
-class PairModel:
-    """Where the arrays of a trained model are, and its totals."""
+class SequenceModel:
+    """Where the arrays of a trained model are, and its totals. Lengths of sequences count from 1."""
 
     folder: str
-    cuts: np.ndarray
-    first_number: np.ndarray
-    tokens: int
-    pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
-    word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
-    pair_types: int = 0
-    kept_by_words: float = 1.0
+    order: int
+    shards: int
+    first_number: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    tokens: int = 0
+    #: For each length, how many sequences have the counts 1, 2, 3, 4, 3 or more, and the sum of all counts.
+    spectra: dict[int, np.ndarray] = field(default_factory=dict)
+    opened: dict[tuple, np.ndarray] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("words", "counts", "pairs", "pair_counts", "contexts", "before")}
+        return self.__dict__ | {"opened": {}}
 
     @property
     def vocabulary(self) -> int:
         return int(self.first_number[-1])
 
-    @property
-    def number_cuts(self) -> np.ndarray:
-        return self.first_number[1:-1].astype(np.uint64)
-
-    def _maps(self, name: str, dtype: str) -> list[np.ndarray]:
-        return [map_array(f"{self.folder}/{name}-{k}", dtype) for k in range(len(self.first_number) - 1)]
-
-    @cached_property
-    def words(self) -> list[np.ndarray]:
-        return self._maps("words", "<u8")
-
-    @cached_property
-    def counts(self) -> list[np.ndarray]:
-        return self._maps("counts", "<i8")
-
-    @cached_property
-    def pairs(self) -> list[np.ndarray]:
-        return self._maps("pairs", "<u8")
-
-    @cached_property
-    def pair_counts(self) -> list[np.ndarray]:
-        return self._maps("pair-counts", "<u4")
-
-    @cached_property
-    def contexts(self) -> list[np.ndarray]:
-        return [a.reshape(-1, 4) for a in self._maps("contexts", "<i8")]
-
-    @cached_property
-    def before(self) -> list[np.ndarray]:
-        return self._maps("before", "<i8")
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Word numbers, in the order of the hashes; the vocabulary's size for an unknown word."""
-        keys, back = np.unique(hashes, return_inverse=True)
-        out = np.full(len(keys), self.vocabulary, np.int64)
-        for known, first, a, b in self._by_shard(self.words, keys, self.cuts):
-            at, hit = find(known, keys[a:b])
-            out[a:b][hit] = at[hit] + first
-        return out[back]
-
-    def _by_shard(self, arrays: list[np.ndarray], keys: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, int, int, int]]:
-        edges = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
-        for array, first, a, b in zip(arrays, self.first_number, edges[:-1], edges[1:], strict=False):
-            if a < b:
-                yield array, int(first), a, b
-
-    def pair_keys(self, words: Words) -> np.ndarray:
-        """A key for each token and the one before it; a text's first token has the end before it."""
-        end = int(self.numbers(np.array([END]))[0])
-        numbers, first = with_ends(words, self.numbers(words.hashes()), end)
-        before = np.roll(numbers, 1)
-        before[first[:-1]] = end
-        return before.astype(np.uint64) * np.uint64(self.vocabulary + 1) + numbers.astype(np.uint64)
+    def save(self, name: str, length: int, shard: int, values: np.ndarray) -> None:
+        """Write keys as they are and counts in the fewest bytes that hold the largest."""
+        kind = np.uint64 if name == "keys" else np.min_scalar_type(int(values.max(initial=0)))
+        write_array(f"{self.folder}/{length}-{name}-{shard}", values.astype(kind))
+
+    def array(self, name: str, length: int, shard: int) -> np.ndarray:
+        at = (name, length, shard)
+        if at not in self.opened:
+            data = map_array(f"{self.folder}/{length}-{name}-{shard}", "u1")
+            width = 8 if name == "keys" else len(data) // max(1, len(self.array("keys", length, shard)))
+            self.opened[at] = data.view(f"<u{width}") if len(data) else np.zeros(0, np.uint64)
+        return self.opened[at]
+
+    def take(self, name: str, length: int, shards: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Values of sequences by shard and place; zero where the place is -1, for unknown ones."""
+        out = np.zeros(len(places), np.uint64)
+        known = np.flatnonzero(places >= 0)
+        for shard, at in by_shard(shards[known]):
+            out[known[at]] = self.array(name, length, shard)[places[known[at]]]
+        return out
 
-    @property
-    def pair_cuts(self) -> np.ndarray:
-        return self.number_cuts * np.uint64(self.vocabulary + 1)
-
-    def look_up(self, arrays: list[np.ndarray], numbers: np.ndarray) -> np.ndarray:
-        """Rows of arrays that have one for each word number; zeros for unknown words."""
-        out = np.zeros((len(numbers), *next(a.shape[1:] for a in arrays)), np.float64)
-        for array, first, a, b in self._by_shard(arrays, numbers, self.number_cuts):
-            inside = numbers[a:b] < self.vocabulary
-            out[a:b][inside] = array[numbers[a:b][inside].astype(np.int64) - first]
+    def places(self, length: int, shards: np.ndarray, keys: np.ndarray, possible: np.ndarray) -> np.ndarray:
+        """Where the keys are in their shards; -1 for those that are not there or not possible."""
+        out = np.full(len(keys), -1, np.int64)
+        possible = np.flatnonzero(possible)
+        for shard, at in by_shard(shards[possible]):
+            known = self.array("keys", length, shard)
+            wanted, back = np.unique(keys[possible[at]], return_inverse=True)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+                out[possible[at]] = np.where(known[place] == wanted, place, -1)[back]
         return out
 
+    def word_shards(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int32)
+
+    def longer(self, shards: np.ndarray, places: np.ndarray, word_shards: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shards and keys of sequences with one more word at their end."""
+        return (shards + word_shards) % self.shards, places.astype(np.uint64) << WORD_BITS | numbers.astype(np.uint64)
+
+    def sequences(self, tokens: Tokens, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Shards, keys and places of the sequences that end at each token, for each length up to the given one."""
+        own = shards = self.word_shards(tokens.hashes)
+        word = places = self.places(1, own, tokens.hashes, np.ones(len(own), bool))
+        yield own, tokens.hashes, word
+        numbers = self.first_number[own] + word
+        for k in range(2, length + 1):
+            before, known = places[tokens.previous], (places[tokens.previous] >= 0) & (word >= 0)
+            shards, keys = self.longer(shards[tokens.previous], before, own, numbers)
+            places = self.places(k, shards, keys, known)
+            yield shards, keys, places
+
+    def keys_of(self, length: int) -> Callable[[Words], tuple[np.ndarray, np.ndarray]]:
+        """What to count for one length. The leading ends count only as what later words follow."""
+
+        def keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+            tokens = Tokens(words)
+            if length == 1:
+                shards, found = self.word_shards(tokens.hashes), tokens.hashes
+            else:
+                shorter = [*self.sequences(tokens, length - 1)]
+                (own, _, word), (shards, _, places) = shorter[0], shorter[-1]
+                shards, found = self.longer(shards[tokens.previous], places[tokens.previous], own, self.first_number[own] + word)
+            chosen = tokens.counted if length in (1, self.order) else slice(None)
+            return shards[chosen], found[chosen]
+
+        return keys
+
+    def parted(self, shards: np.ndarray | int, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Shard and place of a sequence without its last word; shard, place and number of that word."""
+        numbers = (keys & ((np.uint64(1) << WORD_BITS) - np.uint64(1))).astype(np.int64)
+        own = np.searchsorted(self.first_number, numbers, "right") - 1
+        return (shards - own) % self.shards, (keys >> WORD_BITS).astype(np.int64), own, numbers - self.first_number[own], numbers
+
+    def without_first(self, length: int, shards: np.ndarray | int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shard and place of sequences without their first word."""
+        start_shards, start, own, place, numbers = self.parted(shards, keys)
+        if length == 2:
+            return own, place
+        middle = self.without_first(length - 1, start_shards, self.take("keys", length - 1, start_shards, start))
+        shards, keys = self.longer(*middle, own, numbers)
+        return shards, self.places(length - 1, shards, keys, np.ones(len(keys), bool))
+
+    def told_to_shorter(self, length: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """What the sequences of a shard add to those that are one word shorter, and their spectrum."""
+        few = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
+        yield _row(-length, np.arange(6), np.array([*few[:4], few[2:].sum(), counts.sum()]))
+        for low in range(0, len(keys) if length > 1 else 0, HELD_KEYS):
+            own, seen = keys[low : low + HELD_KEYS], counts[low : low + HELD_KEYS]
+            own, seen = own[seen > 0], seen[seen > 0]
+            shards, places, *_ = self.parted(shard, own)
+            often = seen > 2
+            after_shards, after = self.without_first(length, shard, own)
+            added = [(shards, places * 8 + np.minimum(seen, 3), np.ones_like(seen)), (shards[often], places[often] * 8 + OFTEN_SUM, seen[often]), (after_shards, after * 8 + BEFORE, np.ones_like(seen))]
+            yield from _rows(*(np.concatenate(x) for x in zip(*added, strict=True)))
+
     def token_scores(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token, its training count and the model's log10 probability; and each text's first token."""
-        keys, back = np.unique(self.pair_keys(words), return_inverse=True)
-        seen = np.zeros(len(keys))
-        size = np.uint64(self.vocabulary + 1)
-        for (known, _, a, b), counts in zip(self._by_shard(self.pairs, keys, self.pair_cuts), self._of_shards(keys), strict=True):
-            at, hit = find(known, keys[a:b])
-            seen[a:b][hit] = counts[at[hit]]
-        before, token = keys // size, keys % size
-        context = self.look_up(self.contexts, before)
-        own, place = np.unique(token, return_inverse=True)
-        count, variety = self.look_up(self.counts, own), self.look_up(self.before, own)
-        low = np.maximum(variety - self.word_discounts[np.minimum(variety, 3).astype(int)], 0) / max(self.pair_types, 1) + self.kept_by_words / (self.vocabulary + 1)
-        total = np.maximum(context[:, 0], 1)
-        left = np.where(context[:, 0] > 0, context[:, 1:] @ self.pair_discounts[1:] / total, 1)
-        high = np.maximum(seen - self.pair_discounts[np.minimum(seen, 3).astype(int)], 0) / total
-        return count[place][back], np.log10(high + left * low[place])[back], words.first + np.arange(len(words.first))
-
-    def _of_shards(self, keys: np.ndarray) -> Iterator[np.ndarray]:
-        return (array for array, *_ in self._by_shard(self.pair_counts, keys, self.pair_cuts))
-
-
-def find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key is in a sorted array, and whether it is there."""
-    at = np.searchsorted(known, keys)
-    at[at == len(known)] = 0
-    return at, known[at] == keys if len(known) else np.zeros(len(keys), bool)
-
-
-def train(docs: DataFrame) -> PairModel:
-    """Count the texts of all rows and write the model. The number of files grows with the input's partitions."""
-    folder = work_dir(docs.sparkSession, "language-model", uuid.uuid4().hex)
-    shards = max(8, docs.rdd.getNumPartitions())
-    cuts = (np.arange(1, shards, dtype=np.float64) / shards * 2.0**64).astype(np.uint64)
-
-    def write_words(key: tuple, table: pa.Table) -> pa.Table:
-        keys, counts = _merged(table)
-        write_array(f"{folder}/words-{key[0].as_py()}", keys)
-        write_array(f"{folder}/counts-{key[0].as_py()}", counts)
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "types": [len(keys)], "tokens": [int(counts.sum())]})
-
-    every = docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
+        tokens = Tokens(words)
+        chance = np.full(len(tokens.hashes), 1 / (self.vocabulary + 1))
+        context = None
+        for k, (shards, _, places) in enumerate(self.sequences(tokens, self.order), 1):
+            off, spectrum = discounts(self.spectra[k][:4]), self.spectra[k]
+            if k == 1:
+                known = self.take("seen", 1, shards, places).astype(np.int64)
+                once, twice, often, total = (np.full(len(places), spectrum[x]) for x in (0, 1, 4, 5))
+            else:
+                once, twice, often, more = (self.take(str(x), k - 1, *context)[tokens.previous].astype(float) for x in (ONCE, TWICE, OFTEN, OFTEN_SUM))
+                total = once + 2 * twice + more
+            seen = self.take("counts" if k == self.order else str(BEFORE), k, shards, places).astype(np.int64)
+            left = np.where(total > 0, (once * off[1] + twice * off[2] + often * off[3]) / np.maximum(total, 1), 1)
+            chance = np.maximum(seen - off[np.minimum(seen, 3)], 0) / np.maximum(total, 1) + left * chance
+            context = shards, places
+        return known[tokens.counted], np.log10(chance[tokens.counted]), words.first + np.arange(len(words.first))
+
+
+def train(docs: DataFrame, order: int = ORDER) -> SequenceModel:
+    """Count the texts of all rows and write the model; the number of shards follows the amount of text."""
+    if order < 2:
+        raise ValueError("the order is at least 2")
+    spark = docs.sparkSession
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    model = SequenceModel(work_dir(spark, "language-model", uuid.uuid4().hex), order, 8 + chars // SHARD_CHARS)
+    every = spark.range(model.shards).select(F.col("id").cast("int").alias("shard"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
     spread = lambda parts: parts.unionAll(every).groupBy("shard")
-    hashes = lambda words: with_ends(words, words.hashes(), END)[0]
-    sizes = sorted(spread(count_keys(docs, hashes, cuts)).applyInArrow(write_words, "shard int, types long, tokens long").collect())
-    model = PairModel(folder, cuts, np.cumsum([0, *(r.types for r in sizes)]), sum(r.tokens for r in sizes))
-
-    def write_pairs(key: tuple, table: pa.Table) -> pa.Table:
-        shard, (keys, counts) = key[0].as_py(), _merged(table)
-        write_array(f"{folder}/pairs-{shard}", keys)
-        write_array(f"{folder}/pair-counts-{shard}", np.minimum(counts, 0xFFFFFFFF).astype(np.uint32))
-        size, low = np.uint64(model.vocabulary + 1), int(model.first_number[shard])
-        at, many = (keys // size).astype(np.int64) - low, int(model.first_number[shard + 1]) - low
-        stats = [np.bincount(at, counts, many), *(np.bincount(at[chosen], minlength=many) for chosen in (counts == 1, counts == 2, counts > 2))]
-        write_array(f"{folder}/contexts-{shard}", np.stack(stats, 1).astype(np.int64))
-        spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
-        rows = [*_parts(*np.unique(keys % size, return_counts=True), model.number_cuts)]
-        rows.append(pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([b""], pa.binary()), pa.array([np.append(spectrum, len(keys)).tobytes()], pa.binary())], ["shard", "keys", "counts"]))
-        return pa.Table.from_batches(rows)
-
-    def write_before(key: tuple, table: pa.Table) -> pa.Table:
-        shard, (words, counts) = key[0].as_py(), _merged(table)
-        low, high = model.first_number[shard : shard + 2].tolist()
-        dense = np.zeros(high - low, np.int64)
-        dense[words.astype(np.int64) - low] = counts
-        write_array(f"{folder}/before-{shard}", dense)
-        return pa.table({"spectrum": pa.array([np.bincount(np.minimum(dense, 5), minlength=6)[1:].tolist()], pa.list_(pa.int64()))})
-
-    found = spread(count_keys(docs, model.pair_keys, model.pair_cuts)).applyInArrow(write_pairs, PARTS).persist()
-    totals = sum(np.frombuffer(r.counts, np.int64) for r in found.where("shard < 0").select("counts").collect())
-    varieties = sum(np.array(r.spectrum) for r in spread(found.where("shard >= 0")).applyInArrow(write_before, "spectrum array<long>").collect())
-    found.unpersist()
-    model.pair_discounts, model.pair_types = discounts(totals[:4]), int(totals[4])
-    model.word_discounts = discounts(varieties[:4])
-    taken = varieties[:2] @ model.word_discounts[1:3] + varieties[2:].sum() * model.word_discounts[3]
-    model.kept_by_words = float(taken / model.pair_types) if model.pair_types else 1.0
+
+    def write_keys(length: int) -> Callable[[tuple, pa.Table], pa.Table]:
+        def write(key: tuple, table: pa.Table) -> pa.Table:
+            shard, (keys, counts) = key[0].as_py(), _merged(table)
+            model.save("keys", length, shard, keys)
+            if length == 1:
+                model.save("seen", 1, shard, counts)
+            if length < order:
+                return pa.table({"shard": pa.array([shard], pa.int32()), "types": [len(keys)], "tokens": [int(counts.sum())]})
+            model.save("counts", length, shard, counts)
+            return pa.Table.from_batches(model.told_to_shorter(length, shard, keys, counts))
+
+        return write
+
+    def write_sums(length: int) -> Callable[[tuple, pa.Table], pa.Table]:
+        def write(key: tuple, table: pa.Table) -> pa.Table:
+            shard, (keys, counts) = key[0].as_py(), _merged(table)
+            if shard < 0:
+                return pa.Table.from_batches([_row(shard, keys, counts)])
+            own = model.array("keys", length, shard)
+            for kind in range(5):
+                sums, chosen = np.zeros(len(own), np.int64), keys & np.uint64(7) == kind
+                sums[(keys[chosen] >> np.uint64(3)).astype(np.int64)] = counts[chosen]
+                model.save(str(kind), length, shard, sums)
+                before = sums if kind == BEFORE else before
+            return pa.Table.from_batches(model.told_to_shorter(length, shard, own, before))
+
+        return write
+
+    for length in range(1, order):
+        sizes = sorted(spread(count_keys(docs, model.keys_of(length))).applyInArrow(write_keys(length), "shard int, types long, tokens long").collect())
+        if length == 1:
+            model.first_number, model.tokens = np.cumsum([0, *(r.types for r in sizes)]), sum(r.tokens for r in sizes)
+    told = spread(count_keys(docs, model.keys_of(order))).applyInArrow(write_keys(order), PARTS)
+    for length in range(order - 1, 0, -1):
+        told = spread(told).applyInArrow(write_sums(length), PARTS)
+    for shard, *row in told.groupBy("shard").applyInArrow(lambda key, table: pa.Table.from_batches([_row(key[0].as_py(), *_merged(table))]), PARTS).collect():
+        model.spectra[-shard] = from_planes(row[1], np.int64)
     return model
 
 
-def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
     """Train on the rows that are not held out and score all of them.
 
+    order: how many words a sequence has, the scored one included; at least 2.
+
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (add-one word frequencies) and score (this model), both as the sum of
     log10 probabilities; 10 ** (-score / n_tokens) is the perplexity. A null or empty text is the end
     alone. Where held_out is null the row is trained on. Without training rows all words are equally likely.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = train(rows.where("not held_out"))
+    model = train(rows.where("not held_out"), order)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> list:

@@ -4,7 +4,7 @@ Documents become pieces of at most the sequence length. Each Spark partition pac
 a first packing puts every piece, longest first, where it fits best; a local search then moves pieces
 and exchanges one for one or two for one between bins that are not full, always towards the fuller
 bin, which raises the sum of squared fills, until the emptiest bins have nothing left. What remains in
-underfull bins of all partitions is packed once more in fewer partitions.
+underfull bins of all partitions is packed once more, in as few partitions as their number allows.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from feira.llm.tokens import encode, read_ranks
 from feira.plans.workspace import stored
 
 LENGTH = 2048
-#: How many partitions' leftovers are packed together in the end.
-MERGED = 32
+#: How many pieces left over from all partitions are packed together in one task in the end.
+LEFTOVERS = 1 << 17
 
 
 def cut(length: int, limit: int) -> Iterator[tuple[int, int]]:
@@ -184,7 +184,7 @@ def pack_sequences(pieces: DataFrame, limit: int = LENGTH) -> DataFrame:
     """
     first = stored(_pack_partitions(pieces.repartition(F.xxhash64("doc_id", "piece")), limit, 0))
     rest = first.where(F.col("fill") < limit).select(pieces.schema.names[:5])
-    parts = max(1, first.rdd.getNumPartitions() // MERGED)
+    parts = 1 + rest.count() // LEFTOVERS
     last = _pack_partitions(rest.repartition(parts, F.xxhash64("doc_id", "piece")), limit, 1)
     return first.where(F.col("fill") == limit).unionAll(last).drop("fill")
 

@@ -68,31 +68,42 @@ def test_good_documents_without_labels_follow_the_base_rules(spark, labelled):
     assert quality.good_documents(docs.limit(0), model).count() == 0
 
 
-def test_language_model_counts_and_probabilities(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_counts_and_probabilities(spark, order):
     texts = ["a b a b a c", "A b", None, "", "b a  c d", "a b a b a c", "zz a b", "q"]
     docs = spark.createDataFrame([(k, t, 0.5) for k, t in enumerate(texts)], "doc_id long, text string, score double").repartition(3)
     held = F.col("doc_id") >= 6
-    got = {r.doc_id: r for r in language_model.score(docs, held).collect()}
+    got = {r.doc_id: r for r in language_model.score(docs, held, order=order).collect()}
     tokens = [[*WORD.findall((t or "").lower()), "\n"] for t in texts]
-    counts = Counter(w for own in tokens[:6] for w in own)
-    n, v = sum(counts.values()), len(counts)
-    pairs = Counter((a, b) for own in tokens[:6] for a, b in zip(["\n", *own], own, strict=False))
-    of_counts = lambda values: [sum(x == k for x in values) for k in (1, 2, 3, 4)]
-    d, before = language_model.discounts(np.array(of_counts(pairs.values()))), Counter(b for _, b in pairs)
-    d1 = language_model.discounts(np.array(of_counts(before.values())))
-    kept = sum(d1[min(c, 3)] for c in before.values()) / len(pairs)
-
-    def probability(a, b):
-        low = max(before[b] - d1[min(before[b], 3)], 0) / len(pairs) + kept / (v + 1)
-        own = {y: c for (x, y), c in pairs.items() if x == a}
-        total = sum(own.values())
-        return low if not total else max(own.get(b, 0) - d[min(own.get(b, 0), 3)], 0) / total + sum(d[min(c, 3)] for c in own.values()) / total * low
-
-    assert abs(sum(probability("a", b) for b in [*counts, "unknown"]) - 1) < 1e-9
+    words = Counter(w for own in tokens[:6] for w in own)
+    n, v = sum(words.values()), len(words)
+
+    def ending_at(own, k):
+        return tuple((["\n"] * order + own)[k + 1 : k + 1 + order])
+
+    counts = {order: Counter(ending_at(own, k) for own in tokens[:6] for k in range(len(own)))}
+    for length in range(order - 1, 0, -1):
+        counts[length] = Counter(run[1:] for run in counts[length + 1])
+    off = {k: language_model.discounts(np.array([sum(c == x for c in own.values()) for x in (1, 2, 3, 4)])) for k, own in counts.items()}
+
+    def probability(run):
+        if not run:
+            return 1 / (v + 1)
+        own = {x: c for x, c in counts[len(run)].items() if x[:-1] == run[:-1]}
+        if not own:
+            return probability(run[1:])
+        taken = lambda c: off[len(run)][min(c, 3)]
+        return (max(own.get(run, 0) - taken(own.get(run, 0)), 0) + sum(map(taken, own.values())) * probability(run[1:])) / sum(own.values())
+
+    assert abs(sum(probability((*ending_at(["a", "b"], 1)[1:], w)) for w in [*words, "unknown"]) - 1) < 1e-9
     for k, own in enumerate(tokens):
         r = got[k]
-        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (k >= 6, len(own), sum(w in counts for w in own), n)
-        assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own))
-        assert math.isclose(r.score, sum(math.log10(probability(a, b)) for a, b in zip(["\n", *own], own, strict=False)))
-    assert language_model.score(docs.limit(0), held).count() == 0
-    assert language_model.score(docs, F.lit(True)).count() == len(texts)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (k >= 6, len(own), sum(w in words for w in own), n)
+        assert math.isclose(r.base_score, sum(math.log10((words[w] + 1) / (n + v + 1)) for w in own))
+        assert math.isclose(r.score, sum(math.log10(probability(ending_at(own, j))) for j in range(len(own))))
+
+
+def test_language_model_without_rows(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert language_model.score(docs.limit(0), F.lit(False)).count() == 0
+    assert [r.score for r in language_model.score(docs, F.lit(True)).collect()] == [0, 0]
