@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
@@ -29,13 +30,11 @@ END = np.uint64(0x5851F42D4C957F2D)
 ORDER = 3
 HELD_KEYS = 2 << 20
 #: Characters of training text for each shard, which bounds what the task of a shard holds.
-SHARD_CHARS = 1 << 25
-#: A key has this many bits for the number of its last word and the others for a place in a shard.
-WORD_BITS = np.uint64(35)
+SHARD_CHARS = 1 << 24
 PARTS = "shard int, keys binary, counts binary"
 #: What is summed for each sequence: how many words come before it; how many sequences that continue
 #: it have a count of 1, 2 and more; and the sum of the counts above 2.
-BEFORE, ONCE, TWICE, OFTEN, OFTEN_SUM = range(5)
+BEFORE, ONCE, OFTEN_SUM = 0, 1, 4
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,10 +55,18 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _row(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([shard], pa.int32()), *(pa.array([planes(x)], pa.binary()) for x in (keys.astype(np.uint64), counts.astype(np.int64)))]
+    """Sorted keys, as compressed differences, and their counts."""
+    steps = np.diff(keys.astype(np.uint64), prepend=np.uint64(0))
+    columns = [pa.array([shard], pa.int32()), *(pa.array([zstandard.compress(planes(x), 1)], pa.binary()) for x in (steps, counts.astype(np.int64)))]
     return pa.RecordBatch.from_arrays(columns, ["shard", "keys", "counts"])
 
 
+def _from_row(keys: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.cumsum(from_planes(zstandard.decompress(keys), np.uint64), dtype=np.uint64), from_planes(zstandard.decompress(counts), np.int64)
+
+
 def _rows(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each shard that has keys."""
     return (_row(shard, *summed(keys[at], counts[at])) for shard, at in by_shard(shards))
@@ -69,7 +76,7 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
     for k, (a, b) in enumerate(zip(table["keys"], table["counts"], strict=True)):
-        waiting.append((from_planes(a.as_py(), np.uint64), from_planes(b.as_py(), np.int64)))
+        waiting.append(_from_row(a.as_py(), b.as_py()))
         if k == table.num_rows - 1 or sum(len(x) for x, _ in waiting) > HELD_KEYS:
             keys, counts = summed(np.concatenate([keys, *(x for x, _ in waiting)]), np.concatenate([counts, *(y for _, y in waiting)]))
             waiting = []
@@ -120,6 +127,44 @@ class Tokens:
         self.counted[self.lead] = False
 
 
+@dataclass
+class SortedKeys:
+    """Sorted keys: whole, or as their lower halves and the place where each upper half begins."""
+
+    low: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> SortedKeys:
+        last = int(keys[-1]) >> 32 if len(keys) else 0
+        if last >= len(keys) // 4:
+            return cls(keys, np.zeros(0, np.int64))
+        return cls(keys.astype(np.uint32), np.append(np.searchsorted(keys, np.arange(last + 1, dtype=np.uint64) << np.uint64(32)), len(keys)))
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        if not len(self.starts):
+            return self.low[places]
+        upper = np.searchsorted(self.starts, places, "right") - 1
+        return upper.astype(np.uint64) << np.uint64(32) | self.low[places].astype(np.uint64)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted key; -1 for those that are not there."""
+        last = len(self.low) - 1
+        if last < 0:
+            return np.full(len(wanted), -1)
+        if len(self.starts):
+            upper, lower = np.minimum(wanted >> np.uint64(32), np.uint64(len(self.starts) - 2)).astype(np.int64), wanted.astype(np.uint32)
+            place, end = self.starts[upper], self.starts[upper + 1]
+            while (place < end).any():
+                middle = (place + end) // 2
+                less = (self.low[np.minimum(middle, last)] < lower) & (place < end)
+                place, end = np.where(less, middle + 1, place), np.where(less, end, middle)
+        else:
+            place = np.searchsorted(self.low, wanted)
+        place = np.minimum(place, last)
+        return np.where(self.at(place) == wanted, place, -1)
+
+
 @dataclass
 class SequenceModel:
     """Where the arrays of a trained model are, and its totals. Lengths of sequences count from 1."""
@@ -131,7 +176,7 @@ class SequenceModel:
     tokens: int = 0
     #: For each length, how many sequences have the counts 1, 2, 3, 4, 3 or more, and the sum of all counts.
     spectra: dict[int, np.ndarray] = field(default_factory=dict)
-    opened: dict[tuple, np.ndarray] = field(default_factory=dict)
+    opened: dict[tuple, np.ndarray | SortedKeys] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"opened": {}}
@@ -140,17 +185,32 @@ class SequenceModel:
     def vocabulary(self) -> int:
         return int(self.first_number[-1])
 
+    @property
+    def word_bits(self) -> np.uint64:
+        """How many bits of a key hold the number of its last word; the others hold a place in a shard."""
+        return np.uint64(self.vocabulary.bit_length())
+
     def save(self, name: str, length: int, shard: int, values: np.ndarray) -> None:
-        """Write keys as they are and counts in the fewest bytes that hold the largest."""
-        kind = np.uint64 if name == "keys" else np.min_scalar_type(int(values.max(initial=0)))
-        write_array(f"{self.folder}/{length}-{name}-{shard}", values.astype(kind))
+        """Write one number for each sequence in the fewest bytes that hold the largest."""
+        write_array(f"{self.folder}/{length}-{name}-{shard}", values.astype(np.min_scalar_type(int(values.max(initial=0)))))
+
+    def save_keys(self, length: int, shard: int, values: np.ndarray) -> None:
+        keys = SortedKeys.of(values)
+        write_array(f"{self.folder}/{length}-keys-{shard}", keys.low)
+        write_array(f"{self.folder}/{length}-starts-{shard}", keys.starts)
+
+    def keys(self, length: int, shard: int) -> SortedKeys:
+        at = ("keys", length, shard)
+        if at not in self.opened:
+            starts = map_array(f"{self.folder}/{length}-starts-{shard}", "<i8")
+            self.opened[at] = SortedKeys(map_array(f"{self.folder}/{length}-keys-{shard}", "<u4" if len(starts) else "<u8"), starts)
+        return self.opened[at]
 
     def array(self, name: str, length: int, shard: int) -> np.ndarray:
         at = (name, length, shard)
         if at not in self.opened:
             data = map_array(f"{self.folder}/{length}-{name}-{shard}", "u1")
-            width = 8 if name == "keys" else len(data) // max(1, len(self.array("keys", length, shard)))
-            self.opened[at] = data.view(f"<u{width}") if len(data) else np.zeros(0, np.uint64)
+            self.opened[at] = data.view(f"<u{len(data) // len(self.keys(length, shard).low)}") if len(data) else data
         return self.opened[at]
 
     def take(self, name: str, length: int, shards: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -161,16 +221,30 @@ class SequenceModel:
             out[known[at]] = self.array(name, length, shard)[places[known[at]]]
         return out
 
+    def save_sums(self, length: int, shard: int, sums: np.ndarray) -> None:
+        """Write the different rows of sums, which are few, and for each sequence which one it has."""
+        rows, which = np.unique(sums, axis=0, return_inverse=True)
+        self.save("sums", length, shard, which.ravel())
+        write_array(f"{self.folder}/{length}-rows-{shard}", rows)
+
+    def take_sums(self, length: int, shards: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The five sums of each sequence; zeros for unknown ones."""
+        out = np.zeros((len(places), 5), np.int64)
+        known = np.flatnonzero(places >= 0)
+        for shard, at in by_shard(shards[known]):
+            name = ("rows", length, shard)
+            if name not in self.opened:
+                self.opened[name] = map_array(f"{self.folder}/{length}-rows-{shard}", "<i8").reshape(-1, 5)
+            out[known[at]] = self.opened[name][self.array("sums", length, shard)[places[known[at]]]]
+        return out
+
     def places(self, length: int, shards: np.ndarray, keys: np.ndarray, possible: np.ndarray) -> np.ndarray:
         """Where the keys are in their shards; -1 for those that are not there or not possible."""
         out = np.full(len(keys), -1, np.int64)
         possible = np.flatnonzero(possible)
         for shard, at in by_shard(shards[possible]):
-            known = self.array("keys", length, shard)
             wanted, back = np.unique(keys[possible[at]], return_inverse=True)
-            if len(known):
-                place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                out[possible[at]] = np.where(known[place] == wanted, place, -1)[back]
+            out[possible[at]] = self.keys(length, shard).find(wanted)[back]
         return out
 
     def word_shards(self, hashes: np.ndarray) -> np.ndarray:
@@ -178,7 +252,7 @@ class SequenceModel:
 
     def longer(self, shards: np.ndarray, places: np.ndarray, word_shards: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Shards and keys of sequences with one more word at their end."""
-        return (shards + word_shards) % self.shards, places.astype(np.uint64) << WORD_BITS | numbers.astype(np.uint64)
+        return (shards + word_shards) % self.shards, places.astype(np.uint64) << self.word_bits | numbers.astype(np.uint64)
 
     def sequences(self, tokens: Tokens, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Shards, keys and places of the sequences that end at each token, for each length up to the given one."""
@@ -210,16 +284,19 @@ class SequenceModel:
 
     def parted(self, shards: np.ndarray | int, keys: np.ndarray) -> tuple[np.ndarray, ...]:
         """Shard and place of a sequence without its last word; shard, place and number of that word."""
-        numbers = (keys & ((np.uint64(1) << WORD_BITS) - np.uint64(1))).astype(np.int64)
+        numbers = (keys & ((np.uint64(1) << self.word_bits) - np.uint64(1))).astype(np.int64)
         own = np.searchsorted(self.first_number, numbers, "right") - 1
-        return (shards - own) % self.shards, (keys >> WORD_BITS).astype(np.int64), own, numbers - self.first_number[own], numbers
+        return (shards - own) % self.shards, (keys >> self.word_bits).astype(np.int64), own, numbers - self.first_number[own], numbers
 
     def without_first(self, length: int, shards: np.ndarray | int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Shard and place of sequences without their first word."""
         start_shards, start, own, place, numbers = self.parted(shards, keys)
         if length == 2:
             return own, place
-        middle = self.without_first(length - 1, start_shards, self.take("keys", length - 1, start_shards, start))
+        start_keys = np.zeros(len(start), np.uint64)
+        for shard, at in by_shard(start_shards):
+            start_keys[at] = self.keys(length - 1, shard).at(start[at])
+        middle = self.without_first(length - 1, start_shards, start_keys)
         shards, keys = self.longer(*middle, own, numbers)
         return shards, self.places(length - 1, shards, keys, np.ones(len(keys), bool))
 
@@ -227,8 +304,9 @@ class SequenceModel:
         """What the sequences of a shard add to those that are one word shorter, and their spectrum."""
         few = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
         yield _row(-length, np.arange(6), np.array([*few[:4], few[2:].sum(), counts.sum()]))
-        for low in range(0, len(keys) if length > 1 else 0, HELD_KEYS):
-            own, seen = keys[low : low + HELD_KEYS], counts[low : low + HELD_KEYS]
+        step = HELD_KEYS // 4
+        for low in range(0, len(keys) if length > 1 else 0, step):
+            own, seen = keys[low : low + step], counts[low : low + step]
             own, seen = own[seen > 0], seen[seen > 0]
             shards, places, *_ = self.parted(shard, own)
             often = seen > 2
@@ -240,19 +318,22 @@ class SequenceModel:
         """For each token, its training count and the model's log10 probability; and each text's first token."""
         tokens = Tokens(words)
         chance = np.full(len(tokens.hashes), 1 / (self.vocabulary + 1))
-        context = None
+        sums = np.zeros((0, 5))
         for k, (shards, _, places) in enumerate(self.sequences(tokens, self.order), 1):
             off, spectrum = discounts(self.spectra[k][:4]), self.spectra[k]
             if k == 1:
                 known = self.take("seen", 1, shards, places).astype(np.int64)
                 once, twice, often, total = (np.full(len(places), spectrum[x]) for x in (0, 1, 4, 5))
             else:
-                once, twice, often, more = (self.take(str(x), k - 1, *context)[tokens.previous].astype(float) for x in (ONCE, TWICE, OFTEN, OFTEN_SUM))
+                once, twice, often, more = sums[tokens.previous].T[ONCE:]
                 total = once + 2 * twice + more
-            seen = self.take("counts" if k == self.order else str(BEFORE), k, shards, places).astype(np.int64)
+            if k < self.order:
+                sums = self.take_sums(k, shards, places)
+                seen = sums[:, BEFORE]
+            else:
+                seen = self.take("counts", k, shards, places).astype(np.int64)
             left = np.where(total > 0, (once * off[1] + twice * off[2] + often * off[3]) / np.maximum(total, 1), 1)
             chance = np.maximum(seen - off[np.minimum(seen, 3)], 0) / np.maximum(total, 1) + left * chance
-            context = shards, places
         return known[tokens.counted], np.log10(chance[tokens.counted]), words.first + np.arange(len(words.first))
 
 
@@ -269,7 +350,7 @@ def train(docs: DataFrame, order: int = ORDER) -> SequenceModel:
     def write_keys(length: int) -> Callable[[tuple, pa.Table], pa.Table]:
         def write(key: tuple, table: pa.Table) -> pa.Table:
             shard, (keys, counts) = key[0].as_py(), _merged(table)
-            model.save("keys", length, shard, keys)
+            model.save_keys(length, shard, keys)
             if length == 1:
                 model.save("seen", 1, shard, counts)
             if length < order:
@@ -284,13 +365,12 @@ def train(docs: DataFrame, order: int = ORDER) -> SequenceModel:
             shard, (keys, counts) = key[0].as_py(), _merged(table)
             if shard < 0:
                 return pa.Table.from_batches([_row(shard, keys, counts)])
-            own = model.array("keys", length, shard)
-            for kind in range(5):
-                sums, chosen = np.zeros(len(own), np.int64), keys & np.uint64(7) == kind
-                sums[(keys[chosen] >> np.uint64(3)).astype(np.int64)] = counts[chosen]
-                model.save(str(kind), length, shard, sums)
-                before = sums if kind == BEFORE else before
-            return pa.Table.from_batches(model.told_to_shorter(length, shard, own, before))
+            own = model.keys(length, shard)
+            own = own.at(np.arange(len(own.low)))
+            sums = np.zeros((len(own), 5), np.int64)
+            sums[(keys >> np.uint64(3)).astype(np.int64), (keys & np.uint64(7)).astype(np.int64)] = counts
+            model.save_sums(length, shard, sums)
+            return pa.Table.from_batches(model.told_to_shorter(length, shard, own, sums[:, BEFORE].copy()))
 
         return write
 
@@ -302,7 +382,7 @@ def train(docs: DataFrame, order: int = ORDER) -> SequenceModel:
     for length in range(order - 1, 0, -1):
         told = spread(told).applyInArrow(write_sums(length), PARTS)
     for shard, *row in told.groupBy("shard").applyInArrow(lambda key, table: pa.Table.from_batches([_row(key[0].as_py(), *_merged(table))]), PARTS).collect():
-        model.spectra[-shard] = from_planes(row[1], np.int64)
+        model.spectra[-shard] = _from_row(*row)[1]
     return model
 
 

@@ -107,3 +107,15 @@ def test_language_model_without_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert language_model.score(docs.limit(0), F.lit(False)).count() == 0
     assert [r.score for r in language_model.score(docs, F.lit(True)).collect()] == [0, 0]
+
+
+def test_sorted_keys_are_found_whole_or_in_halves():
+    rng = np.random.default_rng(5)
+    for top in (1 << 36, 1 << 63):
+        keys = np.unique(rng.integers(0, top, 4000, np.uint64))
+        held = language_model.SortedKeys.of(keys)
+        assert bool(len(held.starts)) == (top == 1 << 36)
+        assert (held.find(keys) == np.arange(len(keys))).all() and (held.at(np.arange(len(keys))) == keys).all()
+        others = np.setdiff1d(np.append(keys + np.uint64(1), np.uint64(1 << 63)), keys)
+        assert (held.find(others) == -1).all()
+    assert language_model.SortedKeys.of(keys[:0]).find(keys[:2]).tolist() == [-1, -1]
