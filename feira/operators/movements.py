@@ -62,6 +62,30 @@ def orders_in_transit(orders: DataFrame, customer: DataFrame, geo: DataFrame) ->
     return spans.select(F.col("state").alias("estado"), F.explode(F.sequence("dia", F.date_sub("next", 1))).alias("dia"), "en_camino")
 
 
+def seller_cancellation_watch(items: DataFrame, orders: DataFrame, min_rises: int = 1) -> DataFrame:
+    """Sellers whose share of cancelled orders rises month over month, one row for each unbroken run.
+
+    ``items`` and ``orders`` have one row per key. A month is compared with the calendar month before;
+    one without orders ends a run. Orders are counted up per seller and month before any window, so a
+    seller's rows there are as few as the months.
+    """
+    month = F.trunc("order_purchase_timestamp", "month").alias("mes")
+    dated = orders.select("order_id", month, (F.col("order_status") == "canceled").cast("long").alias("cancelled")).where("mes IS NOT NULL")
+    sold = items.select("seller_id", "order_id").distinct().join(dated, "order_id")
+    months = sold.groupBy("seller_id", "mes").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("cancelled"), F.lit(0)).alias("c"))
+    order = Window.partitionBy("seller_id").orderBy("mes")
+    before = F.lag(F.struct("mes", "n", "c")).over(order)
+    rises = (F.add_months("_before.mes", 1) == F.col("mes")) & (F.col("c") * F.col("_before.n") > F.col("_before.c") * F.col("n"))
+    run = F.count_if(~F.coalesce("_rises", F.lit(False))).over(order)
+    runs = months.withColumn("_before", before).withColumn("_rises", rises).withColumn("_run", run)
+    ends = runs.groupBy("seller_id", "_run").agg(
+        F.min(F.struct("mes", "n", "c")).alias("first"), F.max(F.struct("mes", "n", "c")).alias("last"), (F.count(F.lit(1)) - 1).cast("int").alias("subidas"))
+    share = lambda end: ratio(F.col(f"{end}.c") * 100, f"{end}.n", 2)
+    return ends.where(F.col("subidas") >= max(min_rises, 1)).select(
+        "seller_id", F.col("first.mes").alias("desde"), F.col("last.mes").alias("hasta"), "subidas",
+        share("first").alias("porcentaje_desde"), share("last").alias("porcentaje_hasta"))
+
+
 def sales_cube(wh: Warehouse) -> DataFrame:
     """Lines, revenue and people by buyer state, category and month, with every subtotal.
 

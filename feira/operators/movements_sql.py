@@ -24,6 +24,18 @@ days AS (SELECT CAST(unnest(generate_series((SELECT min(s) FROM sent), (SELECT g
 SELECT state AS estado, dia, count(*) AS en_camino FROM sent JOIN days ON dia >= s AND (dia <= c OR c IS NULL)
 WHERE NOT (order_status = 'delivered' AND c IS NULL) GROUP BY 1, 2""")
 
+SELLER_CANCELLATION_WATCH_SQL = with_warehouse(f"""
+, months AS (SELECT seller_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS m, count(DISTINCT order_id) AS n,
+    count(DISTINCT order_id) FILTER (order_status = 'canceled') AS c
+  FROM s_items JOIN s_orders USING (order_id) WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2),
+rises AS (SELECT b.seller_id, b.m, a.m AS pm, a.c AS pc, a.n AS pn, b.c, b.n,
+    year(b.m) * 12 + month(b.m) - row_number() OVER (PARTITION BY b.seller_id ORDER BY b.m) AS island
+  FROM months a JOIN months b ON a.seller_id = b.seller_id AND b.m = a.m + INTERVAL 1 MONTH WHERE b.c * a.n > a.c * b.n),
+runs AS (SELECT seller_id, min(pm) AS desde, max(m) AS hasta, CAST(count(*) AS INTEGER) AS subidas,
+    arg_min(pc, m) AS pc, arg_min(pn, m) AS pn, arg_max(c, m) AS c, arg_max(n, m) AS n FROM rises GROUP BY seller_id, island)
+SELECT seller_id, desde, hasta, subidas, {half_up("(pc * 10000)", "pn", 2)} AS porcentaje_desde,
+    {half_up("(c * 10000)", "n", 2)} AS porcentaje_hasta FROM runs""")
+
 SALES_CUBE_SQL = with_warehouse("""
 SELECT estado, categoria, CAST(year(m) AS INTEGER) AS anio, CAST(month(m) AS INTEGER) AS mes,
     grouping(estado) = 1 AS total_estado, grouping(categoria) = 1 AS total_categoria, grouping(m) = 1 AS total_mes,

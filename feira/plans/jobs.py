@@ -459,6 +459,11 @@ def orders_in_transit(spark: SparkSession, root: str) -> DataFrame:
     return movements.orders_in_transit(orders, dim_customer(spark, root), dim_geo(spark, root))
 
 
+def seller_cancellation_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers whose share of cancelled orders rises month over month, and for how long."""
+    return movements.seller_cancellation_watch(ingest_first_wins(spark, root), _staged(spark, root, "raw_orders")["raw_orders"])
+
+
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """One row per sold order, stored beside the warehouse's tables and read back."""
     others = ("raw_payments", "raw_reviews")

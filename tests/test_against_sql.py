@@ -58,6 +58,7 @@ CASES = {
     "customer_order_histogram": reports_sql.CUSTOMER_ORDER_HISTOGRAM_SQL,
     "zip_state_conflicts": reports_sql.ZIP_STATE_CONFLICTS_SQL,
     "category_mapping_audit": reports_sql.CATEGORY_MAPPING_AUDIT_SQL,
+    "seller_cancellation_watch": movements_sql.SELLER_CANCELLATION_WATCH_SQL,
     "price_changes": movements_sql.PRICE_CHANGES_SQL,
     "orders_in_transit": movements_sql.ORDERS_IN_TRANSIT_SQL,
     "sales_cube": movements_sql.SALES_CUBE_SQL,

@@ -83,3 +83,20 @@ def test_a_late_payment_withdraws_its_lines(spark, tmp_path):
     assert pay("unknown", "o4") == ["o0"]
     assert pay("o0", "o0") == []
     assert sorted(r["order_id"] for r in unpaid_lines(spark, out, out, days=0).collect()) == ["o1", "o2"]
+
+
+def test_runs_of_rising_cancelled_shares(spark):
+    # seller, month of 2018, orders, cancelled ones
+    counts = [("a", 1, 4, 0), ("a", 2, 4, 1), ("a", 3, 3, 1), ("a", 4, 3, 1), ("a", 5, 1, 1), ("b", 1, 2, 0), ("b", 3, 2, 2), ("c", 1, 1, 1), ("c", 2, 2, 1)]
+    orders, items = [("undated", "canceled", None), ("none", None, dt.datetime(2018, 3, 2))], [("undated", "a"), ("none", "c"), ("unknown", "a")]
+    for seller, month, n, cancelled in counts:
+        for k in range(n):
+            orders.append((f"{seller}{month}-{k}", "canceled" if k < cancelled else "delivered", dt.datetime(2018, month, 28, 23)))
+            items += [(f"{seller}{month}-{k}", seller)] * (k + 1)
+    watch = lambda **how: sorted(map(tuple, movements.seller_cancellation_watch(
+        spark.createDataFrame(items, "order_id string, seller_id string"),
+        spark.createDataFrame(orders, "order_id string, order_status string, order_purchase_timestamp timestamp_ntz"), **how).collect()))
+    day = lambda month: dt.date(2018, month, 1)
+    long_run = ("a", day(1), day(3), 2, D("0.00"), D("33.33"))
+    assert watch() == [long_run, ("a", day(4), day(5), 1, D("33.33"), D("100.00"))]
+    assert watch(min_rises=2) == [long_run]
