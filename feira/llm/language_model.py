@@ -354,6 +354,8 @@ def train(docs: DataFrame, order: int = ORDER) -> SequenceModel:
             if length == 1:
                 model.save("seen", 1, shard, counts)
             if length < order:
+                if len(keys) << int(model.word_bits) >= 1 << 64:
+                    raise OverflowError("too many sequences in a shard for 64-bit keys: lower SHARD_CHARS")
                 return pa.table({"shard": pa.array([shard], pa.int32()), "types": [len(keys)], "tokens": [int(counts.sum())]})
             model.save("counts", length, shard, counts)
             return pa.Table.from_batches(model.told_to_shorter(length, shard, keys, counts))
