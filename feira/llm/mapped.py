@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import mmap
 import os
 import tempfile
 import uuid
@@ -40,6 +41,13 @@ def map_array(uri: str, dtype: str) -> np.ndarray:
         return np.memmap(copy, dtype, "r")
 
 
+def let_go(*arrays: np.ndarray) -> None:
+    """Free the memory that mapped arrays take up; what is read again comes from the files."""
+    for own in arrays:
+        if isinstance(own.base, mmap.mmap):
+            own.base.madvise(mmap.MADV_DONTNEED)
+
+
 def planes(values: np.ndarray) -> bytes:
     """Bytes by significance, so that the leading bytes of sorted numbers compress to nothing."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()

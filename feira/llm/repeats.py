@@ -6,6 +6,7 @@ suffix inside it: the one whose first 32 bytes have the least hash, which is the
 passage occurs. Neighbouring passages with the same suffix form a stretch. Sampled splitters divide
 suffixes by their leading bytes into buckets; each bucket sorts by leading bytes, suffix, stretch and
 place, one key after the other, and compares neighbours. Repeats of a whole stretch are settled there.
+Buckets are as many as the texts' size asks for, and leading bytes that fill several are dealt out by suffix.
 Where stretches share a suffix but differ, their passages are compared one by one in the same way.
 Equality is by 64-bit hashes. Splitters never part equal keys, so no bucket needs its neighbours.
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField
 
-from feira.llm.mapped import from_planes, map_array, planes, write_array
+from feira.llm.mapped import from_planes, let_go, map_array, planes, write_array
 from feira.llm.texts import map_texts, slices, span_hashes, text_bytes
 from feira.plans.workspace import work_dir
 
@@ -36,7 +37,8 @@ LEADING = 32
 SEGMENT = 1 << 20
 POSITION_BITS = 21
 SAMPLE = 64
-HELD_ROWS = 2 << 20
+SHARD_BYTES = 32 << 20
+HELD_ROWS = 1 << 19
 SIGN = np.uint64(1 << 63)
 
 
@@ -119,12 +121,20 @@ def _first_two(columns: list[np.ndarray], keys: int) -> list[np.ndarray]:
     return [c[new | second] for c in columns]
 
 
+def shard_of(cuts: np.ndarray, lead: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The shard of each key: the cuts divide its leading value, and a value that makes up several cuts is dealt out by the key."""
+    low, high = np.searchsorted(cuts, lead, "left"), np.searchsorted(cuts, lead, "right")
+    return high - (key % np.maximum(high - low, 1).astype(np.uint64)).astype(np.int64)
+
+
 def send(docs: DataFrame, columns_of: Callable[[pa.RecordBatch], Iterator[list[np.ndarray]]], keys: int, cuts: np.ndarray) -> DataFrame:
-    """Rows of (shard, columns) from each task: keys, then document and start; shards divide the first key by the cuts."""
+    """Rows of (shard, columns) from each task: keys, then document and start; the first two keys, or the only one, tell the shard."""
 
     def flush(waiting: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         columns = _first_two([np.concatenate(c) for c in zip(*waiting, strict=True)], keys)
-        edges = [0, *np.searchsorted(columns[0], cuts).tolist(), len(columns[0])]
+        shards = shard_of(cuts, columns[0], columns[min(keys, 2) - 1])
+        order = np.argsort(shards, kind="stable")
+        columns, edges = [c[order] for c in columns], np.searchsorted(shards[order], np.arange(len(cuts) + 2))
         for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
             if a < b:
                 yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([[planes(c[a:b]) for c in columns]], pa.list_(pa.binary()))], ["shard", "columns"])
@@ -182,8 +192,8 @@ class FirstPlaces:
     def disputed(self) -> list[np.ndarray]:
         return self._maps("disputed")
 
-    def _each(self, arrays: list[np.ndarray], lead: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        shard = np.searchsorted(self.cuts, lead, "right")
+    def _each(self, arrays: list[np.ndarray], lead: np.ndarray, suffix: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        shard = shard_of(self.cuts, lead, suffix)
         order = np.argsort(shard, kind="stable")
         edges = np.searchsorted(shard[order], np.arange(len(arrays) + 1))
         for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
@@ -194,17 +204,19 @@ class FirstPlaces:
                 hit = arrays[k][at] == keys[own]
                 yield k, own[hit], at[hit]
 
-    def is_later(self, lead: np.ndarray, keys: np.ndarray, document: np.ndarray, start: np.ndarray) -> np.ndarray:
+    def is_later(self, lead: np.ndarray, suffix: np.ndarray, keys: np.ndarray, document: np.ndarray, start: np.ndarray) -> np.ndarray:
         """Whether each key has an earlier place than the given one."""
         out = np.zeros(len(keys), bool)
-        for k, own, at in self._each(self.keys, lead, keys):
+        for k, own, at in self._each(self.keys, lead, suffix, keys):
             first, place = self.documents[k][at], self.starts[k][at]
+            let_go(self.keys[k], self.documents[k], self.starts[k])
             out[own] = (document[own] > first) | ((document[own] == first) & (start[own] > place))
         return out
 
-    def is_disputed(self, lead: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def is_disputed(self, lead: np.ndarray, suffix: np.ndarray, keys: np.ndarray) -> np.ndarray:
         out = np.zeros(len(keys), bool)
-        for _, own, _ in self._each(self.disputed, lead, keys):
+        for k, own, _ in self._each(self.disputed, lead, suffix, keys):
+            let_go(self.disputed[k])
             out[own] = True
         return out
 
@@ -254,7 +266,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     folder = work_dir(docs.sparkSession, "repeats", uuid.uuid4().hex)
-    shards = max(8, rows.rdd.getNumPartitions())
+    parts = rows.rdd.getNumPartitions()
+    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(8, parts, -(-n_bytes // SHARD_BYTES))
+    sampled = SAMPLE * -(-shards // max(parts, 1))
 
     def read(batch: pa.RecordBatch) -> Iterator[tuple[Stretches, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
         """Per part: stretches, their documents and starts in the text, the part's bytes, and the first row and place."""
@@ -267,11 +282,11 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         for part in (p for batch in batches for p in slices(batch, "text")):
             leads = [found.lead for found, *_ in read(part)]
             some = np.sort(np.concatenate(leads))
-            yield pa.RecordBatch.from_arrays([pa.array((some[:: max(1, len(some) // SAMPLE)][:SAMPLE] ^ SIGN).view(np.int64))], ["lead"])
+            yield pa.RecordBatch.from_arrays([pa.array((some[:: max(1, len(some) // sampled)][:sampled] ^ SIGN).view(np.int64))], ["lead"])
             return
 
     leads = np.sort(np.array([r[0] for r in rows.mapInArrow(sample, "lead long").collect()], np.int64).view(np.uint64) ^ SIGN)
-    cuts = np.unique(leads[np.arange(1, shards) * len(leads) // shards]) if len(leads) else np.zeros(0, np.uint64)
+    cuts = leads[np.arange(1, shards) * len(leads) // shards] if len(leads) else np.zeros(0, np.uint64)
     whole = FirstPlaces(folder, "stretches", cuts)
     single = FirstPlaces(folder, "passages", (np.arange(1, shards, dtype=np.float64) / shards * 2.0**64).astype(np.uint64))
 
@@ -281,8 +296,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def open_passages(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
         for found, document, start, own, *_ in read(batch):
-            disputed = whole.is_disputed(found.lead, found.text)
-            disputed &= ~whole.is_later(found.lead, found.text, document, start)
+            disputed = whole.is_disputed(found.lead, found.suffix, found.text)
+            disputed &= ~whole.is_later(found.lead, found.suffix, found.text, document, start)
             at, which = _passages(found, disputed)
             yield [span_hashes(own, at, at + PASSAGE), document[which], start[which] + (at - found.start[which]).astype(np.uint64)]
 
@@ -293,12 +308,12 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         data, offsets = text_bytes(batch.column("text"))
         edges = np.zeros(len(data) + 1, np.int32)
         for found, document, start, own, _, base in read(batch):
-            later = whole.is_later(found.lead, found.text, document, start)
+            later = whole.is_later(found.lead, found.suffix, found.text, document, start)
             np.add.at(edges, found.start[later] + base, 1)
             np.add.at(edges, found.start[later] + found.size[later] + PASSAGE - 1 + base, -1)
-            at, which = _passages(found, whole.is_disputed(found.lead, found.text) & ~later)
+            at, which = _passages(found, whole.is_disputed(found.lead, found.suffix, found.text) & ~later)
             hashes = span_hashes(own, at, at + PASSAGE)
-            again = single.is_later(hashes, hashes, document[which], start[which] + (at - found.start[which]).astype(np.uint64))
+            again = single.is_later(hashes, hashes, hashes, document[which], start[which] + (at - found.start[which]).astype(np.uint64))
             np.add.at(edges, at[again] + base, 1)
             np.add.at(edges, at[again] + PASSAGE + base, -1)
         gone = np.cumsum(edges[:-1]) > 0

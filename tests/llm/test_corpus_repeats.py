@@ -90,6 +90,27 @@ def test_repeated_passages_match_a_plain_search(spark):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_buckets_of_passages_follow_the_size_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 4096)
+    sizes, settle = [], repeats._collect
+    monkeypatch.setattr(repeats, "_collect", lambda docs, columns_of, keys, table: (sizes.append(len(table.cuts) + 1), settle(docs, columns_of, keys, table)))
+    rng = random.Random(3)
+    # Made-up indented lines: most suffixes begin with the same eight bytes.
+    lines = [" " * 30 + "".join(rng.choices("abcdef", k=12)) for _ in range(400)]
+    rows = [(k, "\n".join(rng.choices(lines, k=5) + lines[k : k + 4])) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.without_repeats(docs).collect()}
+    assert got == plain_removal(rows)
+    assert sizes == [-(-sum(len(text) for _, text in rows) // 4096)] * 2
+
+
+def test_leading_bytes_that_fill_several_buckets_are_dealt_out():
+    cuts = np.array([5, 9, 9, 9, 12], np.uint64)
+    lead = np.array([1, 5, 8, 9, 9, 9, 9, 10, 12, 99], np.uint64)
+    key = np.array([7, 7, 7, 0, 1, 2, 3, 7, 7, 7], np.uint64)
+    assert repeats.shard_of(cuts, lead, key).tolist() == [0, 1, 1, 4, 3, 2, 4, 4, 5, 5]
+
+
 def test_local_search_reaches_the_fewest_bins():
     assert len(packing.pack([6, 5, 5, 4, 4, 3, 3], 10)) == 3
     rng = random.Random(1)
