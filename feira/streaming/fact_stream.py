@@ -45,6 +45,7 @@ from feira.sources.schemas import FEED_SCHEMAS, WAREHOUSE_SCHEMAS
 
 KEY = ("order_id", "order_item_id")
 BATCH = "batch_id"
+BACKLOG_BATCHES = 4
 
 
 @dataclass(frozen=True)
@@ -141,10 +142,23 @@ def materialize_context(spark: SparkSession, ctx: StaticContext, folder: str) ->
     return StaticContext(**parts)
 
 
-def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Order lines arriving as Parquet files in ``folder``, with their table position."""
+def backlog_share(spark: SparkSession, folder: str) -> int:
+    """Files per micro-batch that load what lies in ``folder`` now in BACKLOG_BATCHES micro-batches.
+
+    Every micro-batch reads all known orders, so a backlog taken file by file would cost its
+    files times the orders.
+    """
+    files = [n for n in fs.list_names(spark, folder) if not n.startswith(("_", "."))]
+    return max(1, -(-len(files) // BACKLOG_BATCHES))
+
+
+def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Order lines arriving as Parquet files in ``folder``, with their table position.
+
+    Without ``files_per_batch``, a micro-batch takes a share of the backlog (``backlog_share``).
+    """
     return (spark.readStream.schema(FEED_SCHEMAS["raw_order_items"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+            .option("maxFilesPerTrigger", files_per_batch or backlog_share(spark, folder)).parquet(folder)
             .select("*", F.col("_metadata.file_path").alias(POS_FILE),
                     F.col("_metadata.row_index").alias(POS_ROW)))
 
