@@ -15,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feira.plans import fs
 from feira.sources.schemas import FEED_SCHEMAS
-from feira.streaming.fact_stream import BATCH, committed_batches, streamed_fact
+from feira.streaming.fact_stream import BATCH, backlog_share, committed_batches, streamed_fact
 
 DAYS = 7
 
 
-def read_payment_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Payments arriving as Parquet files in ``folder``."""
-    return spark.readStream.schema(FEED_SCHEMAS["raw_payments"]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_payment_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Payments arriving as Parquet files in ``folder``; by default a micro-batch takes a share of the backlog."""
+    return (spark.readStream.schema(FEED_SCHEMAS["raw_payments"])
+            .option("maxFilesPerTrigger", files_per_batch or backlog_share(spark, folder)).parquet(folder))
 
 
 def start_payment_stream(spark: SparkSession, payments: DataFrame, out: str, checkpoint: str,

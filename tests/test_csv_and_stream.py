@@ -17,7 +17,8 @@ from feira.sources.csv_feeds import read_feed_csv
 from feira.sources.feeds import first_wins
 from feira.sources.schemas import FEED_SCHEMAS
 from feira.streaming.fact_stream import (
-    read_line_stream, running_report, start_fact_stream, streamed_fact)
+    committed_batches, read_line_stream, running_report, start_fact_stream, streamed_fact)
+from feira.streaming.payment_watch import paid_orders, read_payment_stream, start_payment_stream
 from fixtures import golden_feeds
 
 
@@ -147,3 +148,22 @@ def test_stream_loads_the_same_fact_as_the_batch_build(spark):
                           feeds, out, os.path.join(folder, "ck"))
     q.awaitTermination()
     assert sorted(tuple(r) for r in streamed_fact(spark, out).collect()) == want
+
+
+def test_a_backlog_is_loaded_in_a_few_batches_however_many_files_it_has(spark):
+    feeds, folder = golden_feeds(spark), tempfile.mkdtemp(prefix="feira-stream-")
+    feeds["raw_order_items"].repartition(9).write.parquet(f"{folder}/lines")
+    start_fact_stream(spark, read_line_stream(spark, f"{folder}/lines"), feeds, f"{folder}/out", f"{folder}/ck").awaitTermination()
+    assert 1 < len(committed_batches(spark, f"{folder}/out/lines")) <= 4
+    want = build_warehouse(feeds, staged=False).fact
+    assert sorted(map(tuple, streamed_fact(spark, f"{folder}/out").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_backlog_of_payments_is_loaded_in_a_few_batches(spark):
+    folder = tempfile.mkdtemp(prefix="feira-stream-")
+    payments = spark.range(9, numPartitions=9).selectExpr("concat('o', id) AS order_id", "1 AS payment_sequential", "'voucher' AS payment_type",
+                                                          "1 AS payment_installments", "CAST(1 AS DECIMAL(10,2)) AS payment_value")
+    payments.write.parquet(f"{folder}/payments")
+    start_payment_stream(spark, read_payment_stream(spark, f"{folder}/payments"), f"{folder}/paid-out", f"{folder}/paid-ck").awaitTermination()
+    assert 1 < len(committed_batches(spark, f"{folder}/paid-out/paid")) <= 4
+    assert paid_orders(spark, f"{folder}/paid-out").distinct().count() == 9
