@@ -167,3 +167,14 @@ def test_a_backlog_of_payments_is_loaded_in_a_few_batches(spark):
     start_payment_stream(spark, read_payment_stream(spark, f"{folder}/payments"), f"{folder}/paid-out", f"{folder}/paid-ck").awaitTermination()
     assert 1 < len(committed_batches(spark, f"{folder}/paid-out/paid")) <= 4
     assert paid_orders(spark, f"{folder}/paid-out").distinct().count() == 9
+
+
+def test_a_build_reads_each_csv_feed_once(spark, monkeypatch):
+    feeds, folder = golden_feeds(spark), tempfile.mkdtemp(prefix="feira-csv-")
+    paths = {n: _write_feed(folder, n, [tuple(r) for r in feeds[n].select(FEED_SCHEMAS[n].fieldNames()).collect()], files=1) for n in FEED_SCHEMAS}
+    used, build = {}, jobs.build_and_publish
+    monkeypatch.setattr(jobs, "build_and_publish", lambda spark, own, *rest: (used.update(own), build(spark, own, *rest))[1])
+    assert jobs.build_from_csv(spark, paths, max_loss=1.0).count() > 0
+    store = work_dir(spark, "csv-warehouses", digest(paths))
+    assert used and all("CSV" not in plan and "MapInArrow" not in plan for plan in (df._jdf.queryExecution().logical().toString() for df in used.values()))
+    assert fs.list_names(spark, f"{store}/landing") == []
