@@ -38,6 +38,13 @@ def test_weight_classes_and_the_sql_function(spark):
     assert got == [LIGHT, MEDIUM, MEDIUM, HEAVY, HEAVY]
 
 
+def test_first_wins_shuffles_the_rows_once(spark):
+    rows = spark.range(100).selectExpr("id % 90 AS key", "id AS v", "'f' AS _src_file", "id AS _src_row")
+    plan = first_wins(rows, ["key"])._jdf.queryExecution().sparkPlan().toString()
+    planned = first_wins(rows, ["key"])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and planned.count("Exchange") == 1
+
+
 def test_first_wins_follows_file_then_row(spark):
     rows = [("b.parquet", 0, "k", 3), ("a.parquet", 5, "k", 2), ("a.parquet", 1, "k", 1),
             ("a.parquet", 0, None, 7), ("b.parquet", 1, None, 8)]
