@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from feira.operators import analytics, approx, reports
@@ -75,6 +76,14 @@ def test_freight_model_beats_the_mean_on_held_out_orders(spark, wh):
         wh.fact.where(F.col("freight_value").isNotNull()).count()
 
 
+def test_error_measures_match_their_definitions(spark):
+    labels, found = np.array([1.0, 2.0, 4.0, 9.0]), np.array([1.5, 2.0, 3.0, 7.0])
+    errors = found - labels
+    got = analytics.error_measures(4, (errors ** 2).sum(), np.abs(errors).sum(), ((labels - labels.mean()) ** 2).sum())
+    data = spark.createDataFrame([*zip(labels.tolist(), found.tolist())], "label double, prediction double")
+    assert got == pytest.approx([RegressionEvaluator(labelCol="label", metricName=m).evaluate(data) for m in ("rmse", "mae", "r2")])
+
+
 def test_forecast_extends_the_least_squares_trend(spark, wh):
     fc = analytics.monthly_revenue_forecast(wh, horizon=2)
     series = analytics.monthly_category_revenue(wh).collect()
