@@ -41,17 +41,21 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Distinct keys in order, and the sum of each one's counts."""
     if not len(keys):
         return keys, counts
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[first], np.add.reduceat(counts[order], first)
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, and where."""
-    order = np.argsort(shards, kind="stable")
-    found, first = np.unique(shards[order], return_index=True)
-    return zip(found.tolist(), np.split(order, first[1:]), strict=False)
+    """Each shard that occurs, and where. Numbers of one or two bytes are sorted in a fraction of the time."""
+    if not len(shards):
+        return iter(())
+    small = shards.astype(np.min_scalar_type(int(shards.max())))
+    order = np.argsort(small, kind="stable")
+    small = small[order]
+    first = np.flatnonzero(np.append(True, small[1:] != small[:-1]))
+    return zip(small[first].tolist(), np.split(order, first[1:]), strict=True)
 
 
 def _row(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -154,11 +158,12 @@ class SortedKeys:
             return np.full(len(wanted), -1)
         if len(self.starts):
             upper, lower = np.minimum(wanted >> np.uint64(32), np.uint64(len(self.starts) - 2)).astype(np.int64), wanted.astype(np.uint32)
-            place, end = self.starts[upper], self.starts[upper + 1]
-            while (place < end).any():
-                middle = (place + end) // 2
-                less = (self.low[np.minimum(middle, last)] < lower) & (place < end)
-                place, end = np.where(less, middle + 1, place), np.where(less, end, middle)
+            place, left = self.starts[upper], self.starts[upper + 1] - self.starts[upper]
+            # All keys halve their ranges in step; where nothing is left, half is 0 and the place stays.
+            for _ in range(int(left.max(initial=0)).bit_length()):
+                half = (left + 1) >> 1
+                place += half * (self.low[place + half - 1] < lower)
+                left -= half
         else:
             place = np.searchsorted(self.low, wanted)
         place = np.minimum(place, last)

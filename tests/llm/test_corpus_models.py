@@ -119,3 +119,14 @@ def test_sorted_keys_are_found_whole_or_in_halves():
         others = np.setdiff1d(np.append(keys + np.uint64(1), np.uint64(1 << 63)), keys)
         assert (held.find(others) == -1).all()
     assert language_model.SortedKeys.of(keys[:0]).find(keys[:2]).tolist() == [-1, -1]
+
+
+def test_keys_are_found_in_ranges_of_every_size():
+    rng = np.random.default_rng(3)
+    upper = np.repeat([0, 2, 3, 9], [1, 700, 2, 61]).astype(np.uint64)
+    keys = np.unique(upper << np.uint64(32) | rng.integers(0, 3000, len(upper)).astype(np.uint64))
+    stored = language_model.SortedKeys.of(keys)
+    assert len(stored.starts)
+    wanted = np.concatenate([keys, keys + np.uint64(1), np.arange(12, dtype=np.uint64) << np.uint64(32)])
+    places = {int(k): i for i, k in enumerate(keys)}
+    assert stored.find(wanted).tolist() == [places.get(int(k), -1) for k in wanted]
