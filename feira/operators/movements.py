@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import asin
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,40 +126,39 @@ def fact_orders(wh: Warehouse, orders: DataFrame, payments: DataFrame, reviews:
         "pagado", F.coalesce("resenas", F.lit(0)).alias("resenas"), ratio("_score", "resenas", 2).alias("puntuacion_media"))
 
 
-#: Edge of the cells in which near sellers are looked for, in earth radii: from about 25 km up to the whole earth.
-CELLS = (1 / 256, 1 / 64, 1 / 16, 1 / 4, 2.5)
+#: Edge of the cells in which near sellers are looked for, in earth radii: from about 12 km up to the whole earth.
+CELLS = (1 / 512, 1 / 128, 1 / 32, 1 / 8, 1 / 2, 5)
 
 
-def _cell(lat: Column, lng: Column, edge: float) -> list[Column]:
-    """The cube of space that a position is in, so that neither poles nor the date line need care."""
-    a, b = F.radians(lat.cast("double")), F.radians(lng.cast("double"))
-    return [F.floor(x / edge).alias(n) for n, x in (("x", F.cos(a) * F.cos(b)), ("y", F.cos(a) * F.sin(b)), ("z", F.sin(a)))]
+def _cell(edge: float, shift: float = 0) -> list[Column]:
+    """The cube of space that lat and lng are in, so that neither poles nor the date line need care."""
+    a, b = F.radians(F.col("lat").cast("double")), F.radians(F.col("lng").cast("double"))
+    return [F.floor(x / edge + shift).alias(n) for n, x in (("x", F.cos(a) * F.cos(b)), ("y", F.cos(a) * F.sin(b)), ("z", F.sin(a)))]
 
 
 def _two_nearest(buyers: DataFrame, sellers: DataFrame) -> DataFrame:
     """The two sellers closest to each buyer zip within a category, as an array of (km, seller_id).
 
-    A seller outside a cell and its neighbours is farther away than the cell's edge, so two that are
-    closer than that are the right ones. Zips without two go on to larger cells; the largest hold everyone.
+    A buyer looks into its own cell and those on its nearer sides. A seller elsewhere is farther away than
+    half a cell's edge, so two that are closer than that are the right ones. Zips without two go on to larger
+    cells; the largest hold everyone. A cell's sellers are one array, of which each buyer takes two at most,
+    so the pairs of buyers and sellers are never shuffled.
     """
     found = []
+    two = lambda sellers: F.slice(F.array_sort(sellers), 1, 2)
     for edge in CELLS:
-        steps = F.array(*(F.lit(k) for k in (-1, 0, 1)))
-        around = buyers.select("zip", "categoria", "lat", "lng", *_cell(F.col("lat"), F.col("lng"), edge))
+        # A straight line of half the edge's length is the chord of this arc.
+        reach = float("inf") if edge == CELLS[-1] else 2 * 6371 * asin(edge / 4) * (1 - 1e-9)
+        around = buyers.select("zip", "categoria", "lat", "lng", *_cell(edge, -0.5))
         for axis in "xyz":
-            around = around.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-        there = sellers.select("categoria", "seller_ids", F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), *_cell(F.col("lat"), F.col("lng"), edge))
-        km = distance_km(F.col("_lat"), F.col("_lng"), F.col("lat"), F.col("lng"))
-        near = around.join(there, ["categoria", "x", "y", "z"]).select("zip", "categoria", km.alias("km"), F.explode("seller_ids").alias("seller_id"))
-        first = near.groupBy("zip", "categoria").agg(F.min(F.struct("km", "seller_id")).alias("a"))
-        both = near.join(first, ["zip", "categoria"]).groupBy("zip", "categoria", "a").agg(
-            F.min(F.when(F.col("seller_id") != F.col("a.seller_id"), F.struct("km", "seller_id"))).alias("b"))
-        # A straight line of the edge's length is the chord of this arc.
-        reach = 2 * 6371 * F.asin(F.lit(min(edge / 2, 1.0))) * (1 - 1e-9)
-        done = F.lit(edge == CELLS[-1]) | F.coalesce(F.col("b.km") < reach, F.lit(False))
-        both = stored(both.withColumn("_done", done))
-        found.append(both.where("_done").select("zip", "categoria", F.array("a", "b").alias("nearest")))
-        buyers = buyers.join(both.where("_done"), ["zip", "categoria"], "left_anti")
+            around = around.withColumn(axis, F.explode(F.array(F.col(axis), F.col(axis) + 1)))
+        there = sellers.groupBy("categoria", *_cell(edge)).agg(F.collect_list(F.struct("seller_id", "lat", "lng")).alias("_there"))
+        away = F.transform("_there", lambda s: F.struct(distance_km(s["lat"], s["lng"], F.col("lat"), F.col("lng")).alias("km"), s["seller_id"].alias("seller_id")))
+        near = around.join(there, ["categoria", "x", "y", "z"]).select("zip", "categoria", two(F.filter(away, lambda s: s["km"] < reach)).alias("_near"))
+        both = near.where(F.size("_near") > 0).groupBy("zip", "categoria").agg(two(F.flatten(F.collect_list("_near"))).alias("nearest"))
+        done = stored(both if edge == CELLS[-1] else both.where(F.size("nearest") == 2))
+        found.append(done)
+        buyers = buyers.join(done, ["zip", "categoria"], "left_anti")
     return reduce(DataFrame.unionAll, found)
 
 
@@ -172,8 +172,7 @@ def nearest_alternative_seller(wh: Warehouse) -> DataFrame:
     # Of sellers at one place only the two lowest ids can be an answer.
     active = used.select("categoria", "seller_id").distinct().join(homes, "seller_id")
     rank = F.row_number().over(Window.partitionBy("categoria", "_lat", "_lng").orderBy("seller_id"))
-    sellers = active.withColumn("_rank", rank).where("_rank <= 2").groupBy("categoria", F.col("_lat").alias("lat"), F.col("_lng").alias("lng")).agg(
-        F.collect_list("seller_id").alias("seller_ids"))
+    sellers = active.withColumn("_rank", rank).where("_rank <= 2").select("categoria", "seller_id", F.col("_lat").alias("lat"), F.col("_lng").alias("lng"))
     nearest = _two_nearest(used.select("zip", "categoria", "lat", "lng").distinct(), stored(sellers))
     other = F.get(F.filter("nearest", lambda s: s["seller_id"] != F.col("seller_id")), 0)
     joined = used.join(homes, "seller_id").join(nearest, ["zip", "categoria"]).withColumn("_other", other)
