@@ -12,7 +12,8 @@ from feira.functions.exact import HEAVY, LIGHT, MEDIUM, ratio, register_sql_func
 from feira.operators import quality, reports
 from feira.operators.warehouse import (
     Warehouse, build_warehouse, dim_geo, fallback_categories, translate_categories)
-from feira.sources.feeds import POS_FILE, POS_ROW, first_wins
+from feira.sources import feeds as feed_rules
+from feira.sources.feeds import POS_FILE, POS_ROW, first_rows, first_wins
 from fixtures import feed, golden_feeds
 
 
@@ -53,6 +54,28 @@ def test_first_wins_follows_file_then_row(spark):
     assert got == [("", 7), ("k", 1)]
 
 
+@pytest.mark.parametrize("many", [0, 1_000_000])
+def test_first_rows_are_those_of_first_wins_without_known_keys(spark, monkeypatch, many):
+    monkeypatch.setattr(feed_rules, "MANY_REPEATS", many)
+    rows = spark.range(100).selectExpr("nullif(id % 90, 5) AS key", "id AS v", "'f' AS _src_file", "100 - id AS _src_row")
+    first = sorted(r["v"] for r in first_wins(rows, ["key"]).collect())
+    assert sorted(r["v"] for r in first_rows(rows, ["key"]).collect()) == first
+    known = spark.createDataFrame([(3,), (50,), (50,), (200,), (None,)], "key long")
+    assert sorted(r["v"] for r in first_rows(rows, ["key"], known).collect()) == sorted(set(first) - {93, 50})
+
+
+def test_rows_whose_key_comes_once_are_not_shuffled(spark):
+    rows = spark.range(100).selectExpr("id % 90 AS key", "id AS v", "'f' AS _src_file", "id AS _src_row")
+    once, repeated = first_rows(rows, ["key"])._jdf.queryExecution().executedPlan().toString().split("LeftAnti")[1].split("LeftSemi")
+    assert "Exchange hashpartitioning" not in once.split("Window")[0] and "Exchange hashpartitioning" not in repeated
+
+
+def test_lines_are_joined_with_the_buyers_place_last(spark):
+    lines = build_warehouse(golden_feeds(spark), staged=False).lines
+    joins = [j for j in lines._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in j]
+    assert "customer_zip_code_prefix" in joins[0] and "order_id" in joins[1]
+
+
 def test_geography_tie_goes_to_the_lower_state_and_far_longitudes_are_kept(spark):
     geo = feed(spark, "raw_geolocation", [
         (500, D("-10.0"), D("-105.5"), "x", "SP"), (500, D("-10.0"), D("-105.5"), "x", "MG"),
