@@ -8,6 +8,7 @@ import pytest
 
 from feira.__main__ import job_names
 from feira.plans import fs
+from feira.plans.storage import read_table, stored_path, write_table
 from feira.plans.workspace import work_dir
 
 
@@ -35,6 +36,20 @@ def test_a_table_is_written_once_and_an_interrupted_attempt_is_never_read(spark)
     assert spark.read.parquet(fs.committed(spark, path)).count() == 7
 
 
+def test_the_fact_is_stored_by_month_and_compressed_without_a_shuffle(spark):
+    root = work_dir(spark, "tests", "fact", uuid.uuid4().hex)
+    lines = spark.range(0, 60, 1, 2).selectExpr(
+        "string(id) AS order_id", "1 AS order_item_id", "'c' AS customer_id", "'p' AS product_id", "'s' AS seller_id", "1.5 AS price",
+        "0.5 AS freight_value", "timestamp_ntz'2018-01-01' + make_dt_interval(int(59 - id)) AS purchase_date")
+    write_table(lines, root, "fact_sales")
+    folder = stored_path(spark, root, "fact_sales")
+    months = [n for n in fs.list_names(spark, folder) if n.startswith("purchase_month=")]
+    files = [f for m in months for f in fs.list_names(spark, f"{folder}/{m}")]
+    assert months == ["purchase_month=2018-01-01", "purchase_month=2018-02-01", "purchase_month=2018-03-01"]
+    assert len(files) == 4 and all(f.endswith(".zstd.parquet") for f in files)  # two tasks, each with two months
+    assert read_table(spark, root, "fact_sales").count() == 60
+
+
 def test_every_job_is_listed_by_the_command_line():
     names = job_names()
     assert {"warehouse_build", "state_logistics", "category_summary", "feed_ingest",
