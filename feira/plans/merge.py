@@ -25,7 +25,7 @@ from feira.operators.warehouse import dim_geo_from_groups, geo_groups
 from feira.plans import fs
 from feira.plans.publish import MAX_LOSS, PublishResult, publish, version_root, write_dimensions
 from feira.plans.workspace import digest
-from feira.sources.feeds import first_wins, with_table_order
+from feira.sources.feeds import first_rows, with_table_order
 from feira.sources.schemas import FEED_KEYS
 
 KEYED = ("raw_customers", "raw_sellers", "raw_products", "raw_orders", "raw_order_items")
@@ -48,7 +48,7 @@ def _read(spark: SparkSession, roots: list[str], table: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> None:
-    fs.write_committed(df.sparkSession, path, lambda f: df.write.parquet(f))
+    fs.write_committed(df.sparkSession, path, lambda f: fs.compact(df).parquet(f))
 
 
 def merge_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame], batch_id: str,
@@ -64,11 +64,8 @@ def merge_batch(spark: SparkSession, store: str, batch: Mapping[str, DataFrame],
             return _publish_generations(spark, store, before[:n], max_loss)
     root = f"{store.rstrip('/')}/generations/{len(before) + 1:06d}-{digest(batch_id)}"
     for feed in KEYED:
-        key = list(FEED_KEYS[feed])
-        new = first_wins(batch[feed], key)
-        if before:
-            new = new.join(_read(spark, before, feed).select(*key), key, "left_anti")
-        _write(new, f"{root}/{feed}")
+        known = _read(spark, before, feed) if before else None
+        _write(first_rows(batch[feed], FEED_KEYS[feed], known), f"{root}/{feed}")
     groups = geo_groups(batch["raw_geolocation"])
     _write(groups.select("zip_code_prefix", "state", "n", F.col("sum_lat").cast(SUM).alias("sum_lat"),
                          F.col("sum_lng").cast(SUM).alias("sum_lng")), f"{root}/geo_groups")
