@@ -8,7 +8,8 @@ kept in Spark's state store: per key it keeps the earliest row by table position
 and the first and last micro-batch timestamps at which the key arrived. In update
 mode every key that arrives in a micro-batch is emitted; it is new exactly when
 both timestamps are the current batch's. The work per batch is proportional to
-the batch, not to the stream's history. Then, in ``foreachBatch``:
+the batch, not to the stream's history, and the state lies on disk, so executors need no
+memory for the keys of all lines. Then, in ``foreachBatch``:
 
 1. the new keys' first rows become fact lines by the fact rules against the static
    orders and dimensions, and a price or freight violation fails the stream as it
@@ -40,6 +41,7 @@ from feira.operators.warehouse import (
     BUYER_DETAILS, dim_customer, dim_geo, dim_product_clean, dim_seller, known_orders, typed)
 from feira.plans import fs
 from feira.plans.workspace import digest
+from feira.session import state_on_disk
 from feira.sources.feeds import POS_FILE, POS_ROW, content_digest, stage_feeds
 from feira.sources.schemas import FEED_SCHEMAS, WAREHOUSE_SCHEMAS
 
@@ -236,7 +238,8 @@ def start_fact_stream(spark: SparkSession, lines: DataFrame, feeds: Mapping[str,
     writer = (first_arrivals(lines).writeStream.outputMode("update").foreachBatch(loader)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def committed_batches(spark: SparkSession, folder: str) -> list[tuple[int, str]]:

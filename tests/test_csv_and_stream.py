@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feira.operators.warehouse import build_warehouse
 from feira.plans import fs, jobs
 from feira.plans.workspace import digest, work_dir
+from feira.session import STATE_STORE
 from feira.sources.csv_feeds import read_feed_csv
 from feira.sources.feeds import first_wins
 from feira.sources.schemas import FEED_SCHEMAS
@@ -159,6 +160,17 @@ def test_a_backlog_is_loaded_in_a_few_batches_however_many_files_it_has(spark):
     assert sorted(map(tuple, streamed_fact(spark, f"{folder}/out").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_the_keys_of_streamed_lines_are_kept_on_disk(spark):
+    feeds, folder = golden_feeds(spark), tempfile.mkdtemp(prefix="feira-stream-")
+    feeds["raw_order_items"].write.parquet(f"{folder}/lines")
+    before = spark.conf.get(STATE_STORE, None)
+    q = start_fact_stream(spark, read_line_stream(spark, f"{folder}/lines"), feeds, f"{folder}/out", f"{folder}/ck")
+    q.awaitTermination()
+    metrics = [name for p in q.recentProgress for op in p["stateOperators"] for name in op["customMetrics"]]
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get(STATE_STORE, None) == before
+
+
 def test_a_backlog_of_payments_is_loaded_in_a_few_batches(spark):
     folder = tempfile.mkdtemp(prefix="feira-stream-")
     payments = spark.range(9, numPartitions=9).selectExpr("concat('o', id) AS order_id", "1 AS payment_sequential", "'voucher' AS payment_type",
